@@ -145,13 +145,15 @@ def run_storage_job(
 
     A hosted adjunct with a malformed asset id fails the snapshot step; NULL detail
     keys or repeated stored keys fail the checks. Either way nothing is published.
+    A dry run writes no summary, so it skips the checks that guard that write.
     """
     metrics = metrics or MetricsSettings(database_name="")
     _check_outputs(outputs, input_paths)
     snap_path = f"{outputs.work}/snapshot"
     storage_snapshot(image_storage, adjuncts, customer_storage).write.mode("errorifexists").parquet(snap_path)
     snapshot = spark.read.parquet(snap_path)
-    _fail_on(spark, storage_checks(snapshot))
+    if not dry_run:
+        _fail_on(spark, storage_checks(snapshot))
     paired, stored = split_storage_snapshot(snapshot)
 
     publish(st.storage_drift_report(paired), outputs.report, input_paths)
@@ -227,7 +229,8 @@ def run_counter_job(
     snap_path = f"{outputs.work}/snapshot"
     counter_snapshot(images, entity_counters).write.mode("errorifexists").parquet(snap_path)
     snapshot = spark.read.parquet(snap_path)
-    _fail_on(spark, counter_checks(snapshot))
+    if not dry_run:
+        _fail_on(spark, counter_checks(snapshot))
     paired, stored = split_counter_snapshot(snapshot)
 
     publish(ct.counter_drift_report(paired), outputs.report, input_paths)
