@@ -80,3 +80,14 @@ def _arrow_schema(name: str) -> pa.Schema:
         raise TypeError(t)
 
     return pa.schema([pa.field(f.name, conv(f.dataType)) for f in TABLES[name].fields])
+
+
+def frame(spark, name: str, rows: list[dict]):
+    """A DataFrame of ``rows`` with the schema of table ``name``; missing columns are NULL."""
+    schema = TABLES[name]
+    return spark.createDataFrame([tuple(r.get(f.name) for f in schema.fields) for r in rows], schema)
+
+
+def as_set(df, *cols) -> Counter:
+    cols = cols or tuple(df.columns)
+    return Counter(tuple(normal(r[c]) for c in cols) for r in df.collect())
