@@ -19,6 +19,7 @@ A rerun after a stop starts again from the inputs with a fresh work folder.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -78,7 +79,7 @@ def _check_outputs(outputs: JobOutputs, input_paths) -> None:
             check_target(path, list(input_paths))
 
 
-def _fail_on(spark: SparkSession, checks: DataFrame) -> None:
+def fail_on(spark: SparkSession, checks: DataFrame) -> None:
     """``checks`` has columns (check, violations); raise if any count is non-zero."""
     failed = [f"{r['check']}: {r['violations']}" for r in checks.collect() if r["violations"]]
     if failed:
@@ -153,7 +154,7 @@ def run_storage_job(
     storage_snapshot(image_storage, adjuncts, customer_storage).write.mode("errorifexists").parquet(snap_path)
     snapshot = spark.read.parquet(snap_path)
     if not dry_run:
-        _fail_on(spark, storage_checks(snapshot))
+        fail_on(spark, storage_checks(snapshot))
     paired, stored = split_storage_snapshot(snapshot)
 
     publish(st.storage_drift_report(paired), outputs.report, input_paths)
@@ -230,7 +231,7 @@ def run_counter_job(
     counter_snapshot(images, entity_counters).write.mode("errorifexists").parquet(snap_path)
     snapshot = spark.read.parquet(snap_path)
     if not dry_run:
-        _fail_on(spark, counter_checks(snapshot))
+        fail_on(spark, counter_checks(snapshot))
     paired, stored = split_counter_snapshot(snapshot)
 
     publish(ct.counter_drift_report(paired), outputs.report, input_paths)
@@ -271,7 +272,7 @@ def run_prune_job(
         snapshot.groupBy(*COUNTER_KEYS).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
         .agg(F.count(F.lit(1)).alias("violations")).select(F.lit("repeated counter keys").alias("check"), "violations")
     )
-    _fail_on(spark, repeated)
+    fail_on(spark, repeated)
     publish(pr.prune_preview(snapshot), outputs.report, input_paths)
     report = spark.read.parquet(outputs.report)
     table = deleted = None
@@ -298,33 +299,29 @@ def run_scheduled(
 ) -> DataFrame:
     """Run the storage job and the counter job and return the metrics both appended.
 
-    The jobs share no table, so their order changes no value. A failing job
-    publishes nothing; the other still runs, and the failure is raised afterwards.
+    The jobs share no table, so their order changes no value; they are submitted
+    concurrently and Spark interleaves their tasks on the cluster. A failing job
+    publishes nothing; the other still finishes, and the failure is raised afterwards.
     """
     metrics = metrics or MetricsSettings(database_name="")
     metrics_path = f"{root.rstrip('/')}/metrics"
-    runs, errors = [], []
-    try:
-        runs.append(
-            run_storage_job(
-                spark, inputs.image_storage, inputs.adjuncts, inputs.customer_storage,
-                JobOutputs.under(root, "storage", metrics_path), as_of=as_of, dry_run=dry_run, metrics=metrics, input_paths=input_paths,
-            )
+
+    def storage_job() -> JobRun:
+        return run_storage_job(
+            spark, inputs.image_storage, inputs.adjuncts, inputs.customer_storage,
+            JobOutputs.under(root, "storage", metrics_path), as_of=as_of, dry_run=dry_run, metrics=metrics, input_paths=input_paths,
         )
-    except Exception as exc:  # the counter job still runs; re-raised below
-        errors.append(exc)
-    try:
-        runs.append(
-            run_counter_job(
-                spark, inputs.images, inputs.entity_counters,
-                JobOutputs.under(root, "counters", metrics_path), dry_run=dry_run, metrics=metrics, input_paths=input_paths,
-            )
+
+    def counter_job() -> JobRun:
+        return run_counter_job(
+            spark, inputs.images, inputs.entity_counters,
+            JobOutputs.under(root, "counters", metrics_path), dry_run=dry_run, metrics=metrics, input_paths=input_paths,
         )
-    except Exception as exc:
-        errors.append(exc)
+
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        futures = [pool.submit(storage_job), pool.submit(counter_job)]
+    errors = [f.exception() for f in futures if f.exception() is not None]
     if errors:
         raise errors[0]
-    result = runs[0].metrics
-    for r in runs[1:]:
-        result = result.unionByName(r.metrics)
-    return result
+    runs = [f.result() for f in futures]
+    return runs[0].metrics.unionByName(runs[1].metrics)
