@@ -147,3 +147,51 @@ def counter_repair_changeset(entity_counters: DataFrame, repaired: DataFrame) ->
     return joined.filter(changed).select(
         F.when(new, F.lit("insert")).otherwise(F.lit("update")).alias("action"), *COUNTER_COLUMNS
     )
+
+
+def repeated_detail_rows(images: DataFrame, image_storage: DataFrame) -> DataFrame:
+    """Per space: how many images and image storage rows repeat an id seen before.
+
+    The jobs count repeated rows each time, so copies from a duplicated ingest
+    inflate the recomputed totals. Rows without an id are not counted as copies.
+    Both levels of the count are grouped aggregates with map-side partial
+    aggregation, so a space holding many copies of one id costs one row per task.
+    """
+    def extra(df: DataFrame, name: str) -> DataFrame:
+        per_id = df.filter(F.col("id").isNotNull()).groupBy("customer", "space", "id").agg(F.count(F.lit(1)).alias("_n"))
+        return per_id.groupBy("customer", "space").agg(F.sum(F.col("_n") - 1).cast("long").alias(name))
+
+    joined = extra(images, "image_copies").join(extra(image_storage, "storage_copies"), ["customer", "space"], "full")
+    out = joined.select(
+        "customer",
+        "space",
+        F.coalesce("image_copies", F.lit(0).cast("long")).alias("image_copies"),
+        F.coalesce("storage_copies", F.lit(0).cast("long")).alias("storage_copies"),
+    )
+    return out.filter((F.col("image_copies") > 0) | (F.col("storage_copies") > 0))
+
+
+def unmatched_detail_ids(images: DataFrame, image_storage: DataFrame) -> DataFrame:
+    """Per space: images without a storage row, and storage rows (and bytes) without an image.
+
+    Matching is on the image id alone; NULL ids match nothing and are left out.
+    Only distinct ids are shuffled for the two anti joins.
+    """
+    image_ids = images.filter(F.col("id").isNotNull()).select("id").distinct()
+    storage_ids = image_storage.filter(F.col("id").isNotNull()).select("id").distinct()
+    no_storage = (
+        images.filter(F.col("id").isNotNull()).join(storage_ids, "id", "left_anti")
+        .groupBy("customer", "space").agg(F.count(F.lit(1)).alias("images_without_storage"))
+    )
+    no_image = (
+        image_storage.filter(F.col("id").isNotNull()).join(image_ids, "id", "left_anti")
+        .groupBy("customer", "space").agg(F.count(F.lit(1)).alias("storage_without_image"), F.sum("size").alias("storage_without_image_bytes"))
+    )
+    joined = no_storage.join(no_image, ["customer", "space"], "full")
+    return joined.select(
+        "customer",
+        "space",
+        F.coalesce("images_without_storage", F.lit(0).cast("long")).alias("images_without_storage"),
+        F.coalesce("storage_without_image", F.lit(0).cast("long")).alias("storage_without_image"),
+        F.coalesce("storage_without_image_bytes", F.lit(0).cast("long")).alias("storage_without_image_bytes"),
+    )

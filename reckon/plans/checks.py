@@ -44,3 +44,13 @@ def input_validation_report(spark: SparkSession, source_dir: str) -> DataFrame:
 def detail_count_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
     t = read_inputs(spark, source_dir)
     return audit.detail_count_mismatch(t.images, t.image_storage)
+
+
+def repeated_detail_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = read_inputs(spark, source_dir)
+    return audit.repeated_detail_rows(t.images, t.image_storage)
+
+
+def unmatched_detail_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = read_inputs(spark, source_dir)
+    return audit.unmatched_detail_ids(t.images, t.image_storage)

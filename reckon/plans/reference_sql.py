@@ -398,6 +398,24 @@ SELECT coalesce(a.customer, b.customer) AS customer, coalesce(a.space, b.space)
        CAST(coalesce(a.n, 0) AS BIGINT) AS images_rows, CAST(coalesce(b.n, 0) AS BIGINT) AS storage_rows
 FROM a FULL OUTER JOIN b ON a.customer = b.customer AND a.space = b.space
 WHERE coalesce(a.n, 0) <> coalesce(b.n, 0)""",
+    "repeated_detail_rows": """
+WITH a AS (SELECT customer, space, CAST(sum(n - 1) AS BIGINT) AS c FROM
+           (SELECT customer, space, id, count(*) AS n FROM images WHERE id IS NOT NULL GROUP BY customer, space, id) GROUP BY customer, space),
+     b AS (SELECT customer, space, CAST(sum(n - 1) AS BIGINT) AS c FROM
+           (SELECT customer, space, id, count(*) AS n FROM image_storage WHERE id IS NOT NULL GROUP BY customer, space, id) GROUP BY customer, space)
+SELECT coalesce(a.customer, b.customer) AS customer, coalesce(a.space, b.space) AS space,
+       coalesce(a.c, 0) AS image_copies, coalesce(b.c, 0) AS storage_copies
+FROM a FULL OUTER JOIN b ON a.customer = b.customer AND a.space = b.space
+WHERE coalesce(a.c, 0) > 0 OR coalesce(b.c, 0) > 0""",
+    "unmatched_detail_ids": """
+WITH a AS (SELECT customer, space, count(*) AS n FROM images i
+           WHERE id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM image_storage s WHERE s.id = i.id) GROUP BY customer, space),
+     b AS (SELECT customer, space, count(*) AS n, CAST(sum(size) AS BIGINT) AS bytes FROM image_storage s
+           WHERE id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM images i WHERE i.id = s.id) GROUP BY customer, space)
+SELECT coalesce(a.customer, b.customer) AS customer, coalesce(a.space, b.space) AS space,
+       CAST(coalesce(a.n, 0) AS BIGINT) AS images_without_storage, CAST(coalesce(b.n, 0) AS BIGINT) AS storage_without_image,
+       CAST(coalesce(b.bytes, 0) AS BIGINT) AS storage_without_image_bytes
+FROM a FULL OUTER JOIN b ON a.customer = b.customer AND a.space = b.space""",
     # streaming: the final result equals the batch aggregate over the whole table
     "streaming_space_image_counts": "SELECT customer, space, count(*) AS image_count FROM images GROUP BY customer, space",
     "streaming_space_storage_totals": "WITH " + ACTUAL_STORAGE_CTE + " SELECT customer, space, image_count, image_bytes, thumbnail_bytes, adjunct_bytes FROM space_totals",
