@@ -25,7 +25,7 @@ def customers_without_total_row(customer_storage: DataFrame, image_storage: Data
 
     ``live_spaces`` is the number of distinct spaces the customer has in image storage.
     """
-    live = st.storage_keys(image_storage).groupBy("customer").agg(F.count(F.lit(1)).alias("live_spaces"))
+    live = st.storage_keys(image_storage).groupBy("customer").agg(F.count("space").alias("live_spaces"))
     stored = st.space_rows(customer_storage).select("customer").distinct()
     tracked = live.select("customer").unionByName(stored).distinct()
     with_total = st.total_rows(customer_storage).select("customer")
@@ -35,8 +35,9 @@ def customers_without_total_row(customer_storage: DataFrame, image_storage: Data
 
 def stale_total_rows(customer_storage: DataFrame, image_storage: DataFrame) -> DataFrame:
     """Total rows of customers with neither space rows nor image storage rows."""
-    spaced = st.space_rows(customer_storage).select("customer")
-    live = image_storage.select("customer")
+    spaced = st.space_rows(customer_storage).select("customer").distinct()
+    # distinct first: the anti join then shuffles one row per customer, not every detail row
+    live = image_storage.select("customer").distinct()
     return (
         st.total_rows(customer_storage)
         .join(spaced, "customer", "left_anti")

@@ -3,12 +3,13 @@
 A ``space-images`` counter is prunable when its value is 0 and no images row has
 its customer and a space whose id as text equals its scope. A ``customer-images``
 counter is prunable when its value is 0 and no images row has the customer its
-scope names. If the images table is empty nothing is prunable: an empty source is
-far more likely a broken load than a service without images.
+scope names. The review lists every prunable counter; the delete removes them
+only if the images table has rows at all: an empty source is far more likely a
+broken load than a service without images.
 
-Every counter row gets a ``prunable`` flag in one pass (:func:`flag_prunable`), so
-the preview, the deleted rows and the kept rows all come from the same rows and
-always agree.
+Every counter row gets its flags in one pass (:func:`flag_prunable`), so the
+preview, the deleted rows and the kept rows all come from the same rows and
+agree whenever images is not empty.
 """
 
 from __future__ import annotations
@@ -23,8 +24,10 @@ from reckon.schemas import CUSTOMER_IMAGES, SPACE_IMAGES
 
 
 def flag_prunable(entity_counters: DataFrame, images: DataFrame) -> DataFrame:
-    """All counter rows with ``prunable`` and ``report_customer``.
+    """All counter rows with ``candidate``, ``prunable`` and ``report_customer``.
 
+    ``candidate`` marks the zero counters that no image backs; ``prunable`` is the
+    same guarded by images having rows, and is what a delete removes.
     ``report_customer`` is the row's customer for a space counter and its scope read
     as an int for a customer counter (the customer the counter is about).
     """
@@ -32,28 +35,28 @@ def flag_prunable(entity_counters: DataFrame, images: DataFrame) -> DataFrame:
     live_spaces = images.groupBy("customer", space_text(F.col("space")).alias("scope")).agg(F.lit(True).alias("_live"))
     live_customers = images.groupBy(F.col("customer").alias("scope_customer")).agg(F.lit(True).alias("_live"))
 
+    dead = (F.col("next_value") == 0) & F.col("_live").isNull()
     spaces = space_image_counters(entity_counters).join(live_spaces, ["customer", "scope"], "left").select(
-        *COUNTER_COLUMNS,
-        F.col("customer").alias("report_customer"),
-        ((F.col("next_value") == 0) & F.col("_live").isNull() & images_present).alias("prunable"),
+        *COUNTER_COLUMNS, F.col("customer").alias("report_customer"), dead.alias("candidate")
     )
     customers = scope_customer(customer_image_counters(entity_counters)).join(live_customers, "scope_customer", "left").select(
-        *COUNTER_COLUMNS,
-        F.col("scope_customer").alias("report_customer"),
-        ((F.col("next_value") == 0) & F.col("_live").isNull() & images_present).alias("prunable"),
+        *COUNTER_COLUMNS, F.col("scope_customer").alias("report_customer"), dead.alias("candidate")
     )
     rest = entity_counters.filter(~F.col("counter_type").isin(SPACE_IMAGES, CUSTOMER_IMAGES) | F.col("counter_type").isNull()).select(
-        *COUNTER_COLUMNS, F.lit(None).cast("int").alias("report_customer"), F.lit(False).alias("prunable")
+        *COUNTER_COLUMNS, F.lit(None).cast("int").alias("report_customer"), F.lit(False).alias("candidate")
     )
-    return spaces.unionByName(customers).unionByName(rest)
+    flagged = spaces.unionByName(customers).unionByName(rest)
+    return flagged.withColumn("prunable", F.col("candidate") & images_present)
 
 
 def prunable_space_counters(flagged: DataFrame) -> DataFrame:
-    return flagged.filter(F.col("prunable") & (F.col("counter_type") == SPACE_IMAGES)).select("customer", "scope", "next_value")
+    """Zero space counters that no image backs."""
+    return flagged.filter(F.col("candidate") & (F.col("counter_type") == SPACE_IMAGES)).select("customer", "scope", "next_value")
 
 
 def prunable_customer_counters(flagged: DataFrame) -> DataFrame:
-    return flagged.filter(F.col("prunable") & (F.col("counter_type") == CUSTOMER_IMAGES)).select(
+    """Zero customer counters whose customer has no images, keyed by that customer."""
+    return flagged.filter(F.col("candidate") & (F.col("counter_type") == CUSTOMER_IMAGES)).select(
         F.col("report_customer").alias("customer"), "scope", "next_value"
     )
 
@@ -70,12 +73,12 @@ def deleted_counters(flagged: DataFrame) -> DataFrame:
 
 
 def prune_preview(flagged: DataFrame) -> DataFrame:
-    """The prunable rows in review order, numbered from 1.
+    """The prunable rows in review order, numbered from 1, listed even when images is empty.
 
     Customer counters first, by the customer their scope names; then space
     counters, by customer; ties by scope as text, then by the customer column.
     """
-    rows = flagged.filter("prunable").select(
+    rows = flagged.filter("candidate").select(
         "counter_type",
         F.col("report_customer").alias("customer"),
         "scope",

@@ -262,7 +262,8 @@ def run_prune_job(
 
     The preview (``outputs.report``), the deleted rows (``outputs.deleted``) and the
     kept counters (``outputs.table``) are all derived from one flagged snapshot, so
-    exactly the previewed rows are deleted.
+    exactly the previewed rows are deleted -- unless images is empty, when the
+    preview still lists the dead counters but nothing is deleted.
     """
     _check_outputs(outputs, input_paths)
     snap_path = f"{outputs.work}/snapshot"

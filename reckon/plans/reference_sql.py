@@ -145,14 +145,16 @@ PRUNE_CTE = f"""
 image_spaces AS (SELECT DISTINCT customer, CAST(space AS VARCHAR) AS scope FROM images),
 image_customers AS (SELECT DISTINCT customer FROM images),
 any_images AS (SELECT EXISTS (SELECT 1 FROM images) AS present),
-prunable_spaces AS (
+candidate_spaces AS (
   SELECT e.* FROM entity_counters e
-  WHERE e.counter_type = 'space-images' AND e.next_value = 0 AND (SELECT present FROM any_images)
+  WHERE e.counter_type = 'space-images' AND e.next_value = 0
     AND NOT EXISTS (SELECT 1 FROM image_spaces i WHERE i.customer = e.customer AND i.scope = e.scope)),
-prunable_customers AS (
+candidate_customers AS (
   SELECT e.*, {_int("e.scope")} AS scope_customer FROM entity_counters e
-  WHERE e.counter_type = 'customer-images' AND e.next_value = 0 AND (SELECT present FROM any_images)
+  WHERE e.counter_type = 'customer-images' AND e.next_value = 0
     AND NOT EXISTS (SELECT 1 FROM image_customers i WHERE i.customer = {_int("e.scope")})),
+prunable_spaces AS (SELECT * FROM candidate_spaces WHERE (SELECT present FROM any_images)),
+prunable_customers AS (SELECT * FROM candidate_customers WHERE (SELECT present FROM any_images)),
 prunable AS (
   SELECT counter_type, scope, customer, next_value FROM prunable_spaces
   UNION ALL SELECT counter_type, scope, customer, next_value FROM prunable_customers)
@@ -341,8 +343,8 @@ FROM entity_counters e LEFT JOIN rollup r ON e.counter_type = 'customer-images'
    ON e.counter_type = r.counter_type AND e.scope = r.scope AND e.customer = r.customer
  WHERE e.counter_type IS NULL OR e.next_value IS DISTINCT FROM r.next_value""",
     # pruning
-    "prunable_space_counters": "WITH " + PRUNE_CTE + " SELECT customer, scope, next_value FROM prunable_spaces",
-    "prunable_customer_counters": "WITH " + PRUNE_CTE + " SELECT scope_customer AS customer, scope, next_value FROM prunable_customers",
+    "prunable_space_counters": "WITH " + PRUNE_CTE + " SELECT customer, scope, next_value FROM candidate_spaces",
+    "prunable_customer_counters": "WITH " + PRUNE_CTE + " SELECT scope_customer AS customer, scope, next_value FROM candidate_customers",
     "delete_space_counters": "WITH " + PRUNE_CTE + """
  SELECT * FROM entity_counters e WHERE NOT EXISTS (
    SELECT 1 FROM prunable_spaces p WHERE p.counter_type = e.counter_type AND p.scope = e.scope AND p.customer = e.customer)""",
@@ -355,8 +357,8 @@ FROM entity_counters e LEFT JOIN rollup r ON e.counter_type = 'customer-images'
     "prune_counters_deleted": "WITH " + PRUNE_CTE + " SELECT * FROM prunable",
     "prune_counters_preview": "WITH " + PRUNE_CTE + """,
  rows AS (
-   SELECT counter_type, scope_customer AS customer, scope, next_value, customer AS row_customer, 0 AS level FROM prunable_customers
-   UNION ALL SELECT counter_type, customer, scope, next_value, customer, 1 FROM prunable_spaces)
+   SELECT counter_type, scope_customer AS customer, scope, next_value, customer AS row_customer, 0 AS level FROM candidate_customers
+   UNION ALL SELECT counter_type, customer, scope, next_value, customer, 1 FROM candidate_spaces)
  SELECT CAST(row_number() OVER (ORDER BY level, customer, scope, row_customer) AS INTEGER) AS position,
         counter_type, customer, scope, next_value FROM rows""",
     # checks

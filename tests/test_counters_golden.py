@@ -98,6 +98,8 @@ def test_prune_deletes_nothing_when_images_is_empty(tables, spark):
     empty = frame(spark, "images", [])
     flagged = pr.flag_prunable(counters, empty)
     assert pr.deleted_counters(flagged).count() == 0
+    # the review still lists every zero counter that no image backs
+    assert pr.prune_preview(flagged).count() == 4 and pr.prunable_space_counters(flagged).count() == 2
     report = ct.counter_drift_report(ct.pair_counters(counters, ct.space_image_counts(empty)))
     assert report.filter("delta IS NULL").count() == 5
 

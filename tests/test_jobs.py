@@ -148,3 +148,12 @@ def test_scheduled_run_returns_seven_metrics(spark, scratch, data_dir):
     assert result.count() == 7
     assert {r.job_name for r in result.collect()} == {"customer_storage_recalculator", "entity_counter_recalculator"}
     assert not os.path.exists(f"{scratch}/storage_table") and not os.path.exists(f"{scratch}/counters_table")
+
+
+def test_prune_with_empty_images_previews_but_deletes_nothing(spark, scratch, data_dir):
+    t = read_inputs(spark, f"{data_dir}/sf0.01")
+    empty = t.images.limit(0)
+    run = jobs.run_prune_job(spark, empty, t.entity_counters, jobs.JobOutputs.under(scratch, "prune"), delete=True)
+    assert run.report.count() > 0
+    assert run.deleted.count() == 0
+    assert as_set(run.table) == as_set(t.entity_counters)
