@@ -2,14 +2,17 @@
 
 The detail table is read as a Structured Streaming file source with its explicit
 schema. Each micro-batch is aggregated per (customer, space) on the executors and
-the partial result is written to ``{table}/batch_id=N``. The current totals are the
-sum of the partials, which Spark computes as a small grouped aggregate on read.
+the partial result is published as ``{table}/parts/batch_id=N``. Every
+``compact_every`` batches the partials so far are folded into
+``{table}/base/upto=N``, so reading the current totals -- the latest base plus the
+partials after it, summed per space -- stays cheap however long the stream runs.
 
 Exactly once: the checkpoint records which files make up each batch. A restart
-replays an unfinished batch with the same id and the same files, and the write
-replaces that batch's folder, so no row is lost or counted twice. No streaming
-state store is needed, and late rows count like any other: nothing is dropped
-for its time.
+replays an unfinished batch with the same id and the same files; a partial or base
+that was already published is left as it is (its content is determined by the
+batch), and one that was not is written again. Each is published all at once, so
+a reader never sees half a batch. No streaming state store is needed, and late
+rows count like any other: nothing is dropped for its time.
 """
 
 from __future__ import annotations
@@ -17,57 +20,90 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from reckon import schemas
 from reckon.operators.counters import space_image_counts
 from reckon.operators.storage import space_storage_totals
-from reckon.sources.sinks import work_dir
+from reckon.sources.sinks import exists, publish, work_dir
 
-_IMAGE_SUMS = {"image_count": "image_count"}
-_STORAGE_SUMS = {"image_count": "image_count", "image_bytes": "image_bytes", "thumbnail_bytes": "thumbnail_bytes", "adjunct_bytes": "adjunct_bytes"}
+IMAGE_COUNT_COLUMNS = ("image_count",)
+STORAGE_TOTAL_COLUMNS = ("image_count", "image_bytes", "thumbnail_bytes", "adjunct_bytes")
 
 
-def _start(spark, source, schema, aggregate, table, checkpoint, max_files_per_trigger, once) -> StreamingQuery:
+def current_totals(spark: SparkSession, table: str, columns: tuple[str, ...], upto: int | None = None) -> DataFrame:
+    """Per-space sums of ``columns`` over every batch published under ``table``.
+
+    With ``upto``, only batches with an id up to and including it are counted.
+    A measure stays NULL while all its inputs are NULL.
+    """
+    keys = schemas.SPACE_KEYS
+    parts_root, base_root = f"{table}/parts", f"{table}/base"
+    if not exists(spark, parts_root):
+        schema = StructType([StructField("customer", IntegerType()), StructField("space", IntegerType())] + [StructField(c, LongType()) for c in columns])
+        return spark.createDataFrame([], schema)
+    parts = spark.read.parquet(parts_root)
+    if upto is not None:
+        parts = parts.filter(F.col("batch_id") <= upto)
+    pieces = parts
+    if exists(spark, base_root):
+        bases = spark.read.parquet(base_root)
+        if upto is not None:
+            bases = bases.filter(F.col("upto") <= upto)
+        last = bases.agg(F.max("upto")).first()[0]
+        if last is not None:
+            pieces = bases.filter(F.col("upto") == last).drop("upto").unionByName(parts.filter(F.col("batch_id") > last).drop("batch_id"))
+    if "batch_id" in pieces.columns:
+        pieces = pieces.drop("batch_id")
+    return pieces.groupBy(*keys).agg(*[F.sum(c).cast("long").alias(c) for c in columns])
+
+
+def _start(spark, source, schema, aggregate, columns, table, checkpoint, max_files_per_trigger, once, compact_every) -> StreamingQuery:
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(source)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        aggregate(batch).write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+        part = f"{table}/parts/batch_id={batch_id}"
+        if not exists(spark, part):
+            publish(aggregate(batch), part)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            base = f"{table}/base/upto={batch_id}"
+            if not exists(spark, base):
+                publish(current_totals(spark, table, columns, upto=batch_id), base)
 
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def start_space_image_counts(spark: SparkSession, source: str, table: str, checkpoint: str, max_files_per_trigger: int | None = None, once: bool = True) -> StreamingQuery:
+def start_space_image_counts(
+    spark: SparkSession, source: str, table: str, checkpoint: str, max_files_per_trigger: int | None = None, once: bool = True, compact_every: int = 20
+) -> StreamingQuery:
     """Start counting images per space from the files under ``source``.
 
     With ``once`` the query processes every file present and stops; otherwise it
     keeps running and picks up new files each minute.
     """
-    return _start(spark, source, schemas.IMAGES, space_image_counts, table, checkpoint, max_files_per_trigger, once)
+    return _start(spark, source, schemas.IMAGES, space_image_counts, IMAGE_COUNT_COLUMNS, table, checkpoint, max_files_per_trigger, once, compact_every)
 
 
-def start_space_storage_totals(spark: SparkSession, source: str, table: str, checkpoint: str, max_files_per_trigger: int | None = None, once: bool = True) -> StreamingQuery:
+def start_space_storage_totals(
+    spark: SparkSession, source: str, table: str, checkpoint: str, max_files_per_trigger: int | None = None, once: bool = True, compact_every: int = 20
+) -> StreamingQuery:
     """Start summing image storage per space from the files under ``source``."""
-    return _start(spark, source, schemas.IMAGE_STORAGE, space_storage_totals, table, checkpoint, max_files_per_trigger, once)
-
-
-def _current(spark: SparkSession, table: str, sums: dict[str, str]) -> DataFrame:
-    parts = spark.read.parquet(table)
-    return parts.groupBy("customer", "space").agg(*[F.sum(src).cast("long").alias(dst) for dst, src in sums.items()])
+    return _start(spark, source, schemas.IMAGE_STORAGE, space_storage_totals, STORAGE_TOTAL_COLUMNS, table, checkpoint, max_files_per_trigger, once, compact_every)
 
 
 def current_space_image_counts(spark: SparkSession, table: str) -> DataFrame:
-    """Current per-space image counts: the sum of the batch partials."""
-    return _current(spark, table, _IMAGE_SUMS)
+    """Current per-space image counts."""
+    return current_totals(spark, table, IMAGE_COUNT_COLUMNS)
 
 
 def current_space_storage_totals(spark: SparkSession, table: str) -> DataFrame:
     """Current per-space storage totals; ``adjunct_bytes`` stays NULL while all sizes are NULL."""
-    return _current(spark, table, _STORAGE_SUMS)
+    return current_totals(spark, table, STORAGE_TOTAL_COLUMNS)
 
 
 def streaming_space_image_counts(spark: SparkSession, source_dir: str) -> DataFrame:

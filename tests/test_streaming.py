@@ -19,14 +19,15 @@ def test_image_counts_over_many_batches_and_a_restart(spark, scratch, data_dir):
     first, second = images.randomSplit([0.7, 0.3], seed=7)
     source, table, checkpoint = f"{scratch}/in", f"{scratch}/table", f"{scratch}/checkpoint"
     _split(spark, first, source, 4)
-    counts.start_space_image_counts(spark, source, table, checkpoint, max_files_per_trigger=1).awaitTermination()
+    counts.start_space_image_counts(spark, source, table, checkpoint, max_files_per_trigger=1, compact_every=2).awaitTermination()
     assert as_set(counts.current_space_image_counts(spark, table)) == as_set(space_image_counts(first))
+    assert spark.read.parquet(f"{table}/base").select("upto").distinct().count() == 2
     # a restart with no new files adds nothing
     counts.start_space_image_counts(spark, source, table, checkpoint).awaitTermination()
     assert as_set(counts.current_space_image_counts(spark, table)) == as_set(space_image_counts(first))
     # new files are picked up and counted once
-    second.repartition(2).write.mode("append").parquet(source)
-    counts.start_space_image_counts(spark, source, table, checkpoint, max_files_per_trigger=1).awaitTermination()
+    second.repartition(3).write.mode("append").parquet(source)
+    counts.start_space_image_counts(spark, source, table, checkpoint, max_files_per_trigger=1, compact_every=2).awaitTermination()
     assert as_set(counts.current_space_image_counts(spark, table)) == as_set(space_image_counts(images))
 
 
@@ -36,3 +37,7 @@ def test_storage_totals_keep_null_adjunct_bytes(spark, scratch, data_dir):
     _split(spark, image_storage, source, 3)
     counts.start_space_storage_totals(spark, source, table, checkpoint, max_files_per_trigger=1).awaitTermination()
     assert as_set(counts.current_space_storage_totals(spark, table)) == as_set(space_storage_totals(image_storage))
+
+
+def test_nothing_streamed_yet_reads_as_empty(spark, scratch):
+    assert counts.current_space_image_counts(spark, f"{scratch}/none").count() == 0
