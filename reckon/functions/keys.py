@@ -36,7 +36,11 @@ def required_integer(text: Column, what: str, shown: Column | None = None) -> Co
     """
     shown = text if shown is None else shown
     message = F.concat(F.lit(f"malformed {what}: '"), F.coalesce(shown, F.lit("NULL")), F.lit("'"))
-    return F.when(is_integer_text(text), integer_value(text)).otherwise(F.raise_error(message).cast("int"))
+    parsed = F.when(is_integer_text(text), integer_value(text)).otherwise(F.raise_error(message).cast("int"))
+    # The parse yields an int or raises, never NULL. Saying so (the 0 is never used)
+    # lets the optimizer drop NULL checks it would otherwise push below the parse
+    # and evaluate once more on every row.
+    return F.coalesce(parsed, F.lit(0))
 
 
 def asset_segment(asset_id: Column, n: int) -> Column:
@@ -44,6 +48,20 @@ def asset_segment(asset_id: Column, n: int) -> Column:
     return F.split_part(asset_id, F.lit("/"), F.lit(n))
 
 
+def asset_prefix(asset_id: Column) -> Column:
+    """The asset id cut at its first two '/' only: [customer, space, rest].
+
+    Splitting stops after the second '/', however long the rest of the name is.
+    Take the segments with :func:`prefix_segment` from a column holding this value.
+    """
+    return F.split(asset_id, "/", 3)
+
+
+def prefix_segment(prefix: Column, n: int) -> Column:
+    """Segment ``n`` (1 or 2) of an :func:`asset_prefix`; '' when missing, like ``split_part``."""
+    return F.coalesce(F.try_element_at(prefix, F.lit(n)), F.lit(""))
+
+
 def space_text(space: Column) -> Column:
     """A space id written as plain decimal text, as space counters store it in ``scope``."""
     return space.cast("string")

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reckon.functions.deltas import any_nonzero, nz
-from reckon.functions.keys import asset_segment, required_integer
+from reckon.functions.keys import asset_prefix, asset_segment, prefix_segment, required_integer
 from reckon.functions.time import as_of_column
 from reckon.schemas import DEFAULT_POLICY, MEASURES, SPACE_KEYS
 
@@ -63,8 +63,24 @@ def adjunct_asset_keys(adjuncts: DataFrame) -> DataFrame:
 
 
 def hosted_adjunct_counts(adjuncts: DataFrame) -> DataFrame:
-    """Number of hosted adjunct rows per (customer, space) of their asset id; not distinct."""
-    return adjunct_asset_keys(adjuncts).groupBy(*_keys()).agg(F.count(F.lit(1)).alias("adjunct_count"))
+    """Number of hosted adjunct rows per (customer, space) of their asset id; not distinct.
+
+    The rows are first counted per pair of segment texts (map-side partial
+    aggregation), and only those pairs are parsed: the parse runs once per distinct
+    pair instead of once per adjunct, and a malformed pair still fails the query.
+    Texts such as '7' and ' +7' name the same space and are merged afterwards.
+    """
+    prefix = hosted_adjuncts(adjuncts).select(asset_prefix(F.col("asset_id")).alias("_prefix"))
+    by_text = prefix.groupBy(
+        prefix_segment(F.col("_prefix"), 1).alias("_customer_text"), prefix_segment(F.col("_prefix"), 2).alias("_space_text")
+    ).agg(F.count(F.lit(1)).alias("_n"))
+    shown = F.concat(F.col("_customer_text"), F.lit("/"), F.col("_space_text"))
+    parsed = by_text.select(
+        required_integer(F.col("_customer_text"), "asset id customer", shown).alias("customer"),
+        required_integer(F.col("_space_text"), "asset id space", shown).alias("space"),
+        "_n",
+    )
+    return parsed.groupBy(*_keys()).agg(F.sum("_n").cast("long").alias("adjunct_count"))
 
 
 def space_storage_totals(image_storage: DataFrame) -> DataFrame:
