@@ -32,8 +32,11 @@ def flag_prunable(entity_counters: DataFrame, images: DataFrame) -> DataFrame:
     as an int for a customer counter (the customer the counter is about).
     """
     images_present = images.select(F.lit(1)).exists()
-    live_spaces = images.groupBy("customer", space_text(F.col("space")).alias("scope")).agg(F.lit(True).alias("_live"))
-    live_customers = images.groupBy(F.col("customer").alias("scope_customer")).agg(F.lit(True).alias("_live"))
+    # One scan of images: its distinct (customer, space) pairs, partially aggregated
+    # map-side. Space ids become text only on these aggregated rows.
+    keys = images.select("customer", "space").distinct()
+    live_spaces = keys.select("customer", space_text(F.col("space")).alias("scope"), F.lit(True).alias("_live"))
+    live_customers = keys.select(F.col("customer").alias("scope_customer")).distinct().withColumn("_live", F.lit(True))
 
     dead = (F.col("next_value") == 0) & F.col("_live").isNull()
     spaces = space_image_counters(entity_counters).join(live_spaces, ["customer", "scope"], "left").select(

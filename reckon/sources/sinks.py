@@ -76,3 +76,19 @@ def work_dir(spark: SparkSession, name: str = "reckon") -> str:
     if not root:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def stage_in_database(df: DataFrame, url: str, table: str, options: dict[str, str] | None = None, columns: dict[str, str] | None = None) -> None:
+    """Write ``df`` to a staging table of a relational database over JDBC.
+
+    Spark's JDBC writer commits per partition and cannot upsert, so a repair is
+    handed to the database as a staging table (for example a changeset) that the
+    database's owner applies in one transaction with its own MERGE or UPSERT.
+    The staging table is replaced on every call. ``columns`` renames our column
+    names to the database's.
+    """
+    out = df
+    for ours, theirs in (columns or {}).items():
+        out = out.withColumnRenamed(ours, theirs)
+    writer = out.write.format("jdbc").option("url", url).option("dbtable", table).option("truncate", "true")
+    writer.options(**(options or {})).mode("overwrite").save()
