@@ -157,3 +157,22 @@ def test_prune_with_empty_images_previews_but_deletes_nothing(spark, scratch, da
     assert run.report.count() > 0
     assert run.deleted.count() == 0
     assert as_set(run.table) == as_set(t.entity_counters)
+
+
+def test_counter_job_checks_stop_before_any_write(spark, scratch):
+    images = frame(spark, "images", [dict(id="a", customer=1, space=1)])
+    counters = frame(spark, "entity_counters", [
+        dict(counter_type="space-images", scope="1", customer=1, next_value=3),
+        dict(counter_type="customer-images", scope="one", customer=0, next_value=3),
+    ])
+    out = jobs.JobOutputs.under(scratch, "bad_scope")
+    with pytest.raises(ValidationError, match="non-integer customer-images scope"):
+        jobs.run_counter_job(spark, images, counters, out)
+    assert not os.path.exists(out.report) and not os.path.exists(out.table)
+
+    null_key = images.unionByName(frame(spark, "images", [dict(id="b", customer=1, space=None)]))
+    good = counters.filter("counter_type = 'space-images'")
+    out = jobs.JobOutputs.under(scratch, "null_key")
+    with pytest.raises(ValidationError, match="NULL customer or space in images"):
+        jobs.run_counter_job(spark, null_key, good, out)
+    assert not os.path.exists(out.report)
