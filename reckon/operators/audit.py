@@ -196,3 +196,16 @@ def unmatched_detail_ids(images: DataFrame, image_storage: DataFrame) -> DataFra
         F.coalesce("storage_without_image", F.lit(0).cast("long")).alias("storage_without_image"),
         F.coalesce("storage_without_image_bytes", F.lit(0).cast("long")).alias("storage_without_image_bytes"),
     )
+
+
+def customer_counter_drift(report: DataFrame) -> DataFrame:
+    """Per customer in a counter drift report: counters too low, too high and orphaned,
+    and the sum of absolute non-NULL deltas. The columns sum, over all customers, to
+    the counter drift metrics (orphans are the deletes needed)."""
+    delta = F.col("delta")
+    return report.groupBy("customer").agg(
+        F.count_if(delta > 0).cast("long").alias("too_low"),
+        F.count_if(delta < 0).cast("long").alias("too_high"),
+        F.count_if(delta.isNull()).cast("long").alias("orphans"),
+        F.coalesce(F.sum(F.abs(delta)), F.lit(0)).cast("long").alias("total_delta"),
+    )

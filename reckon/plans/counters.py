@@ -151,3 +151,8 @@ def scheduled_recalculation(spark: SparkSession, source_dir: str, dry_run: bool
     paths = [f"{source_dir}/{n}.parquet" for n in ("images", "image_storage", "adjuncts", "customer_storage", "entity_counters")]
     jobs.run_scheduled(spark, t, root, dry_run=dry_run, metrics=MetricsSettings(database_name=DATABASE, namespace=NAMESPACE), input_paths=paths)
     return spark.read.parquet(f"{root}/metrics")
+
+
+def customer_counter_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per customer: drifted space counters by direction, orphans and absolute drift."""
+    return audit.customer_counter_drift(_report(_tables(spark, source_dir)))

@@ -317,6 +317,13 @@ WHERE space IS NOT NULL AND storage_policy IS DISTINCT FROM 'default'
  WHERE NOT EXISTS (SELECT 1 FROM space_counters c WHERE c.customer = n.customer AND c.scope = n.scope_text)""",
     "orphan_space_counters": "WITH " + COUNTS_CTE + """
  SELECT customer, scope, stored AS next_value, stored = 0 AS prunable FROM paired_counters WHERE space IS NULL""",
+    "customer_counter_drift": "WITH " + COUNTS_CTE + """
+ SELECT customer,
+        count(*) FILTER (WHERE delta > 0) AS too_low,
+        count(*) FILTER (WHERE delta < 0) AS too_high,
+        count(*) FILTER (WHERE delta IS NULL) AS orphans,
+        CAST(coalesce(sum(abs(delta)), 0) AS BIGINT) AS total_delta
+ FROM counter_report GROUP BY customer""",
     "counter_drift_metrics": "WITH " + COUNTS_CTE + ", " + COUNTER_METRIC_TOTALS + " SELECT total_delta, deletes_needed FROM counter_totals",
     "counter_metrics_table": "WITH " + COUNTS_CTE + ", " + COUNTER_METRIC_TOTALS + " "
     + _metrics_rows("entity_counter_recalculator", COUNTER_METRIC_ROWS, "counter_totals"),
