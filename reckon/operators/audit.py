@@ -176,17 +176,22 @@ def unmatched_detail_ids(images: DataFrame, image_storage: DataFrame) -> DataFra
     """Per space: images without a storage row, and storage rows (and bytes) without an image.
 
     Matching is on the image id alone; NULL ids match nothing and are left out.
-    Only distinct ids are shuffled for the two anti joins.
+    Copies are collapsed per (customer, space, id) before the anti joins (map-side
+    partial aggregation), so even an id repeated across a third of all rows reaches
+    the join as one row per task.
     """
-    image_ids = images.filter(F.col("id").isNotNull()).select("id").distinct()
-    storage_ids = image_storage.filter(F.col("id").isNotNull()).select("id").distinct()
+    img = images.filter(F.col("id").isNotNull()).groupBy("customer", "space", "id").agg(F.count(F.lit(1)).alias("_n"))
+    sto = image_storage.filter(F.col("id").isNotNull()).groupBy("customer", "space", "id").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("size").alias("_bytes")
+    )
     no_storage = (
-        images.filter(F.col("id").isNotNull()).join(storage_ids, "id", "left_anti")
-        .groupBy("customer", "space").agg(F.count(F.lit(1)).alias("images_without_storage"))
+        img.join(sto.select("id").distinct(), "id", "left_anti")
+        .groupBy("customer", "space").agg(F.sum("_n").cast("long").alias("images_without_storage"))
     )
     no_image = (
-        image_storage.filter(F.col("id").isNotNull()).join(image_ids, "id", "left_anti")
-        .groupBy("customer", "space").agg(F.count(F.lit(1)).alias("storage_without_image"), F.sum("size").alias("storage_without_image_bytes"))
+        sto.join(img.select("id").distinct(), "id", "left_anti")
+        .groupBy("customer", "space")
+        .agg(F.sum("_n").cast("long").alias("storage_without_image"), F.sum("_bytes").alias("storage_without_image_bytes"))
     )
     joined = no_storage.join(no_image, ["customer", "space"], "full")
     return joined.select(

@@ -38,6 +38,8 @@ def test_storage_job_writes_report_summary_and_metrics(spark, scratch):
     run = jobs.run_storage_job(spark, image_storage, adjuncts, customer_storage, out, as_of=AS_OF, metrics=settings)
     assert as_set(run.report, "space", "status") == as_set_from([(1, "changed"), (2, "new"), (3, "emptied")])
     assert run.table.count() == 4 and os.path.isdir(out.table) and os.path.isdir(out.report)
+    # the report is published before the summary, the metrics last
+    assert os.path.getmtime(out.report) <= os.path.getmtime(out.table) <= os.path.getmtime(out.metrics)
     total = run.table.filter("space IS NULL").first()
     assert (total.image_count, total.image_bytes, total.adjunct_bytes) == (2, 30, 2)
     assert spark.read.parquet(out.metrics).count() == 5
