@@ -1,9 +1,11 @@
-"""Command line: run one of the jobs with ``spark-submit``.
+"""Command line: run one of the jobs.
 
-    spark-submit -m reckon storage   --source-dir DIR --output-dir OUT [--dry-run] [--as-of TS]
-    spark-submit -m reckon counters  --source-dir DIR --output-dir OUT [--dry-run]
-    spark-submit -m reckon prune     --source-dir DIR --output-dir OUT [--delete]
-    spark-submit -m reckon scheduled --source-dir DIR --output-dir OUT [--dry-run]
+    python -m reckon storage   --source-dir DIR --output-dir OUT [--dry-run] [--as-of TS]
+    python -m reckon counters  --source-dir DIR --output-dir OUT [--dry-run]
+    python -m reckon prune     --source-dir DIR --output-dir OUT [--delete]
+    python -m reckon scheduled --source-dir DIR --output-dir OUT [--dry-run]
+
+On a cluster: ``spark-submit --py-files reckon.zip reckon/__main__.py storage ...``.
 
 Inputs are ``{source-dir}/{table}.parquet``, or the service's database with
 ``--jdbc-url`` (plus ``--jdbc-option key=value`` for credentials and partitioned
