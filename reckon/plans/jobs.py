@@ -20,7 +20,7 @@ A rerun after a stop starts again from the inputs with a fresh work folder.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -306,23 +306,30 @@ def run_scheduled(
     """
     metrics = metrics or MetricsSettings(database_name="")
     metrics_path = f"{root.rstrip('/')}/metrics"
+    # The jobs run concurrently with publishing off; their metrics are appended one
+    # after the other afterwards, because two writes into one folder at the same
+    # time would share the folder's temporary commit area.
+    quiet = replace(metrics, enabled=False)
 
     def storage_job() -> JobRun:
         return run_storage_job(
             spark, inputs.image_storage, inputs.adjuncts, inputs.customer_storage,
-            JobOutputs.under(root, "storage", metrics_path), as_of=as_of, dry_run=dry_run, metrics=metrics, input_paths=input_paths,
+            JobOutputs.under(root, "storage", metrics_path), as_of=as_of, dry_run=dry_run, metrics=quiet, input_paths=input_paths,
         )
 
     def counter_job() -> JobRun:
         return run_counter_job(
             spark, inputs.images, inputs.entity_counters,
-            JobOutputs.under(root, "counters", metrics_path), dry_run=dry_run, metrics=metrics, input_paths=input_paths,
+            JobOutputs.under(root, "counters", metrics_path), dry_run=dry_run, metrics=quiet, input_paths=input_paths,
         )
 
     with ThreadPoolExecutor(max_workers=2) as pool:
         futures = [pool.submit(storage_job), pool.submit(counter_job)]
+    runs = [f.result() for f in futures if f.exception() is None]
+    if metrics.enabled:
+        for run in runs:
+            append_table(run.metrics, metrics_path)
     errors = [f.exception() for f in futures if f.exception() is not None]
     if errors:
         raise errors[0]
-    runs = [f.result() for f in futures]
     return runs[0].metrics.unionByName(runs[1].metrics)

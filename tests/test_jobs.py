@@ -178,3 +178,13 @@ def test_counter_job_checks_stop_before_any_write(spark, scratch):
     with pytest.raises(ValidationError, match="NULL customer or space in images"):
         jobs.run_counter_job(spark, null_key, good, out)
     assert not os.path.exists(out.report)
+
+
+def test_a_failing_job_publishes_nothing_for_itself(spark, scratch, data_dir):
+    # the odd tables repeat (customer, space) summary keys, so the storage job refuses to write
+    t = read_inputs(spark, f"{data_dir}/odd")
+    with pytest.raises(ValidationError):
+        jobs.run_scheduled(spark, t, scratch, metrics=MetricsSettings(database_name="db"))
+    published = spark.read.parquet(f"{scratch}/metrics")
+    assert {r.job_name for r in published.collect()} == {"entity_counter_recalculator"} and published.count() == 2
+    assert not os.path.exists(f"{scratch}/storage_report") and os.path.exists(f"{scratch}/counters_table")
