@@ -1,10 +1,12 @@
 """Dense 1-based positions in a total order, computed without a single-task window.
 
 ``row_number().over(Window.orderBy(...))`` moves every row into one task. Instead the
-rows are range-partitioned on the order, numbered inside each partition, and each
-partition's offset is the number of rows in the partitions before it. Only one row
-per partition travels to the offsets step, so the work stays spread out whatever
-the size of the input.
+rows are range-partitioned on the order and sorted inside each partition; there,
+``monotonically_increasing_id()`` holds the partition index in its upper 31 bits
+and the row's place in the sorted partition in its lower 33 bits. A partition's
+offset is the number of rows in the partitions before it, so a row's position is
+its offset plus its place. Only one row per partition travels to the offsets step,
+and the rows themselves are shuffled once, by the range exchange.
 """
 
 from __future__ import annotations
@@ -12,9 +14,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+_ID = "_position_id"
 _PART = "_position_part"
-_LOCAL = "_position_local"
 _OFFSET = "_position_offset"
+_ROW_BITS = 33
 
 
 def with_position(df: DataFrame, order: list[Column], name: str = "position", partitions: int | None = None) -> DataFrame:
@@ -25,18 +28,17 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position", pa
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn(_PART, F.spark_partition_id())
-    # Both branches below read the same range exchange; Spark reuses it within the
-    # query, so the sizes and the numbering see one and the same split.
-    local = ranged.withColumn(_LOCAL, F.row_number().over(Window.partitionBy(_PART).orderBy(*order)))
-    sizes = ranged.groupBy(_PART).agg(F.count(F.lit(1)).alias("_n"))
+    ranged = df.repartitionByRange(n, *order)
+    # Both branches read the same range exchange; Spark reuses it within the query,
+    # so the sizes and the numbering see one and the same split.
+    sizes = ranged.groupBy(F.spark_partition_id().alias(_PART)).agg(F.count(F.lit(1)).alias("_n"))
+    rows = ranged.sortWithinPartitions(*order).withColumn(_ID, F.monotonically_increasing_id())
+    rows = rows.withColumn(_PART, F.shiftright(F.col(_ID), _ROW_BITS).cast("int"))
     offsets = sizes.select(
         _PART,
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias(_OFFSET),
+        F.coalesce(F.sum("_n").over(Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias(_OFFSET),
     )
     # One row per partition: bounded by the partition count, safe to broadcast.
-    numbered = local.join(F.broadcast(offsets), _PART)
-    return numbered.withColumn(name, (F.col(_OFFSET) + F.col(_LOCAL)).cast("int")).drop(_PART, _LOCAL, _OFFSET)
+    numbered = rows.join(F.broadcast(offsets), _PART)
+    place = F.col(_ID).bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
+    return numbered.withColumn(name, (F.col(_OFFSET) + place + 1).cast("int")).drop(_ID, _PART, _OFFSET)

@@ -63,6 +63,6 @@ def test_positions_do_not_use_a_single_partition_window(spark):
     with contextlib.redirect_stdout(out):
         numbered.explain()
     text = out.getvalue()
-    # rows are numbered per range partition; the sizes and the numbering share one exchange
+    # rows are shuffled once, by the range exchange, which the sizes reuse
     assert "rangepartitioning(k" in text and "ReusedExchange" in text
-    assert "windowspecdefinition(_position_part" in text
+    assert "hashpartitioning(k" not in text and "row_number" not in text
