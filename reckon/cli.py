@@ -4,9 +4,14 @@
     python -m reckon counters  --source-dir DIR --output-dir OUT [--dry-run]
     python -m reckon prune     --source-dir DIR --output-dir OUT [--delete]
     python -m reckon scheduled --source-dir DIR --output-dir OUT [--dry-run]
+    python -m reckon validate  --source-dir DIR --output-dir OUT
 
 On a cluster: ``spark-submit --py-files reckon.zip reckon/__main__.py storage ...``.
 
+``validate`` writes the six input checks both repairs need and exits with status 1
+if any fails. ``--as-of`` defaults to the time the run starts, taken once, so
+every row a run stamps carries the same value.
+
 Inputs are ``{source-dir}/{table}.parquet``, or the service's database with
 ``--jdbc-url`` (plus ``--jdbc-option key=value`` for credentials and partitioned
 reads). Every output goes under ``--output-dir``, which must be a fresh folder
@@ -17,25 +22,27 @@ append to instead of ``{output-dir}/metrics``.
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 
 from pyspark.sql import SparkSession
 
 from reckon import schemas
-from reckon.functions.time import DEFAULT_AS_OF
+from reckon.operators import validation
 from reckon.operators.metrics import MetricsSettings
 from reckon.plans import jobs
+from reckon.sources.sinks import publish
 from reckon.sources.tables import Inputs, jdbc_sources, read_inputs, read_table
 
 
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="reckon", description="Reconcile summary tables with their detail tables.")
-    p.add_argument("job", choices=["storage", "counters", "prune", "scheduled"])
+    p.add_argument("job", choices=["storage", "counters", "prune", "scheduled", "validate"])
     p.add_argument("--source-dir", help="folder holding {table}.parquet for the five tables")
     p.add_argument("--jdbc-url", help="read the five tables from this database instead")
     p.add_argument("--jdbc-option", action="append", default=[], metavar="KEY=VALUE")
     p.add_argument("--output-dir", required=True)
     p.add_argument("--metrics-dir")
-    p.add_argument("--as-of", default=DEFAULT_AS_OF.isoformat(), help="run timestamp written into repaired rows")
+    p.add_argument("--as-of", help="run timestamp written into repaired rows (default: now, UTC)")
     p.add_argument("--dry-run", action="store_true", help="report and measure, write no repaired table")
     p.add_argument("--delete", action="store_true", help="prune: actually write the pruned counter table")
     p.add_argument("--database-name", default="images")
@@ -58,6 +65,7 @@ def _inputs(spark: SparkSession, args) -> tuple[Inputs, list[str]]:
 
 def main(argv: list[str] | None = None) -> None:
     args = _parser().parse_args(argv)
+    as_of = args.as_of or dt.datetime.now(dt.timezone.utc).replace(microsecond=0).isoformat()
     spark = SparkSession.builder.appName(f"reckon-{args.job}").config("spark.sql.session.timeZone", "UTC").getOrCreate()
     inputs, paths = _inputs(spark, args)
     root = args.output_dir.rstrip("/")
@@ -68,7 +76,7 @@ def main(argv: list[str] | None = None) -> None:
     if args.job == "storage":
         jobs.run_storage_job(
             spark, inputs.image_storage, inputs.adjuncts, inputs.customer_storage, jobs.JobOutputs.under(root, "storage", metrics_path),
-            as_of=args.as_of, dry_run=args.dry_run, metrics=metrics, input_paths=paths,
+            as_of=as_of, dry_run=args.dry_run, metrics=metrics, input_paths=paths,
         )
     elif args.job == "counters":
         jobs.run_counter_job(
@@ -77,5 +85,11 @@ def main(argv: list[str] | None = None) -> None:
         )
     elif args.job == "prune":
         jobs.run_prune_job(spark, inputs.images, inputs.entity_counters, jobs.JobOutputs.under(root, "prune"), delete=args.delete, input_paths=paths)
+    elif args.job == "scheduled":
+        jobs.run_scheduled(spark, inputs, root, as_of=as_of, dry_run=args.dry_run, metrics=metrics, input_paths=paths)
     else:
-        jobs.run_scheduled(spark, inputs, root, as_of=args.as_of, dry_run=args.dry_run, metrics=metrics, input_paths=paths)
+        report = validation.input_validation_report(inputs.images, inputs.image_storage, inputs.adjuncts, inputs.customer_storage, inputs.entity_counters)
+        publish(report, f"{root}/validation", paths)
+        failed = spark.read.parquet(f"{root}/validation").filter("NOT passed").count()
+        if failed:
+            raise SystemExit(1)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from reckon.cli import main
 
 
@@ -19,3 +21,11 @@ def test_storage_dry_run_and_prune_from_the_command_line(spark, data_dir, scratc
 
     main(["counters", "--source-dir", source, "--output-dir", f"{scratch}/c", "--no-metrics"])
     assert "metrics" not in os.listdir(f"{scratch}/c") and "counters_table" in os.listdir(f"{scratch}/c")
+
+
+def test_validate_writes_the_checks_and_fails_on_a_bad_input(spark, data_dir, scratch):
+    main(["validate", "--source-dir", f"{data_dir}/sf0.001", "--output-dir", f"{scratch}/ok"])
+    assert spark.read.parquet(f"{scratch}/ok/validation").count() == 6
+    # the odd tables repeat summary keys
+    with pytest.raises(SystemExit):
+        main(["validate", "--source-dir", f"{data_dir}/odd", "--output-dir", f"{scratch}/odd"])
