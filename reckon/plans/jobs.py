@@ -33,7 +33,7 @@ from reckon.operators import storage as st
 from reckon.operators.metrics import MetricsSettings, counter_metrics_table, storage_metrics_table
 from reckon.operators.validation import ValidationError
 from reckon.schemas import COUNTER_KEYS, CUSTOMER_IMAGES, MEASURES, SPACE_IMAGES, SPACE_KEYS
-from reckon.sources.sinks import append_table, check_target, publish
+from reckon.sources.sinks import append_table, check_target, publish_and_read, write_and_read
 
 
 @dataclass(frozen=True)
@@ -150,19 +150,15 @@ def run_storage_job(
     """
     metrics = metrics or MetricsSettings(database_name="")
     _check_outputs(outputs, input_paths)
-    snap_path = f"{outputs.work}/snapshot"
-    storage_snapshot(image_storage, adjuncts, customer_storage).write.mode("errorifexists").parquet(snap_path)
-    snapshot = spark.read.parquet(snap_path)
+    snapshot = write_and_read(storage_snapshot(image_storage, adjuncts, customer_storage), f"{outputs.work}/snapshot")
     if not dry_run:
         fail_on(spark, storage_checks(snapshot))
     paired, stored = split_storage_snapshot(snapshot)
 
-    publish(st.storage_drift_report(paired), outputs.report, input_paths)
-    report = spark.read.parquet(outputs.report)
+    report = publish_and_read(st.storage_drift_report(paired), outputs.report, input_paths)
     table = None
     if not dry_run:
-        publish(st.reconcile_storage(stored, paired, as_of), outputs.table, input_paths)
-        table = spark.read.parquet(outputs.table)
+        table = publish_and_read(st.reconcile_storage(stored, paired, as_of), outputs.table, input_paths)
     metric_rows = storage_metrics_table(report, metrics)
     if metrics.enabled:
         append_table(metric_rows, outputs.metrics)
@@ -227,19 +223,15 @@ def run_counter_job(
     """Recount, report, repair (unless ``dry_run``) and measure the image counters."""
     metrics = metrics or MetricsSettings(database_name="")
     _check_outputs(outputs, input_paths)
-    snap_path = f"{outputs.work}/snapshot"
-    counter_snapshot(images, entity_counters).write.mode("errorifexists").parquet(snap_path)
-    snapshot = spark.read.parquet(snap_path)
+    snapshot = write_and_read(counter_snapshot(images, entity_counters), f"{outputs.work}/snapshot")
     if not dry_run:
         fail_on(spark, counter_checks(snapshot))
     paired, stored = split_counter_snapshot(snapshot)
 
-    publish(ct.counter_drift_report(paired), outputs.report, input_paths)
-    report = spark.read.parquet(outputs.report)
+    report = publish_and_read(ct.counter_drift_report(paired), outputs.report, input_paths)
     table = None
     if not dry_run:
-        publish(ct.reconcile_counters(stored, paired), outputs.table, input_paths)
-        table = spark.read.parquet(outputs.table)
+        table = publish_and_read(ct.reconcile_counters(stored, paired), outputs.table, input_paths)
     metric_rows = counter_metrics_table(report, metrics)
     if metrics.enabled:
         append_table(metric_rows, outputs.metrics)
@@ -266,22 +258,17 @@ def run_prune_job(
     preview still lists the dead counters but nothing is deleted.
     """
     _check_outputs(outputs, input_paths)
-    snap_path = f"{outputs.work}/snapshot"
-    pr.flag_prunable(entity_counters, images).write.mode("errorifexists").parquet(snap_path)
-    snapshot = spark.read.parquet(snap_path)
+    snapshot = write_and_read(pr.flag_prunable(entity_counters, images), f"{outputs.work}/snapshot")
     repeated = (
         snapshot.groupBy(*COUNTER_KEYS).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
         .agg(F.count(F.lit(1)).alias("violations")).select(F.lit("repeated counter keys").alias("check"), "violations")
     )
     fail_on(spark, repeated)
-    publish(pr.prune_preview(snapshot), outputs.report, input_paths)
-    report = spark.read.parquet(outputs.report)
+    report = publish_and_read(pr.prune_preview(snapshot), outputs.report, input_paths)
     table = deleted = None
     if delete:
-        publish(pr.deleted_counters(snapshot), outputs.deleted, input_paths)
-        publish(pr.kept_counters(snapshot), outputs.table, input_paths)
-        deleted = spark.read.parquet(outputs.deleted)
-        table = spark.read.parquet(outputs.table)
+        deleted = publish_and_read(pr.deleted_counters(snapshot), outputs.deleted, input_paths)
+        table = publish_and_read(pr.kept_counters(snapshot), outputs.table, input_paths)
     return JobRun(report=report, table=table, metrics=None, snapshot=snapshot, deleted=deleted)
 
 

@@ -92,3 +92,20 @@ def stage_in_database(df: DataFrame, url: str, table: str, options: dict[str, st
         out = out.withColumnRenamed(ours, theirs)
     writer = out.write.format("jdbc").option("url", url).option("dbtable", table).option("truncate", "true")
     writer.options(**(options or {})).mode("overwrite").save()
+
+
+def publish_and_read(df: DataFrame, target: str, inputs: list[str] | tuple[str, ...] = ()) -> DataFrame:
+    """:func:`publish` ``df`` and return the published copy, read with ``df``'s schema
+    (so no job is spent inferring it from the files)."""
+    publish(df, target, inputs)
+    return df.sparkSession.read.schema(df.schema).parquet(target)
+
+
+def write_and_read(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to a new work folder and return it read back with its own schema.
+
+    Reading the written copy cuts the lineage: later steps, and recomputation after a
+    lost executor, start from these files instead of the inputs.
+    """
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
