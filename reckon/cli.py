@@ -90,6 +90,8 @@ def main(argv: list[str] | None = None) -> None:
     else:
         report = validation.input_validation_report(inputs.images, inputs.image_storage, inputs.adjuncts, inputs.customer_storage, inputs.entity_counters)
         publish(report, f"{root}/validation", paths)
-        failed = spark.read.parquet(f"{root}/validation").filter("NOT passed").count()
-        if failed:
-            raise SystemExit(1)
+        rows = spark.read.parquet(f"{root}/validation").collect()
+        try:
+            validation.require_passed(rows, validation.STORAGE_CHECKS | validation.COUNTER_CHECKS)
+        except validation.ValidationError as exc:
+            raise SystemExit(f"{exc}") from exc

@@ -7,8 +7,9 @@ Each job
    lineage (a lost executor recomputes from the snapshot, not from the detail
    tables), and the report, the repaired table and the metrics all come from one
    reading of the inputs;
-2. checks the snapshot (NULL detail keys, repeated summary keys, malformed ids)
-   and stops before any write if a check fails;
+2. checks the snapshot (NULL detail keys, repeated summary keys, non-integer
+   customer scopes) and stops before any write if a check fails; a malformed
+   hosted asset id already fails step 1;
 3. publishes the drift report, then the repaired table (skipped on a dry run),
    each once and all at once, to locations no input is read from;
 4. appends its drift metrics to the metrics table, last, so a failed run
