@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from reckon.operators.counters import space_image_counts
 from reckon.operators.storage import space_storage_totals
 from reckon.sources import read_inputs
@@ -41,3 +43,21 @@ def test_storage_totals_keep_null_adjunct_bytes(spark, scratch, data_dir):
 
 def test_nothing_streamed_yet_reads_as_empty(spark, scratch):
     assert counts.current_space_image_counts(spark, f"{scratch}/none").count() == 0
+
+
+def test_a_batch_replayed_after_a_stop_is_not_counted_twice(spark, scratch, data_dir):
+    images = read_inputs(spark, f"{data_dir}/sf0.01").images
+    source, table, checkpoint = f"{scratch}/in", f"{scratch}/table", f"{scratch}/checkpoint"
+    _split(spark, images, source, 4)
+    counts.start_space_image_counts(spark, source, table, checkpoint, max_files_per_trigger=1, compact_every=2).awaitTermination()
+    expected = as_set(space_image_counts(images))
+    assert as_set(counts.current_space_image_counts(spark, table)) == expected
+    # A stop after the last batch was published but before it was committed: the
+    # checkpoint then lacks that batch's commit, so the restart replays the batch.
+    commits = sorted(int(n) for n in os.listdir(f"{checkpoint}/commits") if n.isdigit())
+    os.remove(f"{checkpoint}/commits/{commits[-1]}")
+    if os.path.exists(f"{checkpoint}/commits/.{commits[-1]}.crc"):
+        os.remove(f"{checkpoint}/commits/.{commits[-1]}.crc")
+    counts.start_space_image_counts(spark, source, table, checkpoint, max_files_per_trigger=1, compact_every=2).awaitTermination()
+    assert as_set(counts.current_space_image_counts(spark, table)) == expected
+    assert sorted(int(n) for n in os.listdir(f"{checkpoint}/commits") if n.isdigit()) == commits
