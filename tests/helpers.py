@@ -91,3 +91,8 @@ def frame(spark, name: str, rows: list[dict]):
 def as_set(df, *cols) -> Counter:
     cols = cols or tuple(df.columns)
     return Counter(tuple(normal(r[c]) for c in cols) for r in df.collect())
+
+
+def rows(*tuples) -> Counter:
+    """A multiset of expected rows, to compare with :func:`as_set`."""
+    return Counter(tuple(t) for t in tuples)

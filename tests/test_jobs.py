@@ -12,7 +12,7 @@ from reckon.operators.validation import ValidationError
 from reckon.plans import jobs
 from reckon.sources import read_inputs
 from reckon.sources.sinks import publish
-from tests.helpers import as_set, frame
+from tests.helpers import as_set, frame, rows
 
 AS_OF = dt.datetime(2025, 1, 1)
 
@@ -36,7 +36,7 @@ def test_storage_job_writes_report_summary_and_metrics(spark, scratch):
     out = jobs.JobOutputs.under(scratch, "storage")
     settings = MetricsSettings(database_name="db")
     run = jobs.run_storage_job(spark, image_storage, adjuncts, customer_storage, out, as_of=AS_OF, metrics=settings)
-    assert as_set(run.report, "space", "status") == as_set_from([(1, "changed"), (2, "new"), (3, "emptied")])
+    assert as_set(run.report, "space", "status") == rows((1, "changed"), (2, "new"), (3, "emptied"))
     assert run.table.count() == 4 and os.path.isdir(out.table) and os.path.isdir(out.report)
     # the report is published before the summary, the metrics last
     assert os.path.getmtime(out.report) <= os.path.getmtime(out.table) <= os.path.getmtime(out.metrics)
@@ -48,12 +48,6 @@ def test_storage_job_writes_report_summary_and_metrics(spark, scratch):
     assert spark.read.parquet(out.metrics).count() == 10
 
 
-def as_set_from(rows):
-    from collections import Counter
-
-    return Counter(tuple(r) for r in rows)
-
-
 def test_dry_run_writes_no_summary_and_leaves_the_input(spark, scratch, data_dir):
     src = f"{data_dir}/sf0.001"
     before = as_set(read_inputs(spark, src).customer_storage)

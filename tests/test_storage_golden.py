@@ -14,7 +14,7 @@ import pytest
 from reckon.operators import audit, metrics
 from reckon.operators import storage as st
 from reckon.functions.ordering import with_position
-from tests.helpers import as_set, frame
+from tests.helpers import as_set, frame, rows
 from pyspark.sql import functions as F
 
 T0 = dt.datetime(2024, 7, 1)
@@ -39,7 +39,7 @@ def tables(spark):
         dict(asset_id="1/2/z", adjunct_id="z", origin="https://example.org/z"),
         dict(asset_id="junk", adjunct_id="j", origin=None),
     ])
-    rows = [
+    stored_rows = [
         (1, None, "gold", 9, 999, 99, 9, 9),
         (1, 0, "gold", 1, 5, 1, 0, 0),
         (1, 1, "default", 1, 100, 10, 1, 7),
@@ -49,25 +49,19 @@ def tables(spark):
         (3, None, "default", 4, 400, 40, 0, 0),
     ]
     cols = ["customer", "space", "storage_policy", "image_count", "image_bytes", "thumbnail_bytes", "adjunct_count", "adjunct_bytes"]
-    customer_storage = frame(spark, "customer_storage", [dict(zip(cols, r), last_calculated=T0) for r in rows])
+    customer_storage = frame(spark, "customer_storage", [dict(zip(cols, r), last_calculated=T0) for r in stored_rows])
     return image_storage, adjuncts, customer_storage
 
 
 def test_actual_storage(tables):
     image_storage, adjuncts, _ = tables
     got = as_set(st.actual_storage(image_storage, adjuncts))
-    assert got == as_set_of([
+    assert got == rows(
         (1, 0, 1, 5, 1, 0, 0),
         (1, 1, 2, 300, 30, 2, 7),
         (1, 10, 1, 40, 4, 1, 3),
         (2, 1, 1, 50, 5, 0, 0),
-    ])
-
-
-def as_set_of(rows):
-    from collections import Counter
-
-    return Counter(tuple(r) for r in rows)
+    )
 
 
 def test_repaired_summary(tables):
@@ -75,7 +69,7 @@ def test_repaired_summary(tables):
     paired = st.pair_storage(customer_storage, st.actual_storage(image_storage, adjuncts))
     got = as_set(st.reconcile_storage(customer_storage, paired, T1))
     t0, t1 = T0.isoformat(), T1.isoformat()
-    assert got == as_set_of([
+    assert got == rows(
         (1, None, "gold", 4, 345, 35, 3, 10, t1),
         (1, 0, "default", 1, 5, 1, 0, 0, t1),
         (1, 1, "default", 2, 300, 30, 2, 7, t1),
@@ -84,7 +78,7 @@ def test_repaired_summary(tables):
         (1, 10, "default", 1, 40, 4, 1, 3, t1),
         (2, 1, "default", 1, 50, 5, 0, 0, t1),
         (3, None, "default", 4, 400, 40, 0, 0, t0),
-    ])
+    )
 
 
 def test_fused_repair_equals_the_three_steps(tables):
@@ -101,12 +95,12 @@ def test_drift_report_and_metrics(tables):
     image_storage, adjuncts, customer_storage = tables
     report = st.storage_drift_report(st.pair_storage(customer_storage, st.actual_storage(image_storage, adjuncts)))
     got = as_set(report, "customer", "space", "status", *[f"{m}_delta" for m in st.MEASURES])
-    assert got == as_set_of([
+    assert got == rows(
         (1, 1, "changed", -1, -200, -20, -1, 0),
         (2, 1, "changed", 1, 30, 0, 0, 0),
         (1, 10, "new", -1, -40, -4, -1, -3),
         (1, 2, "emptied", 5, 100, 50, 3, 30),
-    ])
+    )
     emptied = report.filter("status = 'emptied'").first()
     assert (emptied.image_count_actual, emptied.adjunct_bytes_actual) == (0, 0)
     new = report.filter("status = 'new'").first()
@@ -142,7 +136,7 @@ def test_metrics_table_names_units_and_switches(tables, spark):
 
 def test_side_effect_audits(tables):
     image_storage, adjuncts, customer_storage = tables
-    assert as_set(audit.policy_reset_spaces(customer_storage, image_storage)) == as_set_of([(1, 0, "gold")])
-    assert as_set(audit.stale_total_rows(customer_storage, image_storage), "customer") == as_set_of([(3,)])
-    assert as_set(audit.customers_without_total_row(customer_storage, image_storage)) == as_set_of([(2, 1)])
-    assert as_set(audit.orphan_hosted_adjuncts(adjuncts, image_storage)) == as_set_of([(1, 2, 1)])
+    assert as_set(audit.policy_reset_spaces(customer_storage, image_storage)) == rows((1, 0, "gold"))
+    assert as_set(audit.stale_total_rows(customer_storage, image_storage), "customer") == rows((3,))
+    assert as_set(audit.customers_without_total_row(customer_storage, image_storage)) == rows((2, 1))
+    assert as_set(audit.orphan_hosted_adjuncts(adjuncts, image_storage)) == rows((1, 2, 1))
