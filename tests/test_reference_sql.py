@@ -49,3 +49,14 @@ def test_query_matches_reference_sql(spark, data_dir, folder, name):
     assert got_cols == want_cols
     missing, extra = want - got, got - want
     assert not missing and not extra, f"missing {list(missing.items())[:3]} extra {list(extra.items())[:3]}"
+
+
+HEADLINE = ["storage_drift_report", "reconcile_storage", "counter_drift_report", "reconcile_counters", "prune_counters", "scheduled_recalculation"]
+
+
+@pytest.mark.parametrize("name", HEADLINE)
+def test_headline_queries_at_the_largest_scale(spark, data_dir, name):
+    source = f"{data_dir}/sf0.1"
+    got_cols, got = spark_rows(plan(name)(spark, source))
+    want_cols, want = duck_rows(duck_connection(source), SQL[name])
+    assert got_cols == want_cols and got == want
