@@ -45,6 +45,7 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--as-of", help="run timestamp written into repaired rows (default: now, UTC)")
     p.add_argument("--dry-run", action="store_true", help="report and measure, write no repaired table")
     p.add_argument("--delete", action="store_true", help="prune: actually write the pruned counter table")
+    p.add_argument("--changeset", action="store_true", help="storage, counters: also write the rows the repair inserts or changes")
     p.add_argument("--database-name", default="images")
     p.add_argument("--namespace", default="reconciliation")
     p.add_argument("--app-version", default="1.0")
@@ -76,12 +77,12 @@ def main(argv: list[str] | None = None) -> None:
     if args.job == "storage":
         jobs.run_storage_job(
             spark, inputs.image_storage, inputs.adjuncts, inputs.customer_storage, jobs.JobOutputs.under(root, "storage", metrics_path),
-            as_of=as_of, dry_run=args.dry_run, metrics=metrics, input_paths=paths,
+            as_of=as_of, dry_run=args.dry_run, metrics=metrics, input_paths=paths, changeset=args.changeset,
         )
     elif args.job == "counters":
         jobs.run_counter_job(
             spark, inputs.images, inputs.entity_counters, jobs.JobOutputs.under(root, "counters", metrics_path),
-            dry_run=args.dry_run, metrics=metrics, input_paths=paths,
+            dry_run=args.dry_run, metrics=metrics, input_paths=paths, changeset=args.changeset,
         )
     elif args.job == "prune":
         jobs.run_prune_job(spark, inputs.images, inputs.entity_counters, jobs.JobOutputs.under(root, "prune"), delete=args.delete, input_paths=paths)

@@ -336,11 +336,15 @@ def repair_parts(customer_storage: DataFrame, paired: DataFrame, as_of) -> tuple
     return spaces, totals
 
 
+def summary_of(spaces: DataFrame, totals: DataFrame) -> DataFrame:
+    """The whole summary table from the parts :func:`repair_parts` returns."""
+    return _summary(spaces).unionByName(_summary(totals))
+
+
 def reconcile_storage(customer_storage: DataFrame, paired: DataFrame, as_of) -> DataFrame:
     """The repaired summary: upsert live spaces, zero emptied ones, roll up totals.
 
     Equivalent to :func:`upsert_storage`, then :func:`zero_emptied_spaces`, then
     :func:`update_storage_totals`, fused onto one :func:`pair_storage` result.
     """
-    spaces, totals = repair_parts(customer_storage, paired, as_of)
-    return _summary(spaces).unionByName(_summary(totals))
+    return summary_of(*repair_parts(customer_storage, paired, as_of))

@@ -13,7 +13,7 @@ from reckon.operators.metrics import MetricsSettings, counter_drift_metrics as f
 from reckon.plans import jobs
 from reckon.plans.storage import DATABASE, NAMESPACE
 from reckon.sources import read_inputs
-from reckon.sources.sinks import append_table, publish, work_dir
+from reckon.sources.sinks import append_table, work_dir
 
 
 def _tables(spark: SparkSession, source_dir: str):
@@ -116,15 +116,18 @@ def counter_rerun_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def counter_repair_changeset(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Inserted and changed counter rows, staged for a merge into the service's database."""
+    """Inserted and changed counter rows, staged for a merge into the service's database.
+
+    Runs the counter job as a dry run with the changeset switched on and metrics off.
+    """
     t = _tables(spark, source_dir)
-    root = work_dir(spark, "counter-changeset")
-    snap_path = f"{root}/snapshot"
-    jobs.counter_snapshot(t.images, t.entity_counters).write.parquet(snap_path)
-    paired, stored = jobs.split_counter_snapshot(spark.read.parquet(snap_path))
-    publish(ct.counter_drift_report(paired), f"{root}/report")
-    publish(audit.counter_repair_changeset(stored, ct.reconcile_counters(stored, paired)), f"{root}/changeset")
-    return spark.read.parquet(f"{root}/changeset")
+    run = jobs.run_counter_job(
+        spark, t.images, t.entity_counters,
+        jobs.JobOutputs.under(work_dir(spark, "counter-changeset"), "counters"),
+        dry_run=True, metrics=MetricsSettings(database_name=DATABASE, enabled=False),
+        input_paths=_input_paths(source_dir), changeset=True,
+    )
+    return run.changeset
 
 
 def reconcile_counters(spark: SparkSession, source_dir: str, dry_run: bool = False) -> DataFrame:

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from reckon.functions.keys import is_integer_text
 from reckon.functions.time import DEFAULT_AS_OF
+from reckon.operators import audit
 from reckon.operators import counters as ct
 from reckon.operators import prune as pr
 from reckon.operators import storage as st
@@ -42,7 +43,8 @@ class JobOutputs:
     """Output locations of one run, all under ``root`` by default.
 
     ``report`` and ``table`` (the repaired summary or the kept counters) must not
-    exist yet; ``metrics`` is appended to; ``work`` holds the snapshot.
+    exist yet; ``metrics`` is appended to; ``work`` holds the snapshot;
+    ``changeset`` receives the rows a repair inserts or changes, when asked for.
     """
 
     report: str
@@ -50,6 +52,7 @@ class JobOutputs:
     metrics: str
     work: str
     deleted: str | None = None
+    changeset: str | None = None
 
     @classmethod
     def under(cls, root: str, job: str, metrics: str | None = None) -> "JobOutputs":
@@ -60,6 +63,7 @@ class JobOutputs:
             metrics=metrics or f"{root}/metrics",
             work=f"{root}/{job}_work",
             deleted=f"{root}/{job}_deleted",
+            changeset=f"{root}/{job}_changeset",
         )
 
 
@@ -72,10 +76,11 @@ class JobRun:
     metrics: DataFrame | None
     snapshot: DataFrame
     deleted: DataFrame | None = None
+    changeset: DataFrame | None = None
 
 
 def _check_outputs(outputs: JobOutputs, input_paths) -> None:
-    for path in (outputs.report, outputs.table, outputs.work, outputs.metrics, outputs.deleted):
+    for path in (outputs.report, outputs.table, outputs.work, outputs.metrics, outputs.deleted, outputs.changeset):
         if path:
             check_target(path, list(input_paths))
 
@@ -142,28 +147,39 @@ def run_storage_job(
     dry_run: bool = False,
     metrics: MetricsSettings | None = None,
     input_paths=(),
+    changeset: bool = False,
+    check: bool | None = None,
 ) -> JobRun:
     """Recompute, report, repair (unless ``dry_run``) and measure customer storage.
 
+    With ``changeset`` the rows the repair inserts or changes are published too,
+    for applying to the summary's own database as a merge; they come from the
+    same snapshot as the report, and are written even on a dry run.
+
     A hosted adjunct with a malformed asset id fails the snapshot step; NULL detail
     keys or repeated stored keys fail the checks. Either way nothing is published.
-    A dry run writes no summary, so it skips the checks that guard that write.
+    A dry run writes no summary, so by default it skips the checks that guard that
+    write; ``check`` overrides this either way.
     """
     metrics = metrics or MetricsSettings(database_name="")
     _check_outputs(outputs, input_paths)
     snapshot = write_and_read(storage_snapshot(image_storage, adjuncts, customer_storage), f"{outputs.work}/snapshot")
-    if not dry_run:
+    if (not dry_run) if check is None else check:
         fail_on(spark, storage_checks(snapshot))
     paired, stored = split_storage_snapshot(snapshot)
 
     report = publish_and_read(st.storage_drift_report(paired), outputs.report, input_paths)
+    spaces, totals = st.repair_parts(stored, paired, as_of)
+    changes = None
+    if changeset:
+        changes = publish_and_read(audit.storage_repair_changeset(stored, spaces, totals, paired), outputs.changeset, input_paths)
     table = None
     if not dry_run:
-        table = publish_and_read(st.reconcile_storage(stored, paired, as_of), outputs.table, input_paths)
+        table = publish_and_read(st.summary_of(spaces, totals), outputs.table, input_paths)
     metric_rows = storage_metrics_table(report, metrics)
     if metrics.enabled:
         append_table(metric_rows, outputs.metrics)
-    return JobRun(report=report, table=table, metrics=metric_rows, snapshot=snapshot)
+    return JobRun(report=report, table=table, metrics=metric_rows, snapshot=snapshot, changeset=changes)
 
 
 # --- counters -----------------------------------------------------------------------
@@ -220,23 +236,34 @@ def run_counter_job(
     dry_run: bool = False,
     metrics: MetricsSettings | None = None,
     input_paths=(),
+    changeset: bool = False,
+    check: bool | None = None,
 ) -> JobRun:
-    """Recount, report, repair (unless ``dry_run``) and measure the image counters."""
+    """Recount, report, repair (unless ``dry_run``) and measure the image counters.
+
+    With ``changeset`` the counters the repair inserts or changes are published
+    too, from the same snapshot as the report, even on a dry run. ``check`` as for
+    :func:`run_storage_job`.
+    """
     metrics = metrics or MetricsSettings(database_name="")
     _check_outputs(outputs, input_paths)
     snapshot = write_and_read(counter_snapshot(images, entity_counters), f"{outputs.work}/snapshot")
-    if not dry_run:
+    if (not dry_run) if check is None else check:
         fail_on(spark, counter_checks(snapshot))
     paired, stored = split_counter_snapshot(snapshot)
 
     report = publish_and_read(ct.counter_drift_report(paired), outputs.report, input_paths)
+    repaired = ct.reconcile_counters(stored, paired)
+    changes = None
+    if changeset:
+        changes = publish_and_read(audit.counter_repair_changeset(stored, repaired), outputs.changeset, input_paths)
     table = None
     if not dry_run:
-        table = publish_and_read(ct.reconcile_counters(stored, paired), outputs.table, input_paths)
+        table = publish_and_read(repaired, outputs.table, input_paths)
     metric_rows = counter_metrics_table(report, metrics)
     if metrics.enabled:
         append_table(metric_rows, outputs.metrics)
-    return JobRun(report=report, table=table, metrics=metric_rows, snapshot=snapshot)
+    return JobRun(report=report, table=table, metrics=metric_rows, snapshot=snapshot, changeset=changes)
 
 
 # --- pruning ------------------------------------------------------------------------

@@ -19,7 +19,7 @@ from reckon.operators import storage as st
 from reckon.operators.metrics import MetricsSettings, storage_drift_metrics as fold_storage_drift, storage_metrics_table as storage_metrics
 from reckon.plans import jobs
 from reckon.sources import read_inputs
-from reckon.sources.sinks import append_table, publish, work_dir
+from reckon.sources.sinks import append_table, work_dir
 
 DATABASE = "images"
 NAMESPACE = "reconciliation"
@@ -188,18 +188,17 @@ def orphan_hosted_adjuncts(spark: SparkSession, source_dir: str) -> DataFrame:
 def storage_repair_changeset(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Inserted and changed summary rows, staged for a merge into the service's database.
 
-    The changeset and the drift report are both derived from one snapshot, so they
-    describe the same reading of the inputs.
+    Runs the storage job as a dry run with the changeset switched on and metrics
+    off: the changeset and the drift report come from one snapshot of the inputs.
     """
     t = _tables(spark, source_dir)
-    root = work_dir(spark, "storage-changeset")
-    snap_path = f"{root}/snapshot"
-    jobs.storage_snapshot(t.image_storage, t.adjuncts, t.customer_storage).write.parquet(snap_path)
-    paired, stored = jobs.split_storage_snapshot(spark.read.parquet(snap_path))
-    publish(st.storage_drift_report(paired), f"{root}/report")
-    spaces, totals = st.repair_parts(stored, paired, as_of)
-    publish(audit.storage_repair_changeset(stored, spaces, totals, paired), f"{root}/changeset")
-    return spark.read.parquet(f"{root}/changeset")
+    run = jobs.run_storage_job(
+        spark, t.image_storage, t.adjuncts, t.customer_storage,
+        jobs.JobOutputs.under(work_dir(spark, "storage-changeset"), "storage"),
+        as_of=as_of, dry_run=True, metrics=MetricsSettings(database_name=DATABASE, enabled=False),
+        input_paths=_input_paths(source_dir), changeset=True,
+    )
+    return run.changeset
 
 
 def reconcile_storage(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, dry_run: bool = False) -> DataFrame:

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from reckon import schemas
 from reckon.functions.time import DEFAULT_AS_OF
-from reckon.operators import audit, counters as ct, storage as st
+from reckon.operators import counters as ct, storage as st
+from reckon.operators.metrics import MetricsSettings
 from reckon.plans import jobs
-from reckon.sources.sinks import publish
 
 
 def merge_storage_changeset(changeset: DataFrame, target_table: str) -> None:
@@ -47,28 +47,28 @@ def merge_counter_changeset(changeset: DataFrame, target_table: str) -> None:
     source.mergeInto(target_table, cond).whenMatched().update(values).whenNotMatched().insert(values).merge()
 
 
-def merge_storage_summary(spark: SparkSession, image_storage: DataFrame, adjuncts: DataFrame, target_table: str, work: str, report: str, *, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Repair the storage summary held in ``target_table`` in place; returns its content."""
+def merge_storage_summary(spark: SparkSession, image_storage: DataFrame, adjuncts: DataFrame, target_table: str, root: str, *, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Repair the storage summary held in ``target_table`` in place; returns its content.
+
+    The storage job runs on the table's current content without writing a new
+    copy: it checks the keys, publishes the drift report and the changeset under
+    ``root``, and the changeset is then merged in one commit.
+    """
     stored = spark.read.table(target_table).select(*st.SUMMARY_COLUMNS)
-    jobs.storage_snapshot(image_storage, adjuncts, stored).write.parquet(f"{work}/snapshot")
-    snapshot = spark.read.parquet(f"{work}/snapshot")
-    jobs.fail_on(spark, jobs.storage_checks(snapshot))
-    paired, snap_stored = jobs.split_storage_snapshot(snapshot)
-    publish(st.storage_drift_report(paired), report)
-    spaces, totals = st.repair_parts(snap_stored, paired, as_of)
-    publish(audit.storage_repair_changeset(snap_stored, spaces, totals, paired), f"{work}/changeset")
-    merge_storage_changeset(spark.read.parquet(f"{work}/changeset"), target_table)
+    run = jobs.run_storage_job(
+        spark, image_storage, adjuncts, stored, jobs.JobOutputs.under(root, "storage"),
+        as_of=as_of, dry_run=True, check=True, changeset=True, metrics=MetricsSettings(database_name="", enabled=False),
+    )
+    merge_storage_changeset(run.changeset, target_table)
     return spark.read.table(target_table)
 
 
-def merge_entity_counters(spark: SparkSession, images: DataFrame, target_table: str, work: str, report: str) -> DataFrame:
+def merge_entity_counters(spark: SparkSession, images: DataFrame, target_table: str, root: str) -> DataFrame:
     """Repair the counters held in ``target_table`` in place; returns its content."""
     stored = spark.read.table(target_table).select(*ct.COUNTER_COLUMNS)
-    jobs.counter_snapshot(images, stored).write.parquet(f"{work}/snapshot")
-    snapshot = spark.read.parquet(f"{work}/snapshot")
-    jobs.fail_on(spark, jobs.counter_checks(snapshot))
-    paired, snap_stored = jobs.split_counter_snapshot(snapshot)
-    publish(ct.counter_drift_report(paired), report)
-    publish(audit.counter_repair_changeset(snap_stored, ct.reconcile_counters(snap_stored, paired)), f"{work}/changeset")
-    merge_counter_changeset(spark.read.parquet(f"{work}/changeset"), target_table)
+    run = jobs.run_counter_job(
+        spark, images, stored, jobs.JobOutputs.under(root, "counters"),
+        dry_run=True, check=True, changeset=True, metrics=MetricsSettings(database_name="", enabled=False),
+    )
+    merge_counter_changeset(run.changeset, target_table)
     return spark.read.table(target_table)

@@ -19,8 +19,8 @@ def test_storage_dry_run_and_prune_from_the_command_line(spark, data_dir, scratc
     main(["prune", "--source-dir", source, "--output-dir", f"{scratch}/p", "--delete"])
     assert {"prune_report", "prune_table", "prune_deleted"} <= set(os.listdir(f"{scratch}/p"))
 
-    main(["counters", "--source-dir", source, "--output-dir", f"{scratch}/c", "--no-metrics"])
-    assert "metrics" not in os.listdir(f"{scratch}/c") and "counters_table" in os.listdir(f"{scratch}/c")
+    main(["counters", "--source-dir", source, "--output-dir", f"{scratch}/c", "--no-metrics", "--changeset"])
+    assert "metrics" not in os.listdir(f"{scratch}/c") and {"counters_table", "counters_changeset"} <= set(os.listdir(f"{scratch}/c"))
 
 
 def test_validate_writes_the_checks_and_fails_on_a_bad_input(spark, data_dir, scratch):
