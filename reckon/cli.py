@@ -45,7 +45,7 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--as-of", help="run timestamp written into repaired rows (default: now, UTC)")
     p.add_argument("--dry-run", action="store_true", help="report and measure, write no repaired table")
     p.add_argument("--delete", action="store_true", help="prune: actually write the pruned counter table")
-    p.add_argument("--changeset", action="store_true", help="storage, counters: also write the rows the repair inserts or changes")
+    p.add_argument("--changeset", action="store_true", help="storage, counters, scheduled: also write the rows the repairs insert or change")
     p.add_argument("--database-name", default="images")
     p.add_argument("--namespace", default="reconciliation")
     p.add_argument("--app-version", default="1.0")
@@ -87,7 +87,7 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "prune":
         jobs.run_prune_job(spark, inputs.images, inputs.entity_counters, jobs.JobOutputs.under(root, "prune"), delete=args.delete, input_paths=paths)
     elif args.job == "scheduled":
-        jobs.run_scheduled(spark, inputs, root, as_of=as_of, dry_run=args.dry_run, metrics=metrics, input_paths=paths)
+        jobs.run_scheduled(spark, inputs, root, as_of=as_of, dry_run=args.dry_run, metrics=metrics, input_paths=paths, changeset=args.changeset)
     else:
         report = validation.input_validation_report(inputs.images, inputs.image_storage, inputs.adjuncts, inputs.customer_storage, inputs.entity_counters)
         publish(report, f"{root}/validation", paths)

@@ -312,6 +312,7 @@ def run_scheduled(
     dry_run: bool = False,
     metrics: MetricsSettings | None = None,
     input_paths=(),
+    changeset: bool = False,
 ) -> DataFrame:
     """Run the storage job and the counter job and return the metrics both appended.
 
@@ -330,12 +331,14 @@ def run_scheduled(
         return run_storage_job(
             spark, inputs.image_storage, inputs.adjuncts, inputs.customer_storage,
             JobOutputs.under(root, "storage", metrics_path), as_of=as_of, dry_run=dry_run, metrics=quiet, input_paths=input_paths,
+            changeset=changeset,
         )
 
     def counter_job() -> JobRun:
         return run_counter_job(
             spark, inputs.images, inputs.entity_counters,
             JobOutputs.under(root, "counters", metrics_path), dry_run=dry_run, metrics=quiet, input_paths=input_paths,
+            changeset=changeset,
         )
 
     with ThreadPoolExecutor(max_workers=2) as pool:

@@ -140,10 +140,11 @@ def test_prune_is_a_dry_run_unless_asked(spark, scratch, data_dir):
 def test_scheduled_run_returns_seven_metrics(spark, scratch, data_dir):
     src = f"{data_dir}/sf0.001"
     t = read_inputs(spark, src)
-    result = jobs.run_scheduled(spark, t, scratch, dry_run=True, metrics=MetricsSettings(database_name="db"))
+    result = jobs.run_scheduled(spark, t, scratch, dry_run=True, metrics=MetricsSettings(database_name="db"), changeset=True)
     assert result.count() == 7
     assert {r.job_name for r in result.collect()} == {"customer_storage_recalculator", "entity_counter_recalculator"}
     assert not os.path.exists(f"{scratch}/storage_table") and not os.path.exists(f"{scratch}/counters_table")
+    assert os.path.isdir(f"{scratch}/storage_changeset") and os.path.isdir(f"{scratch}/counters_changeset")
 
 
 def test_prune_with_empty_images_previews_but_deletes_nothing(spark, scratch, data_dir):
