@@ -14,7 +14,8 @@ every row a run stamps carries the same value.
 
 Inputs are ``{source-dir}/{table}.parquet``, or the service's database with
 ``--jdbc-url`` (plus ``--jdbc-option key=value`` for credentials and partitioned
-reads). Every output goes under ``--output-dir``, which must be a fresh folder
+reads, per table with ``--jdbc-table-option image_storage:partitionColumn=Customer``).
+Every output goes under ``--output-dir``, which must be a fresh folder
 that no input is read from; ``--metrics-dir`` names a shared metrics table to
 append to instead of ``{output-dir}/metrics``.
 """
@@ -39,7 +40,8 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("job", choices=["storage", "counters", "prune", "scheduled", "validate"])
     p.add_argument("--source-dir", help="folder holding {table}.parquet for the five tables")
     p.add_argument("--jdbc-url", help="read the five tables from this database instead")
-    p.add_argument("--jdbc-option", action="append", default=[], metavar="KEY=VALUE")
+    p.add_argument("--jdbc-option", action="append", default=[], metavar="KEY=VALUE", help="JDBC option for every table")
+    p.add_argument("--jdbc-table-option", action="append", default=[], metavar="TABLE:KEY=VALUE", help="JDBC option for one table")
     p.add_argument("--output-dir", required=True)
     p.add_argument("--metrics-dir")
     p.add_argument("--as-of", help="run timestamp written into repaired rows (default: now, UTC)")
@@ -56,7 +58,12 @@ def _parser() -> argparse.ArgumentParser:
 def _inputs(spark: SparkSession, args) -> tuple[Inputs, list[str]]:
     if args.jdbc_url:
         options = dict(o.split("=", 1) for o in args.jdbc_option)
-        sources = jdbc_sources(args.jdbc_url, options)
+        per_table: dict[str, dict[str, str]] = {}
+        for o in args.jdbc_table_option:
+            table, _, pair = o.partition(":")
+            key, _, value = pair.partition("=")
+            per_table.setdefault(table, {})[key] = value
+        sources = jdbc_sources(args.jdbc_url, options, table_options=per_table)
         return Inputs(**{t: read_table(spark, sources[t], schemas.TABLES[t]) for t in schemas.TABLES}), []
     if not args.source_dir:
         raise SystemExit("give --source-dir or --jdbc-url")

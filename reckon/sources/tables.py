@@ -85,12 +85,19 @@ def read_inputs(spark: SparkSession, source_dir: str) -> Inputs:
     return Inputs(**{name: read_table(spark, os.path.join(source_dir, f"{name}.parquet"), schema) for name, schema in schemas.TABLES.items()})
 
 
-def jdbc_sources(url: str, options: Mapping[str, str] | None = None, tables: Mapping[str, str] | None = None) -> dict[str, Source]:
+def jdbc_sources(
+    url: str,
+    options: Mapping[str, str] | None = None,
+    tables: Mapping[str, str] | None = None,
+    table_options: Mapping[str, Mapping[str, str]] | None = None,
+) -> dict[str, Source]:
     """Sources for the five tables in the service's relational database.
 
     ``tables`` maps our table names to database table names (by default the
-    application's quoted CamelCase names); ``options`` are extra JDBC options, for
-    example credentials or partitioning of the large detail tables.
+    application's quoted CamelCase names); ``options`` are JDBC options for every
+    table, for example credentials; ``table_options`` add options per table, such
+    as ``partitionColumn``, ``lowerBound``, ``upperBound`` and ``numPartitions`` for
+    a parallel read of a large detail table.
     """
     names = {
         "images": '"Images"',
@@ -100,5 +107,8 @@ def jdbc_sources(url: str, options: Mapping[str, str] | None = None, tables: Map
         "entity_counters": '"EntityCounters"',
     }
     names.update(tables or {})
-    base = {"url": url, **(options or {})}
-    return {t: Source("jdbc", names[t], base, schemas.DATABASE_COLUMNS[t]) for t in names}
+    per_table = table_options or {}
+    return {
+        t: Source("jdbc", names[t], {"url": url, **(options or {}), **per_table.get(t, {})}, schemas.DATABASE_COLUMNS[t])
+        for t in names
+    }

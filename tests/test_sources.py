@@ -32,3 +32,12 @@ def test_parquet_inputs_have_the_explicit_schemas(spark, data_dir):
     t = read_inputs(spark, f"{data_dir}/sf0.001")
     for name, schema in schemas.TABLES.items():
         assert getattr(t, name).schema == schema
+
+
+def test_jdbc_sources_merge_shared_and_per_table_options():
+    from reckon.sources.tables import jdbc_sources
+
+    sources = jdbc_sources("jdbc:example://db", {"user": "u"}, table_options={"image_storage": {"partitionColumn": "Customer", "numPartitions": "64"}})
+    assert sources["image_storage"].options == {"url": "jdbc:example://db", "user": "u", "partitionColumn": "Customer", "numPartitions": "64"}
+    assert sources["adjuncts"].options == {"url": "jdbc:example://db", "user": "u"}
+    assert sources["entity_counters"].columns["Next"] == "next_value"
