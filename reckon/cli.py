@@ -42,15 +42,15 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--jdbc-url", help="read the five tables from this database instead")
     p.add_argument("--jdbc-option", action="append", default=[], metavar="KEY=VALUE", help="JDBC option for every table")
     p.add_argument("--jdbc-table-option", action="append", default=[], metavar="TABLE:KEY=VALUE", help="JDBC option for one table")
-    p.add_argument("--output-dir", required=True)
-    p.add_argument("--metrics-dir")
+    p.add_argument("--output-dir", required=True, help="fresh folder for every output of the run; no input may lie in it")
+    p.add_argument("--metrics-dir", help="metrics table to append to (default: {output-dir}/metrics)")
     p.add_argument("--as-of", help="run timestamp written into repaired rows (default: now, UTC)")
     p.add_argument("--dry-run", action="store_true", help="report and measure, write no repaired table")
     p.add_argument("--delete", action="store_true", help="prune: actually write the pruned counter table")
     p.add_argument("--changeset", action="store_true", help="storage, counters, scheduled: also write the rows the repairs insert or change")
-    p.add_argument("--database-name", default="images")
-    p.add_argument("--namespace", default="reconciliation")
-    p.add_argument("--app-version", default="1.0")
+    p.add_argument("--database-name", default="images", help="metric dimension: the database reconciled")
+    p.add_argument("--namespace", default="reconciliation", help="metric namespace")
+    p.add_argument("--app-version", default="1.0", help="metric dimension: the version of this job")
     p.add_argument("--no-metrics", action="store_true", help="do not append metrics")
     return p
 
