@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import argparse
 import datetime as dt
+import logging
 
 from pyspark.sql import SparkSession
 
@@ -73,6 +74,7 @@ def _inputs(spark: SparkSession, args) -> tuple[Inputs, list[str]]:
 
 def main(argv: list[str] | None = None) -> None:
     args = _parser().parse_args(argv)
+    logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(message)s")
     as_of = args.as_of or dt.datetime.now(dt.timezone.utc).replace(microsecond=0).isoformat()
     spark = SparkSession.builder.appName(f"reckon-{args.job}").config("spark.sql.session.timeZone", "UTC").getOrCreate()
     inputs, paths = _inputs(spark, args)

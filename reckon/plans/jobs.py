@@ -20,6 +20,7 @@ A rerun after a stop starts again from the inputs with a fresh work folder.
 
 from __future__ import annotations
 
+import logging
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 
@@ -37,6 +38,8 @@ from reckon.operators.validation import ValidationError
 from reckon.schemas import COUNTER_KEYS, CUSTOMER_IMAGES, MEASURES, SPACE_IMAGES, SPACE_KEYS
 from reckon.sources.sinks import append_table, check_target, publish_and_read, write_and_read
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class JobOutputs:
@@ -87,7 +90,10 @@ def _check_outputs(outputs: JobOutputs, input_paths) -> None:
 
 def fail_on(spark: SparkSession, checks: DataFrame) -> None:
     """``checks`` has columns (check, violations); raise if any count is non-zero."""
-    failed = [f"{r['check']}: {r['violations']}" for r in checks.collect() if r["violations"]]
+    results = checks.collect()
+    for r in results:
+        log.info("check %s: %d violations", r["check"], r["violations"])
+    failed = [f"{r['check']}: {r['violations']}" for r in results if r["violations"]]
     if failed:
         raise ValidationError("input checks failed, nothing written: " + "; ".join(failed))
 
@@ -169,6 +175,7 @@ def run_storage_job(
     paired, stored = split_storage_snapshot(snapshot)
 
     report = publish_and_read(st.storage_drift_report(paired), outputs.report, input_paths)
+    log.info("storage drift report published to %s", outputs.report)
     spaces, totals = st.repair_parts(stored, paired, as_of)
     changes = None
     if changeset:
@@ -176,9 +183,11 @@ def run_storage_job(
     table = None
     if not dry_run:
         table = publish_and_read(st.summary_of(spaces, totals), outputs.table, input_paths)
+        log.info("repaired storage summary published to %s", outputs.table)
     metric_rows = storage_metrics_table(report, metrics)
     if metrics.enabled:
         append_table(metric_rows, outputs.metrics)
+        log.info("storage metrics appended to %s", outputs.metrics)
     return JobRun(report=report, table=table, metrics=metric_rows, snapshot=snapshot, changeset=changes)
 
 
@@ -253,6 +262,7 @@ def run_counter_job(
     paired, stored = split_counter_snapshot(snapshot)
 
     report = publish_and_read(ct.counter_drift_report(paired), outputs.report, input_paths)
+    log.info("counter drift report published to %s", outputs.report)
     repaired = ct.reconcile_counters(stored, paired)
     changes = None
     if changeset:
@@ -260,9 +270,11 @@ def run_counter_job(
     table = None
     if not dry_run:
         table = publish_and_read(repaired, outputs.table, input_paths)
+        log.info("repaired counters published to %s", outputs.table)
     metric_rows = counter_metrics_table(report, metrics)
     if metrics.enabled:
         append_table(metric_rows, outputs.metrics)
+        log.info("counter metrics appended to %s", outputs.metrics)
     return JobRun(report=report, table=table, metrics=metric_rows, snapshot=snapshot, changeset=changes)
 
 
@@ -293,10 +305,12 @@ def run_prune_job(
     )
     fail_on(spark, repeated)
     report = publish_and_read(pr.prune_preview(snapshot), outputs.report, input_paths)
+    log.info("prune preview published to %s", outputs.report)
     table = deleted = None
     if delete:
         deleted = publish_and_read(pr.deleted_counters(snapshot), outputs.deleted, input_paths)
         table = publish_and_read(pr.kept_counters(snapshot), outputs.table, input_paths)
+        log.info("pruned counters published to %s, deleted rows to %s", outputs.table, outputs.deleted)
     return JobRun(report=report, table=table, metrics=None, snapshot=snapshot, deleted=deleted)
 
 
