@@ -6,6 +6,8 @@ from __future__ import annotations
 import contextlib
 import io
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from reckon.functions.ordering import with_position
@@ -66,3 +68,17 @@ def test_positions_do_not_use_a_single_partition_window(spark):
     # rows are shuffled once, by the range exchange, which the sizes reuse
     assert "rangepartitioning(k" in text and "ReusedExchange" in text
     assert "hashpartitioning(k" not in text and "row_number" not in text
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@given(
+    keys=st.lists(st.tuples(st.integers(0, 3), st.text("ab12", max_size=3)), unique=True, max_size=40),
+    partitions=st.integers(1, 12),
+)
+def test_positions_match_a_plain_sort(spark, keys, partitions):
+    # few distinct first keys, so some range partitions are empty or hold most rows
+    df = spark.createDataFrame(keys, "a int, b string")
+    numbered = with_position(df, [F.col("a"), F.col("b")], partitions=partitions)
+    got = sorted((r.position, r.a, r.b) for r in numbered.collect())
+    want = [(i + 1, a, b) for i, (a, b) in enumerate(sorted(keys, key=lambda k: (k[0], k[1].encode())))]
+    assert got == want
