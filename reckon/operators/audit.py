@@ -4,7 +4,7 @@ rows they never touch, and cross-checks of the detail tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reckon.functions.deltas import any_nonzero, nz
@@ -176,30 +176,30 @@ def unmatched_detail_ids(images: DataFrame, image_storage: DataFrame) -> DataFra
     """Per space: images without a storage row, and storage rows (and bytes) without an image.
 
     Matching is on the image id alone; NULL ids match nothing and are left out.
-    Copies are collapsed per (customer, space, id) before the anti joins (map-side
-    partial aggregation), so even an id repeated across a third of all rows reaches
-    the join as one row per task.
+    Copies are first collapsed per (customer, space, id) with map-side partial
+    aggregation, so even an id repeated across a third of all rows becomes one row
+    per task. Both collapsed sides then cross one shuffle by id together: a window
+    over each id (a handful of rows) tells whether the other table holds it too.
     """
-    img = images.filter(F.col("id").isNotNull()).groupBy("customer", "space", "id").agg(F.count(F.lit(1)).alias("_n"))
-    sto = image_storage.filter(F.col("id").isNotNull()).groupBy("customer", "space", "id").agg(
-        F.count(F.lit(1)).alias("_n"), F.sum("size").alias("_bytes")
+    img = images.filter(F.col("id").isNotNull()).groupBy("customer", "space", "id").agg(
+        F.count(F.lit(1)).alias("_n"), F.lit(0).cast("long").alias("_bytes"), F.lit(True).alias("_image")
     )
-    no_storage = (
-        img.join(sto.select("id").distinct(), "id", "left_anti")
-        .groupBy("customer", "space").agg(F.sum("_n").cast("long").alias("images_without_storage"))
+    sto = image_storage.filter(F.col("id").isNotNull()).groupBy("customer", "space", "id").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("size").alias("_bytes"), F.lit(False).alias("_image")
     )
-    no_image = (
-        sto.join(img.select("id").distinct(), "id", "left_anti")
-        .groupBy("customer", "space")
-        .agg(F.sum("_n").cast("long").alias("storage_without_image"), F.sum("_bytes").alias("storage_without_image_bytes"))
+    per_id = Window.partitionBy("id")
+    both = img.unionByName(sto).select(
+        "customer", "space", "_n", "_bytes", "_image",
+        F.max("_image").over(per_id).alias("_id_in_images"),
+        F.max(~F.col("_image")).over(per_id).alias("_id_in_storage"),
     )
-    joined = no_storage.join(no_image, ["customer", "space"], "full")
-    return joined.select(
-        "customer",
-        "space",
-        F.coalesce("images_without_storage", F.lit(0).cast("long")).alias("images_without_storage"),
-        F.coalesce("storage_without_image", F.lit(0).cast("long")).alias("storage_without_image"),
-        F.coalesce("storage_without_image_bytes", F.lit(0).cast("long")).alias("storage_without_image_bytes"),
+    image_only = F.col("_image") & ~F.col("_id_in_storage")
+    storage_only = ~F.col("_image") & ~F.col("_id_in_images")
+    lone = both.filter(image_only | storage_only)
+    return lone.groupBy("customer", "space").agg(
+        F.coalesce(F.sum(F.when(image_only, F.col("_n"))), F.lit(0)).cast("long").alias("images_without_storage"),
+        F.coalesce(F.sum(F.when(storage_only, F.col("_n"))), F.lit(0)).cast("long").alias("storage_without_image"),
+        F.coalesce(F.sum(F.when(storage_only, F.col("_bytes"))), F.lit(0)).cast("long").alias("storage_without_image_bytes"),
     )
 
 
