@@ -155,19 +155,17 @@ def repeated_detail_rows(images: DataFrame, image_storage: DataFrame) -> DataFra
 
     The jobs count repeated rows each time, so copies from a duplicated ingest
     inflate the recomputed totals. Rows without an id are not counted as copies.
-    Both levels of the count are grouped aggregates with map-side partial
-    aggregation, so a space holding many copies of one id costs one row per task.
+    The ids of both tables are counted in one grouped aggregate with map-side
+    partial aggregation, so a space holding many copies of one id costs one row
+    per task, and a second, summary-sized aggregate folds them per space.
     """
-    def extra(df: DataFrame, name: str) -> DataFrame:
-        per_id = df.filter(F.col("id").isNotNull()).groupBy("customer", "space", "id").agg(F.count(F.lit(1)).alias("_n"))
-        return per_id.groupBy("customer", "space").agg(F.sum(F.col("_n") - 1).cast("long").alias(name))
-
-    joined = extra(images, "image_copies").join(extra(image_storage, "storage_copies"), ["customer", "space"], "full")
-    out = joined.select(
-        "customer",
-        "space",
-        F.coalesce("image_copies", F.lit(0).cast("long")).alias("image_copies"),
-        F.coalesce("storage_copies", F.lit(0).cast("long")).alias("storage_copies"),
+    ids = images.select("customer", "space", "id", F.lit(True).alias("_image")).unionByName(
+        image_storage.select("customer", "space", "id", F.lit(False).alias("_image"))
+    )
+    per_id = ids.filter(F.col("id").isNotNull()).groupBy("customer", "space", "id", "_image").agg(F.count(F.lit(1)).alias("_n"))
+    out = per_id.groupBy("customer", "space").agg(
+        F.coalesce(F.sum(F.when(F.col("_image"), F.col("_n") - 1)), F.lit(0)).cast("long").alias("image_copies"),
+        F.coalesce(F.sum(F.when(~F.col("_image"), F.col("_n") - 1)), F.lit(0)).cast("long").alias("storage_copies"),
     )
     return out.filter((F.col("image_copies") > 0) | (F.col("storage_copies") > 0))
 
