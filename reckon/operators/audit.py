@@ -88,16 +88,19 @@ def orphan_hosted_adjuncts(adjuncts: DataFrame, image_storage: DataFrame) -> Dat
 
 
 def detail_count_mismatch(images: DataFrame, image_storage: DataFrame) -> DataFrame:
-    """Spaces whose number of images rows differs from their number of image storage rows."""
-    a = images.groupBy("customer", "space").agg(F.count(F.lit(1)).alias("images_rows"))
-    b = image_storage.groupBy("customer", "space").agg(F.count(F.lit(1)).alias("storage_rows"))
-    joined = a.join(b, ["customer", "space"], "full").select(
-        "customer",
-        "space",
-        F.coalesce("images_rows", F.lit(0).cast("long")).alias("images_rows"),
-        F.coalesce("storage_rows", F.lit(0).cast("long")).alias("storage_rows"),
-    )
-    return joined.filter(F.col("images_rows") != F.col("storage_rows"))
+    """Spaces whose number of images rows differs from their number of image storage rows.
+
+    Both tables are counted in one grouped aggregate over their union (map-side
+    partial aggregation), so no join is needed to line the two counts up.
+    """
+    keys = images.select("customer", "space", F.lit(True).alias("_image")).unionByName(
+        image_storage.select("customer", "space", F.lit(False).alias("_image"))
+    )
+    counted = keys.groupBy("customer", "space").agg(
+        F.count_if(F.col("_image")).cast("long").alias("images_rows"),
+        F.count_if(~F.col("_image")).cast("long").alias("storage_rows"),
+    )
+    return counted.filter(F.col("images_rows") != F.col("storage_rows"))
 
 
 def counter_total_inflation(repaired: DataFrame, images: DataFrame) -> DataFrame:
