@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from reckon.sources.sinks import work_dir, write_and_read
 
-#: Bits of a filter, 16 MB; more values than this only let more rows pass.
-FILTER_BITS = 1 << 27
+#: Bits of a filter, 1 MB; with many more values than this, more rows pass than need to.
+FILTER_BITS = 1 << 23
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -43,14 +43,14 @@ def _content(links: DataFrame) -> tuple:
     return tuple(links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("node", "root").cast("decimal(38,0)"))).first())
 
 
-def set_filter(values: DataFrame):
+def set_filter(values: DataFrame, size: int = FILTER_BITS):
     """A broadcast bitmap of the 64-bit hashes in the one column of ``values``.
 
-    Its size is :data:`FILTER_BITS` whatever the number of values.
+    It has ``size`` bits whatever the number of values.
     """
-    bit = F.pmod(F.col(values.columns[0]), F.lit(FILTER_BITS))
+    bit = F.pmod(F.col(values.columns[0]), F.lit(size))
     parts = values.select(bit.alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits"))
-    filled = np.zeros(FILTER_BITS // 8 + 4096, np.uint8)
+    filled = np.zeros(size // 8 + 4096, np.uint8)
     for part, bits in parts.collect():
         # Parts are numbered from 1; the values of part 1 begin with bit 1, and 0 is in part 0.
         filled[part * 4096 : part * 4096 + len(bits)] = np.frombuffer(bits, np.uint8)
@@ -59,7 +59,7 @@ def set_filter(values: DataFrame):
 
 def in_filter(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Which hashes may be in the set; never false for one that is."""
-    bit = hashes.view(np.int64) % FILTER_BITS
+    bit = hashes.view(np.int64) % (8 * (len(bits) - 4096))
     part = np.where(bit > 0, (bit - 1) // 32768 + 1, 0)
     place = np.where(bit > 0, (bit - 1) % 32768, 0)
     return bits[part * 4096 + place // 8] >> (place % 8).astype(np.uint8) & 1 > 0

@@ -28,6 +28,10 @@ LENGTH = 200
 _ANCHOR = 32
 #: Bytes of segments that are sorted at once; a single anchor's segments may be more.
 _BATCH = 1 << 20
+#: Suffixes that are compared at once; those that begin alike are always together.
+_SUFFIXES = 1 << 14
+#: Bits of the filter of repeated anchors, 8 MB.
+_FILTER_BITS = 1 << 26
 _ODD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
 
 
@@ -92,47 +96,53 @@ def repeated_spans(texts: list[bytes], length: int = LENGTH) -> Iterator[tuple[i
     A place that starts several repeats is given once, with the longest.
     """
     sizes = np.array([*map(len, texts)])
-    offsets, widest = np.cumsum(sizes) - sizes, int(sizes.max())
-    data = np.frombuffer(b"".join(texts) + bytes(widest), np.uint8)
+    offsets, data = np.cumsum(sizes) - sizes, np.frombuffer(b"".join(texts), np.uint8)
     counts = sizes - length + 1
     owner = np.repeat(np.arange(len(texts)), counts)
     start = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
     at = offsets[owner] + start
-    # Suffixes are sorted by 8 bytes at a time, and only those that are still alike.
-    words = data.astype(np.uint64)
-    for width in (1, 2, 4):
-        words = words[:-width] << np.uint64(8 * width) | words[width:]
-    order, alike = np.argsort(words[at], kind="stable"), None
-    group = np.cumsum(np.r_[0, np.diff(words[at[order]]) != 0])
-    for depth in range(8, length, 8):
-        size = np.bincount(group)
-        alike = np.flatnonzero(size[group] > 1)
-        if not len(alike):
-            return
-        next_words = words[np.minimum(at[order[alike]] + depth, len(words) - 1)]
-        if depth + 8 > length:
-            next_words = next_words >> np.uint64(8 * (depth + 8 - length))
-        again = np.lexsort((next_words, group[alike]))
-        order, kept_group, next_words = order[alike][again], group[alike][again], next_words[again]
-        group = np.cumsum(np.r_[0, (np.diff(kept_group) != 0) | (np.diff(next_words) != 0)])
-    size = np.bincount(group)
-    several = size[group] > 1
-    order, group = order[several], group[several]
-    if not len(order):
-        return
-    # Within these, suffixes are sorted to their ends.
-    tails = [texts[o][s + length :] for o, s in zip(owner[order].tolist(), start[order].tolist())]
-    rank = sorted(range(len(order)), key=lambda i: (group[i], tails[i]))
-    order, group, tails = order[rank], group[rank], [tails[i] for i in rank]
-    common = [0] + [length + _shared(tails[i - 1], tails[i]) if group[i] == group[i - 1] else 0 for i in range(1, len(tails))]
-    # What stands before a segment is unknown and counts as different.
-    left = np.where(start[order] > 0, data[at[order] - 1].astype(np.int64), -1 - np.arange(len(order)))
-    owners, starts, told = owner[order], start[order], np.zeros(len(order), bool)
-    for size, first, last in maximal_repeats(common, left.tolist(), length):
+    # Suffixes that differ within the first bytes need no order among each other, so a
+    # hash of these bytes comes first. What stands before a segment is unknown.
+    hashes = _anchor_hashes(data)
+    for width in _doubled(_ANCHOR, length):
+        hashes = hashes[:-width] * _ODD[1] + (hashes[width:] ^ hashes[width:] >> np.uint64(32))
+    left = np.where(start > 0, data[at - 1].astype(np.int64), -1 - np.arange(len(at)))
+    order = np.argsort(hashes[at], kind="stable")
+    first = np.flatnonzero(np.r_[True, np.diff(hashes[at[order]]) != 0])
+    # If one byte stands before all suffixes of a group, each string in it goes on to the left.
+    differ = np.minimum.reduceat(left[order], first) != np.maximum.reduceat(left[order], first)
+    ends = np.r_[first[1:], len(order)]
+    held, many = [], 0
+    for begin, end in zip(first[differ].tolist(), ends[differ].tolist()):
+        held.append(order[begin:end])
+        many += end - begin
+        if many >= _SUFFIXES:
+            yield from _spans_of(texts, owner, start, left, np.concatenate(held), length)
+            held, many = [], 0
+    if held:
+        yield from _spans_of(texts, owner, start, left, np.concatenate(held), length)
+
+
+def _spans_of(texts: list[bytes], owner: np.ndarray, start: np.ndarray, left: np.ndarray, order: np.ndarray, length: int) -> Iterator[tuple[int, int, int]]:
+    """The places of the maximal repeats among the suffixes in ``order``."""
+    whole = [texts[o][s:] for o, s in zip(owner[order].tolist(), start[order].tolist())]
+    rank = sorted(range(len(order)), key=whole.__getitem__)
+    order, whole = order[rank], [whole[i] for i in rank]
+    common = [0, *map(_shared, whole, whole[1:])]
+    owners, starts, told = owner[order].tolist(), start[order].tolist(), np.zeros(len(order), bool)
+    for size, first, last in maximal_repeats(common, left[order].tolist(), length):
         new = first + np.flatnonzero(~told[first : last + 1])
         told[new] = True
         for i in new.tolist():
-            yield int(owners[i]), int(starts[i]), int(starts[i]) + size
+            yield owners[i], starts[i], starts[i] + size
+
+
+def _doubled(width: int, length: int) -> Iterator[int]:
+    """Steps by which hashes of ``width`` bytes grow into those of ``length`` bytes."""
+    while width < length:
+        step = min(width, length - width)
+        yield step
+        width += step
 
 
 def _shared(a: bytes, b: bytes) -> int:
@@ -159,7 +169,7 @@ def repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         return pa.array(out, pa.list_(pa.int64()))
 
     anchors = docs.select(F.explode(F.arrow_udf(listed, "array<long>")("text")).alias("anchor"))
-    several = set_filter(anchors.groupBy("anchor").count().where("count > 1").select("anchor"))
+    several = set_filter(anchors.groupBy("anchor").count().where("count > 1").select("anchor"), _FILTER_BITS)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
