@@ -5,8 +5,9 @@ rows are range-partitioned on the order and sorted inside each partition; there,
 ``monotonically_increasing_id()`` holds the partition index in its upper 31 bits
 and the row's place in the sorted partition in its lower 33 bits. A partition's
 offset is the number of rows in the partitions before it, so a row's position is
-its offset plus its place. Only one row per partition travels to the offsets step,
-and the rows themselves are shuffled once, by the range exchange.
+its offset plus its place. The ranges come from a random sample, so another shuffle
+could split the rows elsewhere: the sorted rows are written once, with partition and
+place, and both the offsets and the positions come from that copy.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reckon.sources.sinks import work_dir, write_and_read
+
 _ID = "_position_id"
 _PART = "_position_part"
 _OFFSET = "_position_offset"
@@ -24,16 +27,14 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position", pa
     """Return ``df`` with an int column ``name`` numbering its rows 1..n by ``order``.
 
     ``order`` must be a total order (unique keys); ties get an arbitrary order. The
-    result is not sorted; sort on ``name`` if the consumer needs rows in order.
+    result is not sorted; sort on ``name`` if the consumer needs rows in order. The
+    rows are written to the session's shared work folder.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order)
-    # Both branches read the same range exchange; Spark reuses it within the query,
-    # so the sizes and the numbering see one and the same split.
-    sizes = ranged.groupBy(F.spark_partition_id().alias(_PART)).agg(F.count(F.lit(1)).alias("_n"))
-    rows = ranged.sortWithinPartitions(*order).withColumn(_ID, F.monotonically_increasing_id())
-    rows = rows.withColumn(_PART, F.shiftright(F.col(_ID), _ROW_BITS).cast("int"))
+    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order).withColumn(_ID, F.monotonically_increasing_id())
+    rows = write_and_read(ranged, work_dir(spark, "positions")).withColumn(_PART, F.shiftright(F.col(_ID), _ROW_BITS).cast("int"))
+    sizes = rows.groupBy(_PART).agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         _PART,
         F.coalesce(F.sum("_n").over(Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias(_OFFSET),

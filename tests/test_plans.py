@@ -65,11 +65,19 @@ def test_positions_do_not_use_a_single_partition_window(spark):
     with contextlib.redirect_stdout(out):
         numbered.explain()
     text = out.getvalue()
-    # rows are shuffled once, by the range exchange, which the sizes reuse
-    assert "rangepartitioning(k" in text and "ReusedExchange" in text
+    # sizes and positions come from one written copy, so the rows aren't split again
+    assert "rangepartitioning" not in text
     assert "hashpartitioning(k" not in text and "row_number" not in text
 
 
+def test_positions_of_a_million_wide_rows(spark, scratch):
+    # more rows than range partitioning samples whole, and a column besides the order
+    df = spark.range(0, 1_000_000, 1, 8).select((F.col("id") * 7919 % 1_000_003).alias("k"), F.sha2(F.col("id").cast("string"), 256).alias("other"))
+    with_position(df, [F.col("k")], partitions=16).write.parquet(f"{scratch}/out")
+    found = spark.read.parquet(f"{scratch}/out").agg(F.countDistinct("position"), F.min("position"), F.max("position"), F.count("other")).first()
+    assert tuple(found) == (1_000_000, 1, 1_000_000, 1_000_000)
+
+
 @settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
 @given(
     keys=st.lists(st.tuples(st.integers(0, 3), st.text("ab12", max_size=3)), unique=True, max_size=40),
