@@ -51,8 +51,8 @@ def publish(df: DataFrame, target: str, inputs: list[str] | tuple[str, ...] = ()
     check_target(target, list(inputs))
     if exists(spark, target):
         raise FileExistsError(f"{target} already exists; outputs are written once to a new location")
-    parent, _, leaf = target.rstrip("/").rpartition("/")
-    staging = f"{parent}/_staging-{leaf}-{uuid.uuid4().hex}"
+    # Readers skip names that begin with "_", but not if they hold "=" like partition folders.
+    staging = f"{target.rstrip('/').rpartition('/')[0]}/_staging-{uuid.uuid4().hex}"
     df.write.format(fmt).mode("errorifexists").save(staging)
     fs, src = _fs(spark, staging)
     _, dst = _fs(spark, target)

@@ -28,6 +28,7 @@ from reckon.operators.storage import space_storage_totals
 from reckon.sources.sinks import exists, publish, work_dir
 
 IMAGE_COUNT_COLUMNS = ("image_count",)
+STORAGE_COLUMNS = ("customer", "space", "id", "size", "thumbnail_size", "adjunct_size")
 STORAGE_TOTAL_COLUMNS = ("image_count", "image_bytes", "thumbnail_bytes", "adjunct_bytes")
 
 
@@ -58,11 +59,12 @@ def current_totals(spark: SparkSession, table: str, columns: tuple[str, ...], up
     return pieces.groupBy(*keys).agg(*[F.sum(c).cast("long").alias(c) for c in columns])
 
 
-def _start(spark, source, schema, aggregate, columns, table, checkpoint, max_files_per_trigger, once, compact_every) -> StreamingQuery:
+def _start(spark, source, schema, used, aggregate, columns, table, checkpoint, max_files_per_trigger, once, compact_every) -> StreamingQuery:
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(source)
+    # A batch that is handed over can't narrow its scan any more.
+    stream = reader.parquet(source).select(*used)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         part = f"{table}/parts/batch_id={batch_id}"
@@ -86,14 +88,14 @@ def start_space_image_counts(
     With ``once`` the query processes every file present and stops; otherwise it
     keeps running and picks up new files each minute.
     """
-    return _start(spark, source, schemas.IMAGES, space_image_counts, IMAGE_COUNT_COLUMNS, table, checkpoint, max_files_per_trigger, once, compact_every)
+    return _start(spark, source, schemas.IMAGES, schemas.SPACE_KEYS, space_image_counts, IMAGE_COUNT_COLUMNS, table, checkpoint, max_files_per_trigger, once, compact_every)
 
 
 def start_space_storage_totals(
     spark: SparkSession, source: str, table: str, checkpoint: str, max_files_per_trigger: int | None = None, once: bool = True, compact_every: int = 20
 ) -> StreamingQuery:
     """Start summing image storage per space from the files under ``source``."""
-    return _start(spark, source, schemas.IMAGE_STORAGE, space_storage_totals, STORAGE_TOTAL_COLUMNS, table, checkpoint, max_files_per_trigger, once, compact_every)
+    return _start(spark, source, schemas.IMAGE_STORAGE, STORAGE_COLUMNS, space_storage_totals, STORAGE_TOTAL_COLUMNS, table, checkpoint, max_files_per_trigger, once, compact_every)
 
 
 def current_space_image_counts(spark: SparkSession, table: str) -> DataFrame:
