@@ -65,7 +65,7 @@ def _inputs(spark: SparkSession, args) -> tuple[Inputs, list[str]]:
             key, _, value = pair.partition("=")
             per_table.setdefault(table, {})[key] = value
         sources = jdbc_sources(args.jdbc_url, options, table_options=per_table)
-        return Inputs(**{t: read_table(spark, sources[t], schemas.TABLES[t]) for t in schemas.TABLES}), []
+        return Inputs(lambda name: read_table(spark, sources[name], schemas.TABLES[name])), []
     if not args.source_dir:
         raise SystemExit("give --source-dir or --jdbc-url")
     paths = [f"{args.source_dir}/{t}.parquet" for t in schemas.TABLES]

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 from dataclasses import dataclass, field
+from collections.abc import Callable
 from typing import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,37 +45,57 @@ def read_table(spark: SparkSession, source: Source | str, schema: StructType) ->
     if isinstance(source, str):
         source = Source("parquet", source)
     if source.kind == "parquet":
-        return spark.read.schema(schema).options(**dict(source.options)).parquet(source.location)
+        reader = spark.read.options(**dict(source.options))
+        require(reader.parquet(source.location).columns, schema.names, source.location)
+        return reader.schema(schema).parquet(source.location)
     if source.kind == "table":
         raw = spark.read.table(source.location)
     elif source.kind == "jdbc":
         raw = spark.read.format("jdbc").options(**dict(source.options)).option("dbtable", source.location).load()
     else:
         raise ValueError(f"unknown source kind {source.kind!r}")
-    return conform(raw, schema, source.columns)
+    return conform(raw, schema, source.columns, source.location)
 
 
-def conform(raw: DataFrame, schema: StructType, columns: Mapping[str, str] | None = None) -> DataFrame:
-    """Rename and cast ``raw`` to ``schema``; columns it lacks become typed NULLs."""
+def require(present: list[str], wanted: list[str], name: str) -> None:
+    """Raise if a source lacks a column: read as NULL, it would silently empty the repaired summary."""
+    missing = [x for x in wanted if x not in present]
+    if missing:
+        raise ValueError(f"{name} has no column {', '.join(missing)}")
+
+
+def conform(raw: DataFrame, schema: StructType, columns: Mapping[str, str] | None = None, name: str = "the table") -> DataFrame:
+    """Rename and cast ``raw`` to ``schema``.
+
+    Columns that the mapping ``columns`` leaves out may be missing and are then typed
+    NULLs; a source without any other column is refused.
+    """
     renamed = {ours: theirs for theirs, ours in (columns or {}).items()}
     present = set(raw.columns)
+    require(raw.columns, [renamed.get(x, x) for x in schema.names if not columns or x in renamed], name)
     out = []
     for f in schema.fields:
-        name = renamed.get(f.name, f.name)
-        col = F.col(f"`{name}`") if name in present else F.lit(None)
+        theirs = renamed.get(f.name, f.name)
+        col = F.col(f"`{theirs}`") if theirs in present else F.lit(None)
         out.append(col.cast(f.dataType).alias(f.name))
     return raw.select(*out)
 
 
-@dataclass(frozen=True)
 class Inputs:
-    """The five tables of one snapshot, as lazy DataFrames."""
+    """The five tables of one snapshot, as attributes; each is opened when first used.
+
+    A job therefore needs only its own tables, and only the rights to read those.
+    """
+
+    def __init__(self, open_table: Callable[[str], DataFrame]):
+        self._open = open_table
 
-    images: DataFrame
-    image_storage: DataFrame
-    adjuncts: DataFrame
-    customer_storage: DataFrame
-    entity_counters: DataFrame
+    def __getattr__(self, name: str) -> DataFrame:
+        if name not in schemas.TABLES:
+            raise AttributeError(name)
+        table = self._open(name)
+        setattr(self, name, table)
+        return table
 
 
 def read_inputs(spark: SparkSession, source_dir: str) -> Inputs:
@@ -82,7 +103,7 @@ def read_inputs(spark: SparkSession, source_dir: str) -> Inputs:
 
     The scans are lazy: a query only reads the tables and columns it uses.
     """
-    return Inputs(**{name: read_table(spark, os.path.join(source_dir, f"{name}.parquet"), schema) for name, schema in schemas.TABLES.items()})
+    return Inputs(lambda name: read_table(spark, os.path.join(source_dir, f"{name}.parquet"), schemas.TABLES[name]))
 
 
 def jdbc_sources(

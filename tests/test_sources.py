@@ -3,10 +3,25 @@ the explicit schemas of Parquet reads."""
 
 from __future__ import annotations
 
+import pytest
+
 from reckon import schemas
 from reckon.sources.tables import Source, read_inputs, read_table
 
 
+def test_a_missing_column_is_refused_and_other_tables_are_not_opened(spark, scratch):
+    renamed = spark.createDataFrame([], schemas.IMAGE_STORAGE).withColumnRenamed("size", "bytes")
+    renamed.write.parquet(f"{scratch}/image_storage.parquet")
+    spark.createDataFrame([], schemas.IMAGES).write.parquet(f"{scratch}/images.parquet")
+    inputs = read_inputs(spark, scratch)
+    assert inputs.images.count() == 0
+    with pytest.raises(ValueError, match="size"):
+        inputs.image_storage
+    renamed.createOrReplaceTempView("renamed_storage")
+    with pytest.raises(ValueError, match="size"):
+        read_table(spark, Source("table", "renamed_storage"), schemas.IMAGE_STORAGE)
+
+
 def test_database_column_names_are_mapped_and_missing_columns_are_null(spark):
     raw = spark.createDataFrame(
         [("1/2/a", 1, 2, 10, 1, None)],
