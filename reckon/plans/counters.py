@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reckon.functions.ordering import with_position
+from reckon.functions.time import DEFAULT_AS_OF
 from reckon.operators import audit
 from reckon.operators import counters as ct
 from reckon.operators.metrics import MetricsSettings, counter_drift_metrics as fold_counter_drift, counter_metrics_table as counter_metrics
@@ -147,12 +148,21 @@ def reconcile_counters_dry_run(spark: SparkSession, source_dir: str) -> DataFram
     return reconcile_counters(spark, source_dir, dry_run=True)
 
 
-def scheduled_recalculation(spark: SparkSession, source_dir: str, dry_run: bool = False) -> DataFrame:
+def scheduled_recalculation(
+    spark: SparkSession,
+    source_dir: str,
+    as_of=DEFAULT_AS_OF,
+    database_name: str = DATABASE,
+    app_version: str = "1.0",
+    namespace: str = NAMESPACE,
+    dry_run: bool = False,
+) -> DataFrame:
     """Both jobs on one snapshot of the inputs; returns the seven metric rows appended."""
     t = _tables(spark, source_dir)
     root = work_dir(spark, "scheduled")
     paths = [f"{source_dir}/{n}.parquet" for n in ("images", "image_storage", "adjuncts", "customer_storage", "entity_counters")]
-    jobs.run_scheduled(spark, t, root, dry_run=dry_run, metrics=MetricsSettings(database_name=DATABASE, namespace=NAMESPACE), input_paths=paths)
+    metrics = MetricsSettings(database_name=database_name, namespace=namespace, app_version=app_version)
+    jobs.run_scheduled(spark, t, root, as_of=as_of, dry_run=dry_run, metrics=metrics, input_paths=paths)
     return spark.read.parquet(f"{root}/metrics")
 
 

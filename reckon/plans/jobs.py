@@ -164,13 +164,13 @@ def run_storage_job(
 
     A hosted adjunct with a malformed asset id fails the snapshot step; NULL detail
     keys or repeated stored keys fail the checks. Either way nothing is published.
-    A dry run writes no summary, so by default it skips the checks that guard that
-    write; ``check`` overrides this either way.
+    A dry run without a changeset writes no rows of the summary, so by default it
+    skips the checks that guard them; ``check`` overrides this either way.
     """
     metrics = metrics or MetricsSettings(database_name="")
     _check_outputs(outputs, input_paths)
     snapshot = write_and_read(storage_snapshot(image_storage, adjuncts, customer_storage), f"{outputs.work}/snapshot")
-    if (not dry_run) if check is None else check:
+    if (changeset or not dry_run) if check is None else check:
         fail_on(spark, storage_checks(snapshot))
     paired, stored = split_storage_snapshot(snapshot)
 
@@ -257,7 +257,7 @@ def run_counter_job(
     metrics = metrics or MetricsSettings(database_name="")
     _check_outputs(outputs, input_paths)
     snapshot = write_and_read(counter_snapshot(images, entity_counters), f"{outputs.work}/snapshot")
-    if (not dry_run) if check is None else check:
+    if (changeset or not dry_run) if check is None else check:
         fail_on(spark, counter_checks(snapshot))
     paired, stored = split_counter_snapshot(snapshot)
 
