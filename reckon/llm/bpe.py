@@ -22,6 +22,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -237,8 +238,9 @@ def decode_tokens(docs: DataFrame, vocabulary: str | None = None, ids: str = "to
 
     @F.arrow_udf("string")
     def decoded(lists: pa.Array) -> pa.Array:
-        decode = codec(content.value).decode
-        return pa.array([decode(x.as_py() or []) for x in lists], pa.string())
+        decode, flat = codec(content.value).decode, lists.flatten().to_numpy(zero_copy_only=False)
+        ends = np.cumsum(pc.list_value_length(lists).fill_null(0).to_numpy(zero_copy_only=False))
+        return pa.array([decode(flat[start:end].tolist()) for start, end in zip([0, *ends[:-1]], ends)], pa.string())
 
     return docs.withColumn(text, decoded(F.col(ids)))
 
