@@ -65,7 +65,7 @@ def _wide_split():
     made with older tables, to which these aren't letters.
     """
     every = map(chr, (*range(0x530, 0xD800), *range(0xE000, 0x110000)))
-    late = "".join(x for x in every if unicodedata.category(x) == "Cn" and regex.match(r"\p{L}", x))
+    late = "".join(regex.findall(r"\p{L}", "".join(x for x in every if unicodedata.category(x) == "Cn")))
     letters = rf"[\p{{L}}--[{late}]]" if late else r"\p{L}"
     return regex.compile("(?V1)" + PATTERN.replace(r"?\p{L}", f"?{letters}").replace(r"\p{L}\p{N}]", rf"\p{{N}}{letters}]")).findall
 
@@ -120,8 +120,9 @@ class Codec:
                 parts[rows[done]] = held[done]
                 held, own, at, lowest, rows = held[~done], own[~done], at[~done], lowest[~done], rows[~done]
             if not len(rows):
-                sizes = (parts != _PAST).sum(1)
-                return [row[:size].tobytes() for row, size in zip(parts, sizes)]
+                left = parts != _PAST
+                ids, ends = parts[left].tobytes(), (4 * left.sum(1).cumsum()).tolist()
+                return [ids[start:end] for start, end in zip([0, *ends], ends)]
             # Deleting the boundary moves all parts after it one place to the left.
             moved, each = columns > at[:, None], np.arange(len(rows))
             np.copyto(held[:, :-1], held[:, 1:].copy(), where=moved)
@@ -189,13 +190,12 @@ class Codec:
             self._known.clear()
         known = self._known
         known.update((x, np.int32(i).tobytes()) for x, i in self.special.items())
-        new = set(chain.from_iterable(pieces)) - known.keys()
+        new = set(chain.from_iterable(pieces)).difference(known)
         # Most pieces are one word; the others are put together from theirs.
         single = {x for x in new if x.lstrip(" ").isalpha() and not _WIDE(x)}
         others = {x: self.split(x) for x in new - single}
-        merged = self._merge(single.union(*others.values()))
-        known.update((x, merged[x]) for x in single)
-        known.update((x, b"".join(map(merged.__getitem__, found))) for x, found in others.items())
+        known.update(self._merge(single.union(*others.values()).difference(known)))
+        known.update([(x, b"".join(map(known.__getitem__, found))) for x, found in others.items()])
         return [np.frombuffer(b"".join(map(known.__getitem__, x)), np.int32) for x in pieces]
 
     def decode(self, ids: list[int]) -> str:
@@ -215,6 +215,12 @@ def shared_vocabulary(spark: SparkSession, path: str | None = None):
         return spark.sparkContext.broadcast(f.read())
 
 
+def _lists(ids: list[np.ndarray]) -> pa.Array:
+    """An Arrow array of lists."""
+    ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int32), *ids])))
+
+
 def encode_texts(docs: DataFrame, vocabulary: str | None = None, text: str = "text", ids: str = "token_ids") -> DataFrame:
     """``docs`` with the token ids of each whole text in column ``ids``, replacing one of that name.
 
@@ -226,8 +232,7 @@ def encode_texts(docs: DataFrame, vocabulary: str | None = None, text: str = "te
     def encoded(texts: pa.Array) -> pa.Array:
         own, values = codec(content.value), [x or "" for x in texts.to_pylist()]
         found = [ids for part in groups(map(len, values)) for ids in own.encode(values[part])]
-        ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int32), *found])))
+        return _lists(found)
 
     return docs.withColumn(ids, encoded(F.col(text)))
 
@@ -245,10 +250,26 @@ def decode_tokens(docs: DataFrame, vocabulary: str | None = None, ids: str = "to
     return docs.withColumn(text, decoded(F.col(ids)))
 
 
+def encode_and_decode(docs: DataFrame, vocabulary: str | None = None, text: str = "text", ids: str = "token_ids", decoded: str = "decoded") -> DataFrame:
+    """:func:`encode_texts` and :func:`decode_tokens` in one pass.
+
+    Spark would encode twice if the decoder and others read a column of ids.
+    """
+    content = shared_vocabulary(docs.sparkSession, vocabulary)
+
+    @F.arrow_udf("ids array<int>, text string")
+    def both(texts: pa.Array) -> pa.Array:
+        own, values = codec(content.value), [x or "" for x in texts.to_pylist()]
+        found = [ids for part in groups(map(len, values)) for ids in own.encode(values[part])]
+        back = pa.array([own.decode(x.tolist()) for x in found], pa.string())
+        return pa.StructArray.from_arrays([_lists(found), back], ["ids", "text"])
+
+    return docs.withColumn("_both", both(F.col(text))).withColumns({ids: F.col("_both.ids"), decoded: F.col("_both.text")}).drop("_both")
+
+
 def round_trip(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     """``docs`` with ``n_tokens`` and the SHA-256 of its ids and of their decoded text."""
-    both = decode_tokens(encode_texts(docs, vocabulary, ids="_ids"), vocabulary, "_ids", "_decoded")
-    return both.withColumns(
+    return encode_and_decode(docs, vocabulary, ids="_ids", decoded="_decoded").withColumns(
         {
             "n_tokens": F.size("_ids").cast("long"),
             "ids_sha256": F.sha2(F.array_join(F.col("_ids").cast("array<string>"), ","), 256),
