@@ -52,6 +52,7 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--database-name", default="images", help="metric dimension: the database reconciled")
     p.add_argument("--namespace", default="reconciliation", help="metric namespace")
     p.add_argument("--app-version", default="1.0", help="metric dimension: the version of this job")
+    p.add_argument("--metric-name", action="append", default=[], metavar="MEASURE=NAME", help="publish a measure's drift under another name")
     p.add_argument("--no-metrics", action="store_true", help="do not append metrics")
     return p
 
@@ -80,7 +81,8 @@ def main(argv: list[str] | None = None) -> None:
     inputs, paths = _inputs(spark, args)
     root = args.output_dir.rstrip("/")
     metrics = MetricsSettings(
-        database_name=args.database_name, namespace=args.namespace, app_version=args.app_version, enabled=not args.no_metrics
+        database_name=args.database_name, namespace=args.namespace, app_version=args.app_version, enabled=not args.no_metrics,
+        names=dict(x.split("=", 1) for x in args.metric_name), recorded_at=as_of,
     )
     metrics_path = args.metrics_dir or f"{root}/metrics"
     if args.job == "storage":
@@ -96,7 +98,7 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "prune":
         jobs.run_prune_job(spark, inputs.images, inputs.entity_counters, jobs.JobOutputs.under(root, "prune"), delete=args.delete, input_paths=paths)
     elif args.job == "scheduled":
-        jobs.run_scheduled(spark, inputs, root, as_of=as_of, dry_run=args.dry_run, metrics=metrics, input_paths=paths, changeset=args.changeset)
+        jobs.run_scheduled(spark, inputs, root, as_of=as_of, dry_run=args.dry_run, metrics=metrics, input_paths=paths, changeset=args.changeset, metrics_path=metrics_path)
     else:
         report = validation.input_validation_report(inputs.images, inputs.image_storage, inputs.adjuncts, inputs.customer_storage, inputs.entity_counters)
         publish(report, f"{root}/validation", paths)

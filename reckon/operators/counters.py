@@ -180,3 +180,40 @@ def reconcile_counters(entity_counters: DataFrame, paired: DataFrame) -> DataFra
     customers = _apply_counter_rollup(customer_image_counters(entity_counters), rollup)
     rest = entity_counters.filter(~F.col("counter_type").isin(SPACE_IMAGES, CUSTOMER_IMAGES) | F.col("counter_type").isNull())
     return spaces.unionByName(customers).unionByName(rest.select(*COUNTER_COLUMNS))
+
+
+def customer_images_drift_report(entity_counters: DataFrame, images: DataFrame) -> DataFrame:
+    """Customer counters that differ from their customer's number of images.
+
+    A counter belongs to the customer its scope names. ``actual`` and ``delta`` are
+    NULL where that customer has no images; ``scope``, ``stored`` and ``delta`` are
+    NULL for a customer with images but no counter.
+    """
+    stored = scope_customer(customer_image_counters(entity_counters)).select(
+        F.col("scope_customer").alias("customer"), "scope", F.col("next_value").alias("stored")
+    )
+    counted = customer_image_counts(images).withColumnRenamed("image_count", "actual")
+    delta = F.col("actual") - F.col("stored")
+    return stored.join(counted, "customer", "full").filter(~delta.eqNullSafe(0)).select("customer", "scope", "actual", "stored", delta.alias("delta"))
+
+
+def flag_rebuilt(entity_counters: DataFrame, paired: DataFrame) -> DataFrame:
+    """All counters after a complete rebuild from the images, with the rows it deletes.
+
+    ``rebuilt`` is the new value; ``deleted`` marks counters that no image backs,
+    whatever their value. With no images at all nothing is deleted or changed.
+    """
+    live = paired.filter("has_images")
+    totals = live.groupBy(F.col("customer").alias("scope_customer")).agg(F.sum("actual").alias("_total"))
+    spaces = paired.select(
+        F.lit(SPACE_IMAGES).alias("counter_type"), "scope", "customer", F.col("stored").alias("next_value"),
+        F.col("actual").alias("rebuilt"), (~F.col("has_images")).alias("_dead"),
+    )
+    customers = scope_customer(customer_image_counters(entity_counters)).join(totals, "scope_customer", "left").select(
+        *COUNTER_COLUMNS, F.col("_total").alias("rebuilt"), F.col("_total").isNull().alias("_dead")
+    )
+    rest = entity_counters.filter(~F.col("counter_type").isin(SPACE_IMAGES, CUSTOMER_IMAGES) | F.col("counter_type").isNull()).select(
+        *COUNTER_COLUMNS, F.col("next_value").alias("rebuilt"), F.lit(False).alias("_dead")
+    )
+    flagged = spaces.unionByName(customers).unionByName(rest).withColumn("deleted", F.col("_dead") & live.select(F.lit(1)).exists())
+    return flagged.withColumn("rebuilt", F.when(F.col("_dead"), F.col("next_value")).otherwise(F.col("rebuilt"))).drop("_dead")

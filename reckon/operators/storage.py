@@ -14,7 +14,7 @@ actual storage (:func:`pair_storage`) serves the report, the upsert and the zero
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reckon.functions.deltas import any_nonzero, nz
@@ -348,3 +348,30 @@ def reconcile_storage(customer_storage: DataFrame, paired: DataFrame, as_of) ->
     :func:`update_storage_totals`, fused onto one :func:`pair_storage` result.
     """
     return summary_of(*repair_parts(customer_storage, paired, as_of))
+
+
+def customer_storage_growth(images: DataFrame, image_storage: DataFrame) -> DataFrame:
+    """Images and bytes added per customer and month (UTC), and the bytes held so far.
+
+    The month is that of the image's creation; storage rows whose image is unknown
+    have month NULL, which counts as the earliest.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("created") / 86400).cast("int"))
+    months = images.filter("id is not null").groupBy("id").agg(F.min(F.trunc(day, "month")).alias("month"))
+    byte_sums = {"image_bytes": "size", "thumbnail_bytes": "thumbnail_size", "adjunct_bytes": "adjunct_size"}
+    added = image_storage.join(months, "id", "left").groupBy("customer", "month").agg(
+        F.count("id").alias("image_count"), *[F.coalesce(F.sum(x), F.lit(0)).alias(name) for name, x in byte_sums.items()]
+    )
+    so_far = Window.partitionBy("customer").orderBy(F.col("month").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
+    return added.withColumn("held_bytes", F.sum(sum(map(F.col, byte_sums), F.lit(0))).over(so_far).cast("long"))
+
+
+def recomputed_adjunct_sizes(image_storage: DataFrame, adjuncts: DataFrame) -> DataFrame:
+    """``image_storage`` with ``recomputed``: the bytes of each image's hosted adjuncts.
+
+    0 without hosted adjuncts, NULL if none of them has a size. Rows without an id
+    keep their stored value.
+    """
+    sizes = hosted_adjuncts(adjuncts).groupBy(F.col("asset_id").alias("id")).agg(F.sum("size").alias("_sum"), F.lit(True).alias("_hosted"))
+    new = F.when(F.col("id").isNull(), F.col("adjunct_size")).when(F.col("_hosted"), F.col("_sum")).otherwise(F.lit(0))
+    return image_storage.join(sizes, "id", "left").select(*image_storage.columns, new.alias("recomputed"))

@@ -3,6 +3,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,11 +12,12 @@ from reckon.functions.ordering import with_position
 from reckon.functions.time import DEFAULT_AS_OF
 from reckon.operators import audit
 from reckon.operators import counters as ct
-from reckon.operators.metrics import MetricsSettings, counter_drift_metrics as fold_counter_drift, counter_metrics_table as counter_metrics
+from reckon.operators.metrics import METRIC_COLUMNS, MetricsSettings, counter_drift_metrics as fold_counter_drift, counter_metrics_table as counter_metrics
 from reckon.plans import jobs
 from reckon.plans.storage import DATABASE, NAMESPACE
 from reckon.sources import read_inputs
 from reckon.sources.sinks import append_table, work_dir
+from reckon.sources.tables import Inputs
 
 
 def _tables(spark: SparkSession, source_dir: str):
@@ -163,9 +166,47 @@ def scheduled_recalculation(
     paths = [f"{source_dir}/{n}.parquet" for n in ("images", "image_storage", "adjuncts", "customer_storage", "entity_counters")]
     metrics = MetricsSettings(database_name=database_name, namespace=namespace, app_version=app_version)
     jobs.run_scheduled(spark, t, root, as_of=as_of, dry_run=dry_run, metrics=metrics, input_paths=paths)
+    return spark.read.parquet(f"{root}/metrics").select(*METRIC_COLUMNS)
+
+
+def metrics_history(
+    spark: SparkSession,
+    source_dir: str,
+    first_as_of=DEFAULT_AS_OF,
+    second_as_of=DEFAULT_AS_OF + dt.timedelta(days=1),
+    database_name: str = DATABASE,
+    app_version: str = "1.0",
+    namespace: str = NAMESPACE,
+    names: dict[str, str] | None = None,
+) -> DataFrame:
+    """The shared metrics table after two scheduled runs, the second on the repaired tables.
+
+    Shows that a repair holds: what is left of the drift are counters without images.
+    """
+    t = _tables(spark, source_dir)
+    root = work_dir(spark, "metrics-history")
+    for run, as_of in (("first", first_as_of), ("second", second_as_of)):
+        metrics = MetricsSettings(database_name, namespace, app_version, names, recorded_at=as_of)
+        jobs.run_scheduled(spark, t, f"{root}/{run}", as_of=as_of, metrics=metrics, metrics_path=f"{root}/metrics")
+        repaired = {"customer_storage": f"{root}/{run}/storage_table", "entity_counters": f"{root}/{run}/counters_table"}
+        t = Inputs(lambda name: spark.read.parquet(repaired.get(name, f"{source_dir}/{name}.parquet")))
     return spark.read.parquet(f"{root}/metrics")
 
 
+def customer_images_drift_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer counters that differ from the images of their customer."""
+    t = _tables(spark, source_dir)
+    return ct.customer_images_drift_report(t.entity_counters, t.images)
+
+
+def rebuild_counters(spark: SparkSession, source_dir: str, dry_run: bool = False) -> DataFrame:
+    """The counters rebuilt from the images; on a dry run, those that would be deleted."""
+    t = _tables(spark, source_dir)
+    outputs = jobs.JobOutputs.under(work_dir(spark, "counter-rebuild"), "rebuild")
+    run = jobs.run_rebuild_job(spark, t.images, t.entity_counters, outputs, dry_run=dry_run, input_paths=_input_paths(source_dir))
+    return run.deleted if dry_run else run.table
+
+
 def customer_counter_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per customer: drifted space counters by direction, orphans and absolute drift."""
     return audit.customer_counter_drift(_report(_tables(spark, source_dir)))

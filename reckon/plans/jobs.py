@@ -13,7 +13,7 @@ Each job
 3. publishes the drift report, then the repaired table (skipped on a dry run),
    each once and all at once, to locations no input is read from;
 4. appends its drift metrics to the metrics table, last, so a failed run
-   publishes no metrics.
+   publishes no metrics. Without metrics settings none are published.
 
 A rerun after a stop starts again from the inputs with a fresh work folder.
 """
@@ -33,7 +33,7 @@ from reckon.operators import audit
 from reckon.operators import counters as ct
 from reckon.operators import prune as pr
 from reckon.operators import storage as st
-from reckon.operators.metrics import MetricsSettings, counter_metrics_table, storage_metrics_table
+from reckon.operators.metrics import MetricsSettings, counter_metrics_table, storage_metrics_table, with_time
 from reckon.operators.validation import ValidationError
 from reckon.schemas import COUNTER_KEYS, CUSTOMER_IMAGES, MEASURES, SPACE_IMAGES, SPACE_KEYS
 from reckon.sources.sinks import append_table, check_target, publish_and_read, write_and_read
@@ -167,7 +167,8 @@ def run_storage_job(
     A dry run without a changeset writes no rows of the summary, so by default it
     skips the checks that guard them; ``check`` overrides this either way.
     """
-    metrics = metrics or MetricsSettings(database_name="")
+    metrics = metrics or MetricsSettings(database_name="", enabled=False)
+    metrics.check()
     _check_outputs(outputs, input_paths)
     snapshot = write_and_read(storage_snapshot(image_storage, adjuncts, customer_storage), f"{outputs.work}/snapshot")
     if (changeset or not dry_run) if check is None else check:
@@ -186,7 +187,7 @@ def run_storage_job(
         log.info("repaired storage summary published to %s", outputs.table)
     metric_rows = storage_metrics_table(report, metrics)
     if metrics.enabled:
-        append_table(metric_rows, outputs.metrics)
+        append_table(with_time(metric_rows, metrics), outputs.metrics)
         log.info("storage metrics appended to %s", outputs.metrics)
     return JobRun(report=report, table=table, metrics=metric_rows, snapshot=snapshot, changeset=changes)
 
@@ -254,7 +255,8 @@ def run_counter_job(
     too, from the same snapshot as the report, even on a dry run. ``check`` as for
     :func:`run_storage_job`.
     """
-    metrics = metrics or MetricsSettings(database_name="")
+    metrics = metrics or MetricsSettings(database_name="", enabled=False)
+    metrics.check()
     _check_outputs(outputs, input_paths)
     snapshot = write_and_read(counter_snapshot(images, entity_counters), f"{outputs.work}/snapshot")
     if (changeset or not dry_run) if check is None else check:
@@ -273,7 +275,7 @@ def run_counter_job(
         log.info("repaired counters published to %s", outputs.table)
     metric_rows = counter_metrics_table(report, metrics)
     if metrics.enabled:
-        append_table(metric_rows, outputs.metrics)
+        append_table(with_time(metric_rows, metrics), outputs.metrics)
         log.info("counter metrics appended to %s", outputs.metrics)
     return JobRun(report=report, table=table, metrics=metric_rows, snapshot=snapshot, changeset=changes)
 
@@ -314,6 +316,49 @@ def run_prune_job(
     return JobRun(report=report, table=table, metrics=None, snapshot=snapshot, deleted=deleted)
 
 
+# --- complete rebuilds --------------------------------------------------------------
+
+
+def run_rebuild_job(
+    spark: SparkSession, images: DataFrame, entity_counters: DataFrame, outputs: JobOutputs, *, dry_run: bool = False, input_paths=()
+) -> JobRun:
+    """Make the image counters match the images completely.
+
+    Publishes the counters that no image backs (``outputs.deleted``) and, unless
+    ``dry_run``, the rebuilt counters (``outputs.table``).
+    """
+    _check_outputs(outputs, input_paths)
+    snapshot = write_and_read(counter_snapshot(images, entity_counters), f"{outputs.work}/snapshot")
+    fail_on(spark, counter_checks(snapshot))
+    paired, stored = split_counter_snapshot(snapshot)
+    flagged = ct.flag_rebuilt(stored, paired)
+    deleted = publish_and_read(flagged.filter("deleted").select(*ct.COUNTER_COLUMNS), outputs.deleted, input_paths)
+    table = None
+    if not dry_run:
+        kept = flagged.filter("not deleted").select("counter_type", "scope", "customer", F.col("rebuilt").alias("next_value"))
+        table = publish_and_read(kept, outputs.table, input_paths)
+    return JobRun(report=deleted, table=table, metrics=None, snapshot=snapshot, deleted=deleted)
+
+
+def run_adjunct_size_job(
+    spark: SparkSession, image_storage: DataFrame, adjuncts: DataFrame, outputs: JobOutputs, *, dry_run: bool = False, input_paths=()
+) -> JobRun:
+    """Recompute the adjunct bytes of every stored image.
+
+    Publishes the rows that change, with the old and new value (``outputs.report``),
+    and, unless ``dry_run``, the repaired table (``outputs.table``).
+    """
+    _check_outputs(outputs, input_paths)
+    snapshot = write_and_read(st.recomputed_adjunct_sizes(image_storage, adjuncts), f"{outputs.work}/snapshot")
+    changed = snapshot.filter(~F.col("adjunct_size").eqNullSafe(F.col("recomputed")))
+    report = publish_and_read(changed.select("id", *SPACE_KEYS, "adjunct_size", "recomputed"), outputs.report, input_paths)
+    table = None
+    if not dry_run:
+        repaired = snapshot.withColumn("adjunct_size", F.col("recomputed")).drop("recomputed")
+        table = publish_and_read(repaired, outputs.table, input_paths)
+    return JobRun(report=report, table=table, metrics=None, snapshot=snapshot)
+
+
 # --- both jobs on one snapshot of the inputs ---------------------------------------
 
 
@@ -327,6 +372,7 @@ def run_scheduled(
     metrics: MetricsSettings | None = None,
     input_paths=(),
     changeset: bool = False,
+    metrics_path: str | None = None,
 ) -> DataFrame:
     """Run the storage job and the counter job and return the metrics both appended.
 
@@ -334,8 +380,9 @@ def run_scheduled(
     concurrently and Spark interleaves their tasks on the cluster. A failing job
     publishes nothing; the other still finishes, and the failure is raised afterwards.
     """
-    metrics = metrics or MetricsSettings(database_name="")
-    metrics_path = f"{root.rstrip('/')}/metrics"
+    metrics = metrics or MetricsSettings(database_name="", enabled=False)
+    metrics.check()
+    metrics_path = metrics_path or f"{root.rstrip('/')}/metrics"
     # The jobs run concurrently with publishing off; their metrics are appended one
     # after the other afterwards, because two writes into one folder at the same
     # time would share the folder's temporary commit area.
@@ -360,7 +407,7 @@ def run_scheduled(
     runs = [f.result() for f in futures if f.exception() is None]
     if metrics.enabled:
         for run in runs:
-            append_table(run.metrics, metrics_path)
+            append_table(with_time(run.metrics, metrics), metrics_path)
     errors = [f.exception() for f in futures if f.exception() is not None]
     if errors:
         raise errors[0]

@@ -435,6 +435,38 @@ SQL["scheduled_recalculation"] = (
     + "\nUNION ALL " + _metrics_rows("entity_counter_recalculator", COUNTER_METRIC_ROWS, "counter_totals")
 )
 
+SQL["metrics_history"] = f"""
+WITH first_run AS ({SQL["scheduled_recalculation"]})
+SELECT {AS_OF} AS recorded_at, * FROM first_run
+UNION ALL
+SELECT {AS_OF} + INTERVAL 1 DAY, * REPLACE (CASE WHEN metric_name = 'CustomerDeleteMetrics' THEN value ELSE 0 END AS value) FROM first_run"""
+SQL["customer_images_drift_report"] = f"""
+WITH c AS (SELECT {_int("scope")} AS customer, scope, next_value FROM entity_counters WHERE counter_type = 'customer-images'),
+     n AS (SELECT customer, count(*) AS actual FROM images GROUP BY customer)
+SELECT coalesce(c.customer, n.customer) AS customer, c.scope, n.actual, c.next_value AS stored, n.actual - c.next_value AS delta
+FROM c FULL OUTER JOIN n ON c.customer = n.customer
+WHERE n.actual IS DISTINCT FROM c.next_value OR n.actual IS NULL"""
+SQL["rebuild_counters"] = f"""
+WITH e AS (SELECT * FROM entity_counters)
+SELECT 'space-images' AS counter_type, CAST(space AS VARCHAR) AS scope, customer, count(*) AS next_value FROM images GROUP BY customer, space
+UNION ALL
+SELECT counter_type, scope, e.customer, n FROM e JOIN (SELECT customer AS owner, count(*) AS n FROM images GROUP BY customer)
+  ON owner = {_int("scope")} WHERE counter_type = 'customer-images'
+UNION ALL
+SELECT * FROM e WHERE counter_type IS NULL OR counter_type NOT IN ('space-images', 'customer-images') OR NOT EXISTS (SELECT 1 FROM images)"""
+SQL["customer_storage_growth"] = """
+WITH m AS (SELECT id, min(CAST(date_trunc('month', created) AS DATE)) AS month FROM images GROUP BY id),
+     g AS (SELECT s.customer, m.month, count(s.id) AS image_count, CAST(coalesce(sum(size), 0) AS BIGINT) AS image_bytes,
+                  CAST(coalesce(sum(thumbnail_size), 0) AS BIGINT) AS thumbnail_bytes, CAST(coalesce(sum(adjunct_size), 0) AS BIGINT) AS adjunct_bytes
+           FROM image_storage s LEFT JOIN m ON s.id = m.id GROUP BY s.customer, m.month)
+SELECT g.*, (SELECT CAST(sum(h.image_bytes + h.thumbnail_bytes + h.adjunct_bytes) AS BIGINT) FROM g h
+             WHERE h.customer IS NOT DISTINCT FROM g.customer AND (h.month IS NULL OR h.month <= g.month)) AS held_bytes
+FROM g"""
+SQL["reconcile_adjunct_sizes"] = """
+WITH a AS (SELECT asset_id, CAST(sum(size) AS BIGINT) AS bytes FROM adjuncts WHERE origin <> '' GROUP BY asset_id)
+SELECT s.* REPLACE (CASE WHEN s.id IS NULL THEN s.adjunct_size WHEN a.asset_id IS NULL THEN 0 ELSE a.bytes END AS adjunct_size)
+FROM image_storage s LEFT JOIN a ON s.id = a.asset_id"""
+
 
 def reference_sql(name: str) -> str | None:
     """The reference SQL of query ``name``, or None if it has none."""

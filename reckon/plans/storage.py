@@ -216,3 +216,17 @@ def reconcile_storage(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
 def reconcile_storage_dry_run(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the storage job without repairing and return the drift report it published."""
     return reconcile_storage(spark, source_dir, dry_run=True)
+
+
+def customer_storage_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Images and bytes added per customer and month, and the bytes held so far."""
+    t = _tables(spark, source_dir)
+    return st.customer_storage_growth(t.images, t.image_storage)
+
+
+def reconcile_adjunct_sizes(spark: SparkSession, source_dir: str, dry_run: bool = False) -> DataFrame:
+    """Image storage with recomputed adjunct bytes; on a dry run, the rows that would change."""
+    t = _tables(spark, source_dir)
+    outputs = jobs.JobOutputs.under(work_dir(spark, "adjunct-sizes"), "adjunct_sizes")
+    run = jobs.run_adjunct_size_job(spark, t.image_storage, t.adjuncts, outputs, dry_run=dry_run, input_paths=_input_paths(source_dir))
+    return run.report if dry_run else run.table

@@ -183,3 +183,23 @@ def test_a_failing_job_publishes_nothing_for_itself(spark, scratch, data_dir):
     published = spark.read.parquet(f"{scratch}/metrics")
     assert {r.job_name for r in published.collect()} == {"entity_counter_recalculator"} and published.count() == 2
     assert not os.path.exists(f"{scratch}/storage_report") and os.path.exists(f"{scratch}/counters_table")
+
+
+def test_metrics_need_a_database_name_and_known_measures(spark, scratch):
+    for settings in (MetricsSettings(database_name=""), MetricsSettings(database_name="db", names={"bytes": "Drift"})):
+        with pytest.raises(ValueError):
+            jobs.run_counter_job(spark, None, None, jobs.JobOutputs.under(scratch, "counters"), metrics=settings)
+
+
+def test_a_rebuild_without_images_deletes_nothing(spark, scratch):
+    images = frame(spark, "images", [])
+    counters = frame(spark, "entity_counters", [{"counter_type": t, "scope": "4", "customer": 4, "next_value": 2} for t in ("space-images", "customer-images", "space")])
+    run = jobs.run_rebuild_job(spark, images, counters, jobs.JobOutputs.under(scratch, "rebuild"))
+    assert run.deleted.count() == 0 and as_set(run.table) == as_set(counters)
+
+
+def test_a_dry_rebuild_lists_the_deleted_counters_only(spark, scratch):
+    images = frame(spark, "images", [{"id": "1/2/a", "customer": 1, "space": 2}])
+    counters = frame(spark, "entity_counters", [{"counter_type": "space-images", "scope": x, "customer": 1, "next_value": 5} for x in ("2", "02", "3")])
+    run = jobs.run_rebuild_job(spark, images, counters, jobs.JobOutputs.under(scratch, "rebuild"), dry_run=True)
+    assert run.table is None and {x.scope for x in run.deleted.collect()} == {"02", "3"}

@@ -18,6 +18,8 @@ GUARDS = {
     "reconcile_storage": STORAGE_CHECKS,
     "reconcile_counters": COUNTER_CHECKS,
     "scheduled_recalculation": STORAGE_CHECKS | COUNTER_CHECKS,
+    "metrics_history": STORAGE_CHECKS | COUNTER_CHECKS,
+    "rebuild_counters": COUNTER_CHECKS,
 }
 
 
