@@ -28,8 +28,9 @@ LENGTH = 200
 _ANCHOR = 32
 #: Bytes of segments that are sorted at once; a single anchor's segments may be more.
 _BATCH = 1 << 20
-#: Suffixes that are compared at once; those that begin alike are always together.
-_SUFFIXES = 1 << 14
+#: Bytes of suffixes that are copied to be compared; where they take more, as in long
+#: periodic runs, suffixes are sorted by their places.
+_COPIED = 1 << 26
 #: Bits of the filter of repeated anchors, 8 MB.
 _FILTER_BITS = 1 << 26
 _ODD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
@@ -111,30 +112,62 @@ def repeated_spans(texts: list[bytes], length: int = LENGTH) -> Iterator[tuple[i
     first = np.flatnonzero(np.r_[True, np.diff(hashes[at[order]]) != 0])
     # If one byte stands before all suffixes of a group, each string in it goes on to the left.
     differ = np.minimum.reduceat(left[order], first) != np.maximum.reduceat(left[order], first)
-    ends = np.r_[first[1:], len(order)]
-    held, many = [], 0
-    for begin, end in zip(first[differ].tolist(), ends[differ].tolist()):
-        held.append(order[begin:end])
-        many += end - begin
-        if many >= _SUFFIXES:
-            yield from _spans_of(texts, owner, start, left, np.concatenate(held), length)
-            held, many = [], 0
-    if held:
-        yield from _spans_of(texts, owner, start, left, np.concatenate(held), length)
-
-
-def _spans_of(texts: list[bytes], owner: np.ndarray, start: np.ndarray, left: np.ndarray, order: np.ndarray, length: int) -> Iterator[tuple[int, int, int]]:
-    """The places of the maximal repeats among the suffixes in ``order``."""
-    whole = [texts[o][s:] for o, s in zip(owner[order].tolist(), start[order].tolist())]
-    rank = sorted(range(len(order)), key=whole.__getitem__)
-    order, whole = order[rank], [whole[i] for i in rank]
-    common = [0, *map(_shared, whole, whole[1:])]
-    owners, starts, told = owner[order].tolist(), start[order].tolist(), np.zeros(len(order), bool)
+    order = order[np.repeat(differ, np.diff(np.r_[first, len(order)]))]
+    if (sizes[owner[order]] - start[order]).sum() > _COPIED:
+        codes = np.concatenate([np.append(np.frombuffer(x, np.uint8) + np.int64(len(texts)), i) for i, x in enumerate(texts)])
+        owner, start = np.repeat(np.arange(len(texts)), sizes + 1), np.arange(len(codes)) - np.repeat(offsets + np.arange(len(texts)), sizes + 1)
+        left = np.where(start > 0, np.roll(codes, 1), -1 - np.arange(len(codes)))
+        order, common = suffix_array(codes)
+    else:
+        whole = [texts[o][s:] for o, s in zip(owner[order].tolist(), start[order].tolist())]
+        rank = sorted(range(len(order)), key=whole.__getitem__)
+        order, whole = order[rank], [whole[i] for i in rank]
+        common = [0, *map(_shared, whole, whole[1:])]
+    owners, starts = owner[order].tolist(), start[order].tolist()
+    untold = [*range(len(order) + 1)]  # for each rank, one from which to look on for the next without a repeat
     for size, first, last in maximal_repeats(common, left[order].tolist(), length):
-        new = first + np.flatnonzero(~told[first : last + 1])
-        told[new] = True
-        for i in new.tolist():
+        i = _next(untold, first)
+        while i <= last:
             yield owners[i], starts[i], starts[i] + size
+            untold[i] = i + 1
+            i = _next(untold, i)
+
+
+def _next(untold: list[int], i: int) -> int:
+    """The first rank from ``i`` on that leads to itself; shortens the way to it."""
+    while untold[i] != i:
+        untold[i] = untold[untold[i]]
+        i = untold[i]
+    return i
+
+
+def suffix_array(codes: np.ndarray) -> tuple[np.ndarray, list[int]]:
+    """The places of the sorted suffixes, and what each has in common with the one before.
+
+    Suffixes are ranked by their first 1, 2, 4, ... codes, so nothing is copied. The last
+    code of each text must occur once; then common prefixes end with the texts.
+    """
+    n, width = len(codes), 1
+    rank = np.unique(codes, return_inverse=True)[1].astype(np.int64)
+    while True:
+        pairs = rank * (n + 1)
+        pairs[:-width] += rank[width:] + 1
+        order = np.argsort(pairs, kind="stable")
+        rank[order] = np.cumsum(np.r_[0, np.diff(pairs[order]) != 0])
+        if rank[order[-1]] == n - 1:
+            break
+        width *= 2
+    # A suffix has at most one code less in common with its neighbour than the suffix before it in the text.
+    common, before, values, size = [0] * n, np.r_[-1, order[:-1]][rank].tolist(), codes.tolist(), 0
+    for i, (j, at) in enumerate(zip(before, rank.tolist())):
+        if j < 0:
+            size = 0
+            continue
+        while max(i, j) + size < n and values[i + size] == values[j + size]:
+            size += 1
+        common[at] = size
+        size = max(size - 1, 0)
+    return order, common
 
 
 def _doubled(width: int, length: int) -> Iterator[int]:
@@ -157,8 +190,8 @@ def repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """The places of all strings of ``length`` bytes or more that occur twice or more.
 
     ``docs`` has ``key`` (a 64-bit number for each distinct row) and ``text``; returns
-    ``key``, ``start`` and ``stop`` in bytes of UTF-8. Places overlap, and a repeat that is
-    longer than a segment is given in overlapping parts. NULL texts have no bytes.
+    ``key``, ``start`` and ``stop`` in bytes of UTF-8. Places that overlap in a segment are
+    joined, and a repeat that is longer than a segment is given in overlapping parts. NULL texts have no bytes.
     """
 
     def listed(texts: pa.Array) -> pa.Array:
@@ -222,10 +255,17 @@ def _spans(places: dict[bytes, list[tuple[int, int]]], length: int) -> list[tupl
     """The repeats among distinct segments, at all places where each of them stands."""
     texts = [*places]
     out = [(key, start, start + len(data)) for data, at in places.items() if len(at) > 1 for key, start in at]
+    # Overlapping places are joined; a gap keeps those of neighbouring texts apart.
+    first = np.cumsum([0, *(len(x) + 1 for x in texts)])
+    edges = np.zeros(first[-1] + 1, np.int64)
     for i, start, stop in repeated_spans(texts, length):
+        edges[first[i] + start] += 1
+        edges[first[i] + stop] -= 1
+    changes = np.flatnonzero(np.diff(np.cumsum(edges) > 0, prepend=False))
+    for i, start, stop in zip((np.searchsorted(first, changes[::2], "right") - 1).tolist(), changes[::2].tolist(), changes[1::2].tolist()):
         if len(places[texts[i]]) == 1:
             key, before = places[texts[i]][0]
-            out.append((key, before + start, before + stop))
+            out.append((key, before + start - int(first[i]), before + stop - int(first[i])))
     return out
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -114,6 +115,26 @@ def test_repeats_of_a_suffix_array():
     assert [*repeats.maximal_repeats([0, 5, 3, 0, 4], [1, 2, 1, 7, 7], 3)] == [(5, 0, 1), (3, 0, 2)]
 
 
+def test_long_periodic_runs_are_removed_in_little_memory(spark):
+    run, odd = "-" * 300_000, prose(6, 20)
+    texts = [odd + run, "ab, " * 30_000 + odd, odd]
+    tracemalloc.start()
+    found = [*repeats.repeated_spans([run.encode(), b"0" * 200])]
+    assert tracemalloc.get_traced_memory()[1] < 1 << 29
+    tracemalloc.stop()
+    assert (min(x[1] for x in found), max(x[2] for x in found)) == (0, len(run))
+    kept = repeats.remove_repeats(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")).collect()
+    assert {x.doc_id: bytes(x.kept).decode() for x in kept} == dict(enumerate([odd, odd, odd]))
+
+
+def test_suffixes_sorted_by_place_give_the_same_repeats(monkeypatch):
+    texts = [x.encode() for x in (prose(1, 70) + prose(2, 60), prose(3, 50) + prose(1, 70), "a" * 900, "b" + "a" * 400, "xyz" * 200)]
+    copied = {*repeats.repeated_spans(texts, 40)}
+    monkeypatch.setattr(repeats, "_COPIED", 0)
+    covered = [{(i, x) for i, start, stop in found for x in range(start, stop)} for found in (copied, repeats.repeated_spans(texts, 40))]
+    assert covered[0] == covered[1] and covered[0]
+
+
 def test_mix_keeps_to_the_targets_and_reruns_agree(spark):
     made = [(i, "w " * (1 + i * 37 % 90), f"s{i % 3}") for i in range(1500)]
     docs = spark.createDataFrame(made, "doc_id long, text string, source string")
