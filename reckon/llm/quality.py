@@ -38,7 +38,8 @@ class Rules:
 
     ``bands`` holds (length in bytes, lowest ratio, highest ratio) in ascending order;
     between two lengths the limits follow the logarithm of the length. The lowest
-    ratios lie just under those of ordinary prose in European languages. Texts and
+    ratios lie about a quarter or more under those of prose in European languages, legal
+    texts with their set phrases among them. Texts and
     chunks shorter than the first length are not judged by compression. A text is
     also rejected if more than ``max_bad_chunks`` of its chunks break their limits.
     """
@@ -50,15 +51,17 @@ class Rules:
     max_bad_chunks: float = 1 / 3
     level: int = 3
     bands: tuple[tuple[int, float, float], ...] = (
-        (128, 0.50, 0.98),
-        (256, 0.50, 0.88),
-        (512, 0.48, 0.80),
-        (1024, 0.455, 0.70),
-        (2048, 0.438, 0.64),
-        (4096, 0.42, 0.60),
-        (8192, 0.405, 0.58),
-        (16384, 0.388, 0.56),
-        (131072, 0.375, 0.55),
+        (128, 0.38, 0.98),
+        (256, 0.38, 0.88),
+        (512, 0.36, 0.80),
+        (1024, 0.33, 0.70),
+        (2048, 0.30, 0.64),
+        (4096, 0.27, 0.60),
+        (8192, 0.25, 0.58),
+        (16384, 0.235, 0.56),
+        (131072, 0.22, 0.55),
+        (1 << 20, 0.21, 0.55),
+        (1 << 23, 0.20, 0.55),
     )
 
 

@@ -9,6 +9,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -177,6 +178,20 @@ def test_quality_counts():
     assert found["base_failed"] and not found["kept"]
 
 
+def test_long_clean_texts_are_kept():
+    # Made-up prose whose ratios are those of legal texts and of books of several MB.
+    r = random.Random(8)
+    endings = ["", "", "s", "ed", "ing", "er", "ly"]
+    stems = ["".join(r.choice("bcdfglmnprst") + r.choice("aeiou") for _ in range(r.randint(1, 3))) for _ in range(900)]
+    common = [1 / (i + 2) for i in range(len(stems))]
+    text = " ".join(x + r.choice(endings) for x in r.choices(stems, common, k=700_000))
+    compress = zstandard.ZstdCompressor(level=3).compress
+    for size in (16_000, 35_000, 512_000, len(text)):
+        found = quality.measure(text[:size], quality.Rules(), compress)
+        assert 0.3 < found["ratio"] < 0.42 and found["kept"]
+    assert not quality.measure("\n".join(f"Item {i} is in stock, order it now" for i in range(900)), quality.Rules(), compress)["kept"]
+
+
 def test_fingerprints_of_parts_give_that_of_the_whole(spark):
     one, two = prose(1, 900), prose(1, 700) + " " + prose(2, 200)
     a, b = set(shingles(one).tolist()), set(shingles(two).tolist())
