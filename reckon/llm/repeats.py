@@ -6,6 +6,11 @@ Equal strings have equal anchors, so the corpus is cut into segments of neighbou
 strings with one anchor, and all segments of an anchor meet in one task. Anchors that
 occur once, which are most, are left out before any text is shuffled.
 
+A passage that very many documents share would bring all their segments to one task. The
+segments of such an anchor are split into their 200-byte strings, each with a hash of its
+own; those that occur once are left out, and a task sends no string more than twice,
+since further copies of it are known to be repeats.
+
 For the segments of a task an enhanced suffix array is built: the sorted suffixes and
 the length each has in common with the one before. A scan with a stack visits its
 common-prefix intervals, each a string with all places where it occurs; if these places
@@ -18,16 +23,23 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reckon.llm.graph import in_filter, set_filter
 from reckon.llm.text import documents, runs
+from reckon.sources.sinks import work_dir, write_and_read
 
 LENGTH = 200
 _ANCHOR = 32
-#: Bytes of segments that are sorted at once; a single anchor's segments may be more.
+#: Bytes of segments that are sorted at once, but for the last anchor's.
 _BATCH = 1 << 20
+#: Segments of one anchor that may meet in a task; a long one counts once more for every _LONG strings.
+_MEETING = 2048
+_LONG = 256
+#: Digests that a task remembers, to tell what it has sent twice.
+_REMEMBERED = 1 << 18
 #: Bytes of suffixes that are copied to be compared; where they take more, as in long
 #: periodic runs, suffixes are sorted by their places.
 _COPIED = 1 << 26
@@ -48,6 +60,14 @@ def _anchor_hashes(data: np.ndarray) -> np.ndarray:
     return h ^ h >> np.uint64(32)
 
 
+def _string_hashes(data: np.ndarray, length: int) -> np.ndarray:
+    """A hash of the ``length`` bytes from each place on."""
+    hashes = _anchor_hashes(data)
+    for width in _doubled(_ANCHOR, length):
+        hashes = hashes[:-width] * _ODD[1] + (hashes[width:] ^ hashes[width:] >> np.uint64(32))
+    return hashes
+
+
 def segments(data: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The segments of a text: anchor hash, first place, number of ``length``-byte strings,
     and whether the anchor occurs in it more than once."""
@@ -104,9 +124,7 @@ def repeated_spans(texts: list[bytes], length: int = LENGTH) -> Iterator[tuple[i
     at = offsets[owner] + start
     # Suffixes that differ within the first bytes need no order among each other, so a
     # hash of these bytes comes first. What stands before a segment is unknown.
-    hashes = _anchor_hashes(data)
-    for width in _doubled(_ANCHOR, length):
-        hashes = hashes[:-width] * _ODD[1] + (hashes[width:] ^ hashes[width:] >> np.uint64(32))
+    hashes = _string_hashes(data, length)
     left = np.where(start > 0, data[at - 1].astype(np.int64), -1 - np.arange(len(at)))
     order = np.argsort(hashes[at], kind="stable")
     first = np.flatnonzero(np.r_[True, np.diff(hashes[at[order]]) != 0])
@@ -186,63 +204,140 @@ def _shared(a: bytes, b: bytes) -> int:
     return int((np.frombuffer(a, np.uint8, n) != np.frombuffer(b, np.uint8, n)).argmax())
 
 
-def repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """The places of all strings of ``length`` bytes or more that occur twice or more.
+def _sent_twice(sent: dict[bytes, int], data: bytes) -> bool:
+    """Whether ``data`` was sent twice before; if not, it counts as sent now."""
+    digest = xxhash.xxh3_128_digest(data)
+    before = sent.get(digest, 0)
+    if before < 2:
+        if len(sent) >= _REMEMBERED:
+            sent.clear()
+        sent[digest] = before + 1
+    return before == 2
 
-    ``docs`` has ``key`` (a 64-bit number for each distinct row) and ``text``; returns
-    ``key``, ``start`` and ``stop`` in bytes of UTF-8. Places that overlap in a segment are
-    joined, and a repeat that is longer than a segment is given in overlapping parts. NULL texts have no bytes.
-    """
+
+def _common_strings(docs: DataFrame, common, length: int) -> DataFrame:
+    """``string``: hashes of the strings that occur twice or more in segments of ``common`` anchors."""
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sent: dict[bytes, int] = {}
+        for batch in batches:
+            for text in batch["text"]:
+                text = (text.as_py() or "").encode()
+                anchors, starts, counts, _ = segments(np.frombuffer(text, np.uint8), length)
+                held, found = np.flatnonzero(np.isin(anchors, common.value)), []
+                for start, n in zip(starts[held].tolist(), counts[held].tolist()):
+                    data = text[start : start + n + length - 1]
+                    if not _sent_twice(sent, data):
+                        hashes, times = np.unique(_string_hashes(np.frombuffer(data, np.uint8), length), return_counts=True)
+                        found += [hashes, hashes[times > 1]]
+                if found:
+                    yield pa.record_batch([pa.array(np.concatenate(found).view(np.int64))], names=["string"])
+
+    return docs.select("text").mapInArrow(listed, "string long").groupBy("string").count().where("count > 1").select("string")
+
+
+def pieces(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+    """The parts of all texts in which strings may be repeated: ``anchor``, ``key``, ``start``,
+    ``stop`` and ``data``. Equal strings are in pieces of one anchor. A piece without data
+    is known to be repeated."""
 
     def listed(texts: pa.Array) -> pa.Array:
         out = []
         for text in texts:
-            anchors, _, _, again = segments(np.frombuffer((text.as_py() or "").encode(), np.uint8), length)
-            out.append(np.concatenate([anchors, anchors[again]]).view(np.int64))
+            anchors, _, counts, again = segments(np.frombuffer((text.as_py() or "").encode(), np.uint8), length)
+            out.append(np.repeat(anchors, 1 + again + counts // _LONG).view(np.int64))
         return pa.array(out, pa.list_(pa.int64()))
 
-    anchors = docs.select(F.explode(F.arrow_udf(listed, "array<long>")("text")).alias("anchor"))
-    several = set_filter(anchors.groupBy("anchor").count().where("count > 1").select("anchor"), _FILTER_BITS)
+    anchors = docs.select(F.explode(F.arrow_udf(listed, "array<long>")("text")).alias("anchor")).groupBy("anchor").count().where("count > 1")
+    anchors = write_and_read(anchors, f"{work_dir(docs.sparkSession, 'repeats')}/anchors")
+    several = set_filter(anchors.select("anchor"), _FILTER_BITS)
+    many = anchors.where(F.col("count") > _MEETING).select("anchor").toArrow()["anchor"].to_numpy().view(np.uint64)
+    common = docs.sparkSession.sparkContext.broadcast(many)
+    strings = set_filter(_common_strings(docs, common, length), _FILTER_BITS) if len(many) else None
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        whole: dict[bytes, int] = {}
+        sent: dict[bytes, int] = {}
         for batch in batches:
             rows = []
             for key, text in zip(batch["key"].to_pylist(), batch["text"]):
                 text = (text.as_py() or "").encode()
                 anchors, starts, counts, _ = segments(np.frombuffer(text, np.uint8), length)
                 held = np.flatnonzero(in_filter(several.value, anchors))
-                for anchor, start, n in zip(anchors[held].view(np.int64).tolist(), starts[held].tolist(), counts[held].tolist()):
-                    rows.append((anchor, key, start, text[start : start + n + length - 1]))
+                split = np.isin(anchors[held], common.value).tolist()
+                for anchor, start, n, apart in zip(anchors[held].view(np.int64).tolist(), starts[held].tolist(), counts[held].tolist(), split):
+                    stop = start + n + length - 1
+                    data = text[start:stop]
+                    if not apart:
+                        rows.append((anchor, key, start, stop, data))
+                    elif _sent_twice(whole, data):
+                        rows.append((key, key, start, stop, None))
+                    else:
+                        rows += split_up(key, start, data, sent)
                 if len(rows) > 20_000:
-                    yield _table(rows, _SEGMENTS)
+                    yield _table(rows, _PIECES)
                     rows = []
             if rows:
-                yield _table(rows, _SEGMENTS)
+                yield _table(rows, _PIECES)
+
+    def split_up(key: int, start: int, data: bytes, sent: dict[bytes, int]) -> list[tuple]:
+        """The repeated strings of a segment, and the places of those that were sent twice."""
+        hashes, rows, known = _string_hashes(np.frombuffer(data, np.uint8), length), [], []
+        held = np.flatnonzero(in_filter(strings.value, hashes))
+        for i, anchor in zip(held.tolist(), hashes[held].view(np.int64).tolist()):
+            string = data[i : i + length]
+            if not _sent_twice(sent, string):
+                rows.append((anchor, key, start + i, start + i + length, string))
+            elif known and i <= known[-1][1]:
+                known[-1][1] = i + length
+            else:
+                known.append([i, i + length])
+        return rows + [(key, key, start + first, start + last, None) for first, last in known]
+
+    return docs.select("key", "text").mapInArrow(cut, "anchor long, key long, start long, stop long, data binary")
+
+
+def repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+    """The places of all strings of ``length`` bytes or more that occur twice or more.
+
+    ``docs`` has ``key`` (a 64-bit number for each distinct row) and ``text``; returns
+    ``key``, ``start`` and ``stop`` in bytes of UTF-8. Places that overlap in a segment are
+    joined, and a repeat that is longer than a segment is given in overlapping parts.
+    NULL texts have no bytes.
+    """
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         places: dict[bytes, list[tuple[int, int]]] = {}
-        total = 0
+        total, spans = 0, []
         for _, rows in runs(batches, 1):
             own: dict[bytes, list[tuple[int, int]]] = {}
-            for key, start, data in rows:
-                own.setdefault(data, []).append((key, start))
-            if len(own) == 1 and len(rows) > 1:
+            for key, start, stop, data in rows:
+                if data is None:
+                    spans.append((key, start, stop))
+                else:
+                    own.setdefault(data, []).append((key, start))
+            if len(own) == 1 and len(at := [*own.values()][0]) > 1:
                 # Equal segments: the whole of them is one maximal repeat.
-                yield _table([(key, start, start + len(data)) for data, at in own.items() for key, start in at], _SPANS)
-                continue
-            places.update(own)
-            total += sum(map(len, own))
+                size = len([*own][0])
+                spans += [(key, start, start + size) for key, start in at]
+            else:
+                places.update(own)
+                total += sum(map(len, own))
             if total > _BATCH:
-                yield _table(_spans(places, length), _SPANS)
+                spans += _spans(places, length)
                 places, total = {}, 0
+            if len(spans) > 20_000:
+                yield _table(spans, _SPANS)
+                spans = []
         if places:
-            yield _table(_spans(places, length), _SPANS)
+            spans += _spans(places, length)
+        if spans:
+            yield _table(spans, _SPANS)
 
-    cuts = docs.select("key", "text").mapInArrow(cut, "anchor long, key long, start long, data binary")
-    return cuts.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(found, "key long, start long, stop long")
+    return pieces(docs, length).repartition("anchor").sortWithinPartitions("anchor").mapInArrow(found, "key long, start long, stop long")
 
 
-_SEGMENTS = pa.schema([("anchor", pa.int64()), ("key", pa.int64()), ("start", pa.int64()), ("data", pa.binary())])
+_PIECES = pa.schema([("anchor", pa.int64()), ("key", pa.int64()), ("start", pa.int64()), ("stop", pa.int64()), ("data", pa.binary())])
 _SPANS = pa.schema([("key", pa.int64()), ("start", pa.int64()), ("stop", pa.int64())])
 
 

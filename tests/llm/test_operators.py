@@ -98,7 +98,7 @@ def test_large_clusters_are_compared_in_blocks(spark, monkeypatch):
     assert {x.component_id for x in found} == {0}
 
 
-def test_repeats_match_a_count_of_all_strings(docs, rows):
+def assert_repeats_match(docs, rows):
     data = [(x[1] or "").encode() for x in rows]
     n = Counter(d[i : i + 200] for d in data for i in range(len(d) - 199))
     want = Counter()
@@ -111,6 +111,22 @@ def test_repeats_match_a_count_of_all_strings(docs, rows):
     assert Counter((x.doc_id, bytes(x.kept), x.n_removed) for x in repeats.remove_repeats(docs).collect()) == want
 
 
+def test_repeats_match_a_count_of_all_strings(docs, rows):
+    assert_repeats_match(docs, rows)
+
+
+def test_a_passage_of_very_many_documents_is_dealt_to_many_tasks(spark, docs, rows, monkeypatch):
+    monkeypatch.setattr(repeats, "_MEETING", 20)
+    shared = prose(20, 70)
+    made = [(i, prose(100 + i % 290, 25) + shared[i % 3 :] + prose(500 + i, 25)) for i in range(300)]
+    many = spark.createDataFrame(made, "doc_id long, text string").repartition(3)
+    largest = repeats.pieces(many.withColumnRenamed("doc_id", "key")).groupBy("anchor").count().agg(F.max("count")).first()[0]
+    assert largest <= 20
+    assert_repeats_match(many, made)
+    monkeypatch.setattr(repeats, "_MEETING", 0)
+    assert_repeats_match(docs, rows)
+
+
 def test_repeats_of_a_suffix_array():
     # suffixes of two texts: the longer repeat comes first; one with equal left bytes isn't maximal
     assert [*repeats.maximal_repeats([0, 5, 3, 0, 4], [1, 2, 1, 7, 7], 3)] == [(5, 0, 1), (3, 0, 2)]
