@@ -98,6 +98,19 @@ def test_large_clusters_are_compared_in_blocks(spark, monkeypatch):
     assert {x.component_id for x in found} == {0}
 
 
+def test_rows_with_one_id_or_none_are_compared_by_their_own_texts(spark):
+    def changed(text, place):
+        return " ".join("changed" if i == place else w for i, w in enumerate(text.split(" ")))
+
+    a, b, c = prose(30, 120), prose(31, 120), prose(32, 120)
+    made = [(1, a), (2, b), (7, changed(a, 60)), (7, changed(b, 60)), (7, prose(33, 120)), (None, c), (None, changed(c, 1)), (9, changed(changed(c, 1), 118))]
+    docs = spark.createDataFrame([*made, (3, changed(c, 60))], "doc_id long, text string")
+    found = near_duplicates.near_duplicate_groups(docs).collect()
+    assert Counter((x.doc_id, x.component_id) for x in found) == Counter([(1, 1), (2, 2), (7, 1), (7, 2), (7, 7), (None, 3), (None, 3), (9, 3), (3, 3)])
+    kept = {(x.doc_id, x.text) for x in near_duplicates.keep_one(docs).collect()}
+    assert kept == {made[0], made[1], made[4], made[5], made[6], (3, changed(c, 60))}
+
+
 def assert_repeats_match(docs, rows):
     data = [(x[1] or "").encode() for x in rows]
     n = Counter(d[i : i + 200] for d in data for i in range(len(d) - 199))
