@@ -11,6 +11,21 @@ from reckon.sources.sinks import work_dir, write_and_read
 
 #: Bits of a filter, 1 MB; with many more values than this, more rows pass than need to.
 FILTER_BITS = 1 << 23
+#: The most values of a key whose rows are joined by a broadcast.
+HUBS = 1 << 16
+
+
+def look_up(rows: DataFrame, found: DataFrame, key: str, total: int) -> DataFrame:
+    """``rows`` joined with ``found``, which has one row for each value of ``key``.
+
+    ``found`` also has ``held``, how many of the ``total`` rows (at most) have that value;
+    it is left out of the result. Rows of a frequent value stay where they are and get
+    theirs by a broadcast, so no value fills a task. That is at most :data:`HUBS` values.
+    """
+    most = max(256, total // HUBS)
+    frequent = F.broadcast(found.where(F.col("held") > most).drop("held"))
+    others = rows.join(frequent.select(key), key, "left_anti").join(found.where(F.col("held") <= most).drop("held"), key)
+    return rows.join(frequent, key).unionByName(others)
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -25,15 +40,16 @@ def components(links: DataFrame) -> DataFrame:
     a, b = links.columns
     stars = links.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("root")).where("node <> root").distinct()
     stars, before, level = write_and_read(stars, f"{folder}/0"), None, 0
+    held = F.count(F.lit(1)).alias("held")
     while (now := _content(stars)) != before:
         before, level = now, level + 1
         both = stars.unionByName(stars.select(F.col("root").alias("node"), F.col("node").alias("root")))
-        least = both.groupBy("node").agg(F.least("node", F.min("root")).alias("least"))
-        large = both.where("root > node").join(least, "node").select(F.col("root").alias("node"), F.col("least").alias("root"))
-        large = large.unionByName(stars.join(least, "node").select("node", F.col("least").alias("root"))).where("node <> root").distinct()
-        least = large.groupBy("node").agg(F.min("root").alias("least"))
-        small = large.join(least, "node")
-        small = small.select(F.col("root").alias("node"), F.col("least").alias("root")).unionByName(least.select("node", F.col("least").alias("root")))
+        least = both.groupBy("node").agg(F.least("node", F.min("root")).alias("least"), held)
+        large = look_up(both.where("root > node"), least, "node", 2 * now[0]).select(F.col("root").alias("node"), F.col("least").alias("root"))
+        large = large.unionByName(least.select("node", F.col("least").alias("root"))).where("node <> root").distinct()
+        least = large.groupBy("node").agg(F.min("root").alias("least"), held)
+        small = look_up(large, least, "node", 2 * now[0]).select(F.col("root").alias("node"), F.col("least").alias("root"))
+        small = small.unionByName(least.select("node", F.col("least").alias("root")))
         stars = write_and_read(small.where("node <> root").distinct(), f"{folder}/{level}")
     return stars
 

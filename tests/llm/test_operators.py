@@ -90,12 +90,23 @@ def test_near_duplicates_match_all_pairs(docs, rows):
     assert {x.doc_id: (x.n_shingles, x.component_id) for x in found} == {i: (len(known[i]), least[i]) for i in known}
 
 
-def test_large_clusters_are_compared_in_blocks(spark, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "BLOCK", 4)
-    base = prose(9, 200).split(" ")
-    texts = [" ".join(w if i != 3 * k else "other" for i, w in enumerate(base)) for k in range(30)]
+@pytest.mark.parametrize("few", [0, 1 << 40])
+def test_groups_match_all_pairs_with_and_without_meeting_first(spark, monkeypatch, few):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 8)
+    monkeypatch.setattr(near_duplicates, "MEETING", 5)
+    monkeypatch.setattr(near_duplicates, "FEW_PAIRS", few)
+    r = random.Random(4)
+    texts = []
+    for family in range(3):
+        base = prose(40 + family, 150).split(" ")
+        texts += [" ".join(f"other{r.random()}" if r.random() < 0.018 else w for w in base) for _ in range(25)]
     found = near_duplicates.near_duplicate_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
-    assert {x.component_id for x in found} == {0}
+    sets, least = [set(shingles(x).tolist()) for x in texts], [*range(len(texts))]
+    for _ in texts:
+        for i, x in enumerate(sets):
+            least[i] = min([least[i], *(least[j] for j, y in enumerate(sets) if 100 * len(x & y) >= 80 * len(x | y))])
+    assert 3 < len({*least}) < 70
+    assert {x.doc_id: x.component_id for x in found} == dict(enumerate(least))
 
 
 def test_rows_with_one_id_or_none_are_compared_by_their_own_texts(spark):
