@@ -256,18 +256,13 @@ def repaired_space_rows(paired: DataFrame, as_of) -> DataFrame:
 def upsert_storage(customer_storage: DataFrame, actual: DataFrame, as_of) -> DataFrame:
     """Insert or overwrite the row of every space with image storage rows.
 
-    Each live space gets its actual measures, policy 'default' and ``as_of``, even
-    when nothing drifted. All other rows, total rows included, are unchanged.
+    Each live space gets one row with its actual measures, policy 'default' and
+    ``as_of``, even when nothing drifted or the summary repeats its key. All other
+    rows, total rows included, are unchanged.
     """
-    paired = pair_storage(customer_storage, actual)
-    live = F.col("in_detail")
-    spaces = paired.select(
-        *_keys(),
-        F.when(live, F.lit(DEFAULT_POLICY)).otherwise(F.col("storage_policy")).alias("storage_policy"),
-        *[F.when(live, F.col(f"{m}_actual")).otherwise(F.col(f"{m}_stored")).alias(m) for m in MEASURES],
-        F.when(live, _ts(as_of)).otherwise(F.col("last_calculated")).alias("last_calculated"),
-    )
-    return _summary(spaces).unionByName(_summary(total_rows(customer_storage)))
+    measured = actual.withColumns({"storage_policy": F.lit(DEFAULT_POLICY), "last_calculated": _ts(as_of)})
+    others = customer_storage.join(actual.select(*_keys()), _keys(), "left_anti")
+    return _summary(measured).unionByName(_summary(others))
 
 
 def zero_emptied_spaces(customer_storage: DataFrame, image_storage: DataFrame, as_of) -> DataFrame:

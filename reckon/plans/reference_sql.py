@@ -219,13 +219,10 @@ WHERE space IS NOT NULL AND NOT EXISTS (SELECT 1 FROM image_storage i WHERE i.cu
         count(*) FILTER (WHERE status = 'emptied') AS emptied_spaces, """
     + ", ".join(f"CAST(sum(abs({m}_delta)) AS BIGINT) AS {m}" for m in MEASURES)
     + " FROM report GROUP BY customer",
-    "upsert_storage": "WITH " + PAIRED_STORAGE_CTE + f"""
- SELECT customer, space,
-        CASE WHEN in_detail THEN 'default' ELSE storage_policy END AS storage_policy,
-        {", ".join(f"CASE WHEN in_detail THEN {m}_actual ELSE {m}_stored END AS {m}" for m in MEASURES)},
-        CASE WHEN in_detail THEN {AS_OF} ELSE last_calculated END AS last_calculated
- FROM paired
- UNION ALL SELECT {SUMMARY_COLS} FROM customer_storage WHERE space IS NULL""",
+    "upsert_storage": "WITH " + ACTUAL_STORAGE_CTE + f"""
+ SELECT customer, space, 'default' AS storage_policy, {", ".join(MEASURES)}, {AS_OF} AS last_calculated FROM actual
+ UNION ALL SELECT {SUMMARY_COLS} FROM customer_storage c
+ WHERE NOT EXISTS (SELECT 1 FROM actual a WHERE a.customer = c.customer AND a.space = c.space)""",
     "zero_emptied_spaces": f"""
 WITH live AS (SELECT DISTINCT customer, space FROM image_storage)
 SELECT c.customer, c.space, c.storage_policy,

@@ -25,6 +25,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """The names of what lies directly in the folder ``path``; none if it doesn't exist."""
+    fs, hpath = _fs(spark, path)
+    return [x.getPath().getName() for x in fs.listStatus(hpath)] if fs.exists(hpath) else []
+
+
 def _normal(path: str) -> str:
     p = path.rstrip("/")
     return p[len("file:"):] if p.startswith("file:") else p

@@ -45,9 +45,8 @@ def read_table(spark: SparkSession, source: Source | str, schema: StructType) ->
     if isinstance(source, str):
         source = Source("parquet", source)
     if source.kind == "parquet":
-        reader = spark.read.options(**dict(source.options))
-        require(reader.parquet(source.location).columns, schema.names, source.location)
-        return reader.schema(schema).parquet(source.location)
+        require(footer_columns(spark, source.location), schema.names, source.location)
+        return spark.read.options(**dict(source.options)).schema(schema).parquet(source.location)
     if source.kind == "table":
         raw = spark.read.table(source.location)
     elif source.kind == "jdbc":
@@ -57,6 +56,31 @@ def read_table(spark: SparkSession, source: Source | str, schema: StructType) ->
     return conform(raw, schema, source.columns, source.location)
 
 
+def footer_columns(spark: SparkSession, location: str) -> list[str]:
+    """The columns of a Parquet table, from the footer of one of its files.
+
+    Only the first file found is opened, however many the table has. A table
+    partitioned by folders also has the columns in their names.
+    """
+    jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
+    pattern = jvm.org.apache.hadoop.fs.Path(location)
+    fs = pattern.getFileSystem(conf)
+    for root in fs.globStatus(pattern) or []:
+        files = fs.listFiles(root.getPath(), True)
+        while files.hasNext():
+            path = files.next().getPath()
+            inside = path.toUri().getPath()[len(root.getPath().toUri().getPath()) :].split("/")
+            if any(x[:1] in ("_", ".") and "=" not in x for x in [*inside, path.getName()]):
+                continue
+            reader = jvm.org.apache.parquet.hadoop.ParquetFileReader.open(jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath(path, conf))
+            try:
+                fields = reader.getFooter().getFileMetaData().getSchema().getFields()
+                return [x.getName() for x in fields] + [x.partition("=")[0] for x in inside[:-1] if "=" in x]
+            finally:
+                reader.close()
+    raise FileNotFoundError(f"no Parquet files in {location}")
+
+
 def require(present: list[str], wanted: list[str], name: str) -> None:
     """Raise if a source lacks a column: read as NULL, it would silently empty the repaired summary."""
     missing = [x for x in wanted if x not in present]

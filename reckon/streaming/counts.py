@@ -2,16 +2,18 @@
 
 The detail table is read as a Structured Streaming file source with its explicit
 schema. Each micro-batch is aggregated per (customer, space) on the executors and
-the partial result is published as ``{table}/parts/batch_id=N``. Every
-``compact_every`` batches the partials so far are folded into
-``{table}/base/upto=N``, so reading the current totals -- the latest base plus the
-partials after it, summed per space -- stays cheap however long the stream runs.
+the partial result is published as ``{table}/parts/after=B/batch_id=N``. Every
+``compact_every`` batches the partials so far are folded into a new base,
+``{table}/base/upto=N``; later partials go to ``after=N``. The current totals are the
+newest base plus the partials after it, summed per space. Only these folders are
+opened, so reading stays cheap however long the stream runs.
 
 Exactly once: the checkpoint records which files make up each batch. A restart
 replays an unfinished batch with the same id and the same files; a partial or base
 that was already published is left as it is (its content is determined by the
 batch), and one that was not is written again. Each is published all at once, so
-a reader never sees half a batch. No streaming state store is needed, and late
+a reader never sees half a batch, and staging folders that a stop left behind are
+never read. No streaming state store is needed, and late
 rows count like any other: nothing is dropped for its time.
 """
 
@@ -25,38 +27,41 @@ from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 from reckon import schemas
 from reckon.operators.counters import space_image_counts
 from reckon.operators.storage import space_storage_totals
-from reckon.sources.sinks import exists, publish, work_dir
+from reckon.sources.sinks import exists, folder_names, publish, work_dir
 
 IMAGE_COUNT_COLUMNS = ("image_count",)
 STORAGE_COLUMNS = ("customer", "space", "id", "size", "thumbnail_size", "adjunct_size")
 STORAGE_TOTAL_COLUMNS = ("image_count", "image_bytes", "thumbnail_bytes", "adjunct_bytes")
 
 
+def _totals_schema(columns: tuple[str, ...]) -> StructType:
+    return StructType([StructField(c, IntegerType()) for c in schemas.SPACE_KEYS] + [StructField(c, LongType()) for c in columns])
+
+
+def newest_base(spark: SparkSession, table: str, before: int | None = None) -> int:
+    """The last batch in the newest base of ``table``, or -1 if there is none.
+
+    With ``before``, only bases of earlier batches count.
+    """
+    found = [int(name.partition("=")[2]) for name in folder_names(spark, f"{table}/base") if name.startswith("upto=")]
+    return max((x for x in found if before is None or x < before), default=-1)
+
+
 def current_totals(spark: SparkSession, table: str, columns: tuple[str, ...], upto: int | None = None) -> DataFrame:
     """Per-space sums of ``columns`` over every batch published under ``table``.
 
     With ``upto``, only batches with an id up to and including it are counted.
     A measure stays NULL while all its inputs are NULL.
     """
-    keys = schemas.SPACE_KEYS
-    parts_root, base_root = f"{table}/parts", f"{table}/base"
-    if not exists(spark, parts_root):
-        schema = StructType([StructField("customer", IntegerType()), StructField("space", IntegerType())] + [StructField(c, LongType()) for c in columns])
-        return spark.createDataFrame([], schema)
-    parts = spark.read.parquet(parts_root)
-    if upto is not None:
-        parts = parts.filter(F.col("batch_id") <= upto)
-    pieces = parts
-    if exists(spark, base_root):
-        bases = spark.read.parquet(base_root)
-        if upto is not None:
-            bases = bases.filter(F.col("upto") <= upto)
-        last = bases.agg(F.max("upto")).first()[0]
-        if last is not None:
-            pieces = bases.filter(F.col("upto") == last).drop("upto").unionByName(parts.filter(F.col("batch_id") > last).drop("batch_id"))
-    if "batch_id" in pieces.columns:
-        pieces = pieces.drop("batch_id")
-    return pieces.groupBy(*keys).agg(*[F.sum(c).cast("long").alias(c) for c in columns])
+    last = newest_base(spark, table, upto)
+    parts = f"{table}/parts/after={last}"
+    batches = [name for name in folder_names(spark, parts) if name.startswith("batch_id=")]
+    folders = [f"{parts}/{name}" for name in batches if upto is None or int(name.partition("=")[2]) <= upto]
+    if last >= 0:
+        folders.append(f"{table}/base/upto={last}")
+    schema = _totals_schema(columns)
+    pieces = spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+    return pieces.groupBy(*schemas.SPACE_KEYS).agg(*[F.sum(c).cast("long").alias(c) for c in columns])
 
 
 def _start(spark, source, schema, used, aggregate, columns, table, checkpoint, max_files_per_trigger, once, compact_every) -> StreamingQuery:
@@ -67,7 +72,7 @@ def _start(spark, source, schema, used, aggregate, columns, table, checkpoint, m
     stream = reader.parquet(source).select(*used)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        part = f"{table}/parts/batch_id={batch_id}"
+        part = f"{table}/parts/after={newest_base(spark, table, batch_id)}/batch_id={batch_id}"
         if not exists(spark, part):
             publish(aggregate(batch), part)
         if compact_every and (batch_id + 1) % compact_every == 0:

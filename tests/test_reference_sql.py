@@ -20,6 +20,8 @@ GUARDS = {
     "scheduled_recalculation": STORAGE_CHECKS | COUNTER_CHECKS,
     "metrics_history": STORAGE_CHECKS | COUNTER_CHECKS,
     "rebuild_counters": COUNTER_CHECKS,
+    "storage_repair_changeset": STORAGE_CHECKS,
+    "counter_repair_changeset": COUNTER_CHECKS,
 }
 
 

@@ -3,10 +3,12 @@ the explicit schemas of Parquet reads."""
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from reckon import schemas
-from reckon.sources.tables import Source, read_inputs, read_table
+from reckon.sources.tables import Source, footer_columns, read_inputs, read_table
 
 
 def test_a_missing_column_is_refused_and_other_tables_are_not_opened(spark, scratch):
@@ -22,6 +24,15 @@ def test_a_missing_column_is_refused_and_other_tables_are_not_opened(spark, scra
         read_table(spark, Source("table", "renamed_storage"), schemas.IMAGE_STORAGE)
 
 
+def test_columns_come_from_one_footer_and_from_partition_folders(spark, scratch):
+    spark.range(4).selectExpr("id", "id % 2 AS part").write.partitionBy("part").parquet(f"{scratch}/t")
+    os.makedirs(f"{scratch}/t/_staging-0")
+    assert footer_columns(spark, f"{scratch}/t") == ["id", "part"]
+    assert footer_columns(spark, f"{scratch}/t*") == ["id", "part"]
+    with pytest.raises(FileNotFoundError):
+        footer_columns(spark, f"{scratch}/none")
+
+
 def test_database_column_names_are_mapped_and_missing_columns_are_null(spark):
     raw = spark.createDataFrame(
         [("1/2/a", 1, 2, 10, 1, None)],

@@ -23,7 +23,7 @@ def test_image_counts_over_many_batches_and_a_restart(spark, scratch, data_dir):
     _split(spark, first, source, 4)
     counts.start_space_image_counts(spark, source, table, checkpoint, max_files_per_trigger=1, compact_every=2).awaitTermination()
     assert as_set(counts.current_space_image_counts(spark, table)) == as_set(space_image_counts(first))
-    assert spark.read.parquet(f"{table}/base").select("upto").distinct().count() == 2
+    assert sorted(os.listdir(f"{table}/base")) == ["upto=1", "upto=3"]
     # a restart with no new files adds nothing
     counts.start_space_image_counts(spark, source, table, checkpoint).awaitTermination()
     assert as_set(counts.current_space_image_counts(spark, table)) == as_set(space_image_counts(first))
@@ -61,3 +61,24 @@ def test_a_batch_replayed_after_a_stop_is_not_counted_twice(spark, scratch, data
     counts.start_space_image_counts(spark, source, table, checkpoint, max_files_per_trigger=1, compact_every=2).awaitTermination()
     assert as_set(counts.current_space_image_counts(spark, table)) == expected
     assert sorted(int(n) for n in os.listdir(f"{checkpoint}/commits") if n.isdigit()) == commits
+
+
+def test_a_stop_while_a_folder_was_staged_leaves_the_totals_right(spark, scratch, data_dir):
+    images = read_inputs(spark, f"{data_dir}/odd").images
+    source, table, checkpoint = f"{scratch}/in", f"{scratch}/table", f"{scratch}/checkpoint"
+    _split(spark, images, source, 4)
+    # What a stop during the first batch and during the first compaction leaves behind.
+    for folder in ("parts/after=-1", "base"):
+        os.makedirs(f"{table}/{folder}/_staging-0/_temporary")
+        assert counts.current_space_image_counts(spark, table).count() == 0
+    counts.start_space_image_counts(spark, source, table, checkpoint, max_files_per_trigger=1, compact_every=3).awaitTermination()
+    assert as_set(counts.current_space_image_counts(spark, table)) == as_set(space_image_counts(images))
+
+
+def test_only_the_newest_base_and_later_parts_are_read(spark, scratch, data_dir):
+    images = read_inputs(spark, f"{data_dir}/odd").images
+    source, table = f"{scratch}/in", f"{scratch}/table"
+    _split(spark, images, source, 5)
+    counts.start_space_image_counts(spark, source, table, f"{scratch}/checkpoint", max_files_per_trigger=1, compact_every=2).awaitTermination()
+    read = {x.split("/table/")[1].rpartition("/")[0] for x in counts.current_space_image_counts(spark, table).inputFiles()}
+    assert read == {"base/upto=3", "parts/after=3/batch_id=4"}
