@@ -21,51 +21,61 @@ from reckon.llm.text import documents, groups
 
 UNKNOWN = "und"
 DIMENSIONS = 1024
-#: Letters share this many vectors; a to z and the Latin-1 letters each have their own.
-_SYMBOLS = 100
 #: Letter sequences that are counted at once.
 _PIECE = 1 << 20
+#: Unlike letter sequences whose vectors are held at once.
+_SEQUENCES = 1 << 14
 
 
 @cache
-def _symbols() -> np.ndarray:
-    """For each code point 0, or if it is a letter the number of its vector."""
-    codes = np.arange(0x110000)
-    letters = np.fromiter((chr(c).isalpha() for c in codes.tolist()), bool, len(codes))
-    return np.where(letters, codes % _SYMBOLS + 1, 0).astype(np.int32)
+def _letters() -> np.ndarray:
+    """Whether each code point is a letter."""
+    return np.fromiter((chr(c).isalpha() for c in range(0x110000)), bool, 0x110000)
 
 
-@cache
-def _vectors() -> list[np.ndarray]:
-    """The vectors of all symbols, rotated for the first, second and third place."""
-    signs = np.random.default_rng(7).choice(np.array([-1, 1], np.int8), (_SYMBOLS + 1, DIMENSIONS))
-    return [np.roll(signs, place, axis=1) for place in (2, 1, 0)]
+def letter_vectors(letters: np.ndarray) -> np.ndarray:
+    """A vector of +1 and -1 for each code point, the same in every process.
+
+    The signs are the bits of mixed numbers, so each of all letters has a vector of its own
+    and no table of them is needed. Code point 0 stands for everything that is no letter.
+    """
+    x = (letters[:, None].astype(np.uint64) << np.uint64(8)) + np.arange(DIMENSIONS // 64, dtype=np.uint64) + np.uint64(1)
+    x *= np.uint64(0x9E3779B97F4A7C15)
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        x = (x ^ (x >> np.uint64(shift))) * np.uint64(factor)
+    bits = np.unpackbits((x ^ (x >> np.uint64(31))).astype("<u8").view(np.uint8), axis=1)
+    return bits.astype(np.int8) * 2 - 1
 
 
 def bundle(texts: list[str], rows: list[int], n_rows: int) -> np.ndarray:
     """Sum the letter-sequence vectors of each text into the row given for it."""
     out = np.zeros((n_rows, DIMENSIONS), np.float32)
-    # Two blanks between texts keep sequences from joining letters of both.
-    lowered = [x.lower() + "  " for x in texts]
-    row_of = np.repeat(np.array(rows, np.int64), [len(x) for x in lowered])
-    symbols = _symbols()[np.frombuffer("".join(lowered).encode("utf-32-le"), np.uint32)]
-    base = _SYMBOLS + 1
-    for start in range(0, len(symbols) - 2, _PIECE):
-        part = symbols[start : start + _PIECE + 2]
-        codes = (part[:-2] * base + part[1:-1]) * base + part[2:]
-        used = np.flatnonzero(np.bincount(codes, minlength=1))
-        used = used[used > 0]
-        if not len(used):
+    # A blank on both sides of a text, so that its first and last letters begin and end words.
+    lowered = [f" {x.lower()} " for x in texts]
+    sizes = [len(x) for x in lowered]
+    row_of, text_of = np.repeat(np.array(rows, np.int64), sizes), np.repeat(np.arange(len(texts)), sizes)
+    points = np.frombuffer("".join(lowered).encode("utf-32-le", "surrogatepass"), np.uint32)
+    points = np.where(_letters()[points], points, 0)
+    for start in range(0, len(points) - 2, _PIECE):
+        part = points[start : start + _PIECE + 2]
+        letters, symbols = np.unique(np.append(part, 0), return_inverse=True)
+        base = len(letters)
+        codes = (symbols[:-3] * base + symbols[1:-2]) * base + symbols[2:-1]
+        # A sequence that reaches into the next text belongs to neither.
+        here = (codes > 0) & (text_of[start : start + len(codes)] == text_of[start + 2 : start + 2 + len(codes)])
+        if not here.any():
             continue
-        column = np.zeros(used[-1] + 1, np.int64)
-        column[used] = np.arange(len(used))
-        here = codes > 0
-        first, second, third = _vectors()
-        vectors = (first[used // base**2] * second[used // base % base] * third[used % base]).astype(np.float32)
+        used, column = np.unique(codes[here], return_inverse=True)
+        signs = letter_vectors(letters)
+        first, second, third = (np.roll(signs, place, axis=1) for place in (2, 1, 0))
         at = row_of[start : start + len(codes)][here]
         low, n = at.min(), at.max() - at.min() + 1
-        counts = np.bincount((at - low) * len(used) + column[codes[here]], minlength=n * len(used))
-        out[low : low + n] += counts.reshape(n, -1).astype(np.float32) @ vectors
+        for i in range(0, len(used), _SEQUENCES):
+            some = used[i : i + _SEQUENCES]
+            vectors = (first[some // base**2] * second[some // base % base] * third[some % base]).astype(np.float32)
+            mine = (column >= i) & (column < i + len(some)) if len(used) > _SEQUENCES else slice(None)
+            counts = np.bincount((at[mine] - low) * len(some) + column[mine] - i, minlength=n * len(some))
+            out[low : low + n] += counts.reshape(n, -1).astype(np.float32) @ vectors
     return out
 
 

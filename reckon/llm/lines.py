@@ -33,12 +33,12 @@ def line_hash(line: Column) -> Column:
 def boilerplate_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     """The hashes of lines on ``min_sites`` or more distinct sites, with their first place.
 
-    ``lines`` has ``line`` (hash), ``site`` (NULL is a site of its own), ``doc_id`` and
-    ``place``. Returns ``line`` and ``first``, the lowest (``doc_id``, ``place``).
+    ``lines`` has ``line`` (hash), ``site`` (NULL is a site of its own) and ``at``, where
+    the line stands. Returns ``line`` and ``first``, the lowest ``at``.
     """
     site = F.xxhash64(F.col("site").isNull(), "site")
     spread = lines.groupBy("line").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg(site, F.lit(SKETCH_SIZE))).alias("sites"), F.min(F.struct("doc_id", "place")).alias("first")
+        F.hll_sketch_estimate(F.hll_sketch_agg(site, F.lit(SKETCH_SIZE))).alias("sites"), F.min("at").alias("first")
     )
     spread = write_and_read(spread.where(F.col("sites") >= min_sites * (1 - MARGIN)), work_dir(lines.sparkSession, "lines"))
     sure, near = F.col("sites") > min_sites * (1 + MARGIN), F.col("sites") <= min_sites * (1 + MARGIN)
@@ -47,32 +47,35 @@ def boilerplate_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame
     return spread.where(sure).select("line", "first").unionByName(spread.join(exact, "line", "left_semi").select("line", "first"))
 
 
+def _cleaned(docs: DataFrame, site: str, min_sites: int) -> DataFrame:
+    """``docs`` with ``_cleaned``: the text that stays, ``n_lines`` and ``n_removed``."""
+    # Rows are told apart by id and text: lines of another row with the same id stay.
+    rows, lines = docs.withColumn("_row", F.xxhash64("doc_id", "text")), F.split("text", "\n")
+    each = rows.select("doc_id", "_row", F.col(site).alias("site"), F.posexplode(F.transform(lines, line_hash)).alias("place", "line"))
+    each = each.select("line", "site", F.struct("doc_id", "_row", "place").alias("at")).where("line is not null")
+    # Only shared lines come back, as places; the texts are shuffled once, by row.
+    found = each.join(boilerplate_lines(each, min_sites), "line").where(F.col("at") != F.col("first"))
+    places = found.groupBy("at._row").agg(F.sort_array(F.collect_set("at.place")).alias("_places"))
+    # What stays is what lies between removed places, so the work is linear in the lines.
+    starts, ends = F.concat(F.array(F.lit(-1)), "_places"), F.concat("_places", F.array(F.size(lines)))
+    kept = F.flatten(F.zip_with(starts, ends, lambda a, b: F.slice(lines, a + 2, b - a - 1)))
+    cleaned = F.struct(
+        F.when(F.col("_places").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text"),
+        F.coalesce(F.size(lines), F.lit(0)).cast("long").alias("n_lines"),
+        F.when(F.col("_places").isNull(), 0).otherwise(F.size("_places")).cast("long").alias("n_removed"),
+    )
+    return rows.join(places, "_row", "left").withColumn("_cleaned", cleaned).drop("_row", "_places")
+
+
 def remove_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = MIN_SITES) -> DataFrame:
     """``docs`` without the lines that ``min_sites`` or more distinct sites share.
 
     The first occurrence of each such line, by document id and place, stays, so nothing
     is lost from the corpus. Replaces ``text`` and adds ``n_lines`` and ``n_removed``;
     NULL and empty texts have no lines to remove and stay as they are, blank lines stay
-    too. Rows with the same id are treated alike.
+    too. Rows with the same id and text are treated alike.
     """
-    lines = F.split("text", "\n")
-    each = docs.select("doc_id", F.col(site).alias("site"), F.posexplode(F.transform(lines, line_hash)).alias("place", "line")).where("line is not null")
-    shared = boilerplate_lines(each, min_sites)
-    # Only shared lines come back, as places; the texts are shuffled once, by document.
-    found = each.join(shared, "line").where(F.struct("doc_id", "place") != F.col("first"))
-    places = found.groupBy(F.col("doc_id").alias("_doc_id")).agg(F.sort_array(F.collect_set("place")).alias("_places"))
-    joined = docs.join(places, docs["doc_id"].eqNullSafe(places["_doc_id"]), "left")
-    # What stays is what lies between removed places, so the work is linear in the lines.
-    starts, ends = F.concat(F.array(F.lit(-1)), "_places"), F.concat("_places", F.array(F.size(lines)))
-    kept = F.flatten(F.zip_with(starts, ends, lambda a, b: F.slice(lines, a + 2, b - a - 1)))
-    removed = F.coalesce(F.size("_places"), F.lit(0))
-    return joined.withColumns(
-        {
-            "text": F.when(F.col("_places").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")),
-            "n_lines": F.coalesce(F.size(lines), F.lit(0)).cast("long"),
-            "n_removed": F.when(F.col("_places").isNull(), 0).otherwise(removed).cast("long"),
-        }
-    ).drop("_doc_id", "_places")
+    return _cleaned(docs, site, min_sites).withColumns({x: F.col(f"_cleaned.{x}") for x in ("text", "n_lines", "n_removed")}).drop("_cleaned")
 
 
 def lines_without_boilerplate(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -82,5 +85,5 @@ def lines_without_boilerplate(spark: SparkSession, source_dir: str) -> DataFrame
 
 def drop_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = MIN_SITES) -> DataFrame:
     """The documents with their own columns and no boilerplate; those of nothing else are dropped."""
-    cleaned = remove_boilerplate(docs, site, min_sites)
-    return cleaned.where((F.col("n_removed") == 0) | (F.btrim("text", F.lit(_SPACE + "\n")) != "")).select(*docs.columns)
+    cleaned = _cleaned(docs, site, min_sites).withColumn("text", F.col("_cleaned.text"))
+    return cleaned.where((F.col("_cleaned.n_removed") == 0) | (F.btrim("text", F.lit(_SPACE + "\n")) != "")).select(*docs.columns)

@@ -7,9 +7,12 @@ documents with fractional shares are paired and one's words are moved to the oth
 random until one of the shares is 0 or 1; the other goes on to the next pair. Words
 only move, so their sum stays at the target, and each share keeps its expected value.
 
-The pairs form a tree: documents are dealt into blocks, each block leaves one fractional
-document, and those are dealt into blocks again until each source has one left. All of
-it is plain DataFrame work; a source with most of the rows is just more blocks.
+Documents that hold much of their source are decided first, and the others then take up
+what was rounded away. The pairs form a tree: documents of about one size are dealt into blocks, each block
+leaves one fractional document, and those are dealt into blocks again until each source
+has one left of each size. These settle what is left, the large ones first and the small
+ones last, so that a source misses its target by no more than small documents can mend.
+All of it is plain DataFrame work; a source with most of the rows is just more blocks.
 """
 
 from __future__ import annotations
@@ -22,6 +25,8 @@ from reckon.sources.sinks import work_dir, write_and_read
 
 #: Documents that are rounded in one block; each step of a block copies its list of results.
 BLOCK = 64
+#: A document with more than this part of its source's words is decided before the others.
+LARGE = 1 / 64
 #: No source is taken more often than this.
 MOST = 3.0
 _WORD = r"[^\x20\x09-\x0D]+"
@@ -79,44 +84,97 @@ def _pair(state: Column, unit: Column, seed: int) -> Column:
     return F.struct(still.alias("open"), F.concat(state["done"], F.array(done)).alias("done"))
 
 
+def _settle(units: Column) -> Column:
+    """Round the last open units of a source, so that their words come near their sum.
+
+    From the largest to the smallest, a unit is taken if its words fit into what is left;
+    then one more is, if that comes nearer.
+    """
+    ordered = F.reverse(F.array_sort(F.transform(units, lambda x: F.struct(x["words"].alias("words"), x["id"].alias("id"), x["share"].alias("share")))))
+    total = F.aggregate(ordered, F.lit(0.0), lambda total, x: total + x["words"] * x["share"])
+
+    def take(state: Column, x: Column) -> Column:
+        fits = x["words"] <= state["left"] + 1e-6
+        done = F.array(F.struct(x["id"].alias("id"), x["words"].alias("words"), fits.cast("double").alias("share")))
+        return F.struct((state["left"] - F.when(fits, x["words"]).otherwise(0.0)).alias("left"), F.concat(state["done"], done).alias("done"))
+
+    start = F.struct(total.alias("left"), F.slice(units, 1, 0).alias("done"))
+
+    def one_more(state: Column) -> Column:
+        others = F.filter(state["done"], lambda x: x["share"] == 0)
+        nearest = F.array_min(F.transform(others, lambda x: F.struct(F.abs(state["left"] - x["words"]).alias("miss"), x["id"].alias("id"))))
+        added = F.coalesce(nearest["miss"] < F.abs(state["left"]), F.lit(False))
+        share = lambda x: F.when(added & (x["id"] == nearest["id"]), 1.0).otherwise(x["share"])
+        return F.transform(state["done"], lambda x: F.struct(x["id"].alias("id"), x["words"].alias("words"), share(x).alias("share")))
+
+    return F.aggregate(ordered, start, take, one_more)
+
+
+def _place_large(units: DataFrame, folder: str, seed: int) -> tuple[DataFrame, DataFrame]:
+    """Round the few largest units of each source; the others' shares make up for it.
+
+    Returns the rounded units, as ``source`` and ``unit``, and the others. The last open
+    unit is drawn by its share, unless the others can't make up for it.
+    """
+    sums = units.groupBy("source").agg(F.sum("words").alias("all"))
+    sized = write_and_read(_join(units, sums, ["source"]).withColumn("large", F.col("words") > F.col("all") * LARGE).drop("all"), f"{folder}/sized")
+    others = sized.where("not large").drop("large")
+    room = others.groupBy("source").agg(F.sum(F.col("words") * F.col("share")).alias("less"), F.sum(F.col("words") * (1 - F.col("share"))).alias("more"))
+    large = sized.where("large").groupBy("source").agg(F.sort_array(F.collect_list(F.struct("id", "words", "share"))).alias("units"))
+    large = large.select("source", _fold(F.col("units"), seed).alias("state")).select("source", "state.open", "state.done")
+    large = _join(large, room, ["source"]).fillna(0.0, ["less", "more"])
+    words, share = F.col("open.words"), F.col("open.share")
+    can_take, can_leave = F.col("less") >= words * (1 - share), F.col("more") >= words * share
+    taken = F.when(can_take & can_leave, _uniform(F.lit(seed), F.col("open.id")) < share).when(can_take != can_leave, can_take).otherwise(share >= 0.5)
+    large = large.withColumn("taken", taken.cast("double")).withColumn("left", words * (share - F.col("taken")))
+    last = F.struct(F.col("open.id").alias("id"), words.alias("words"), F.col("taken").alias("share"))
+    large = write_and_read(large.select("source", F.concat("done", F.array(last)).alias("units"), "left", "less", "more"), f"{folder}/large")
+    change = _join(others, large.drop("units"), ["source"])
+    share, left = F.col("share"), F.col("left")
+    raised, lowered = share + (1 - share) * F.least(F.lit(1.0), left / F.col("more")), share * (1 - F.least(F.lit(1.0), -left / F.col("less")))
+    share = F.when((left > 0) & (F.col("more") > 0), raised).when((left < 0) & (F.col("less") > 0), lowered).otherwise(share)
+    return large.select("source", F.explode("units").alias("unit")), change.withColumn("share", share).drop("left", "less", "more")
+
+
+def _fold(units: Column, seed: int) -> Column:
+    """Pair the units of a block one after the other; one stays ``open``, the others are ``done``."""
+    first = F.struct(units[0].alias("open"), F.slice(units, 1, 0).alias("done"))
+    return F.aggregate(F.slice(units, F.lit(2), F.size(units)), first, lambda state, unit: _pair(state, unit, seed))
+
+
 def round_shares(units: DataFrame, seed: int = 0) -> DataFrame:
     """Round the ``share`` (0 to 1) of each unit to 0 or 1, keeping each source's words.
 
     ``units`` has ``source``, ``id`` (distinct within a source), ``words`` (over 0) and
-    ``share``. Each level deals the open units of a source into blocks by their hash and
-    leaves one of a block; the last one of a source is rounded to the nearest. Every
-    level is written to the shared work folder.
+    ``share``. Each level deals the open units of one source and size (to a power of 2)
+    into blocks by their hash and leaves one of a block. Every level is written to the
+    shared work folder.
     """
     folder = work_dir(units.sparkSession, "mixing")
-    most = units.groupBy("source").count().agg(F.max("count")).first()[0] or 0
-    open_units, done, level = units, [], 0
+    large, others = _place_large(units, folder, seed)
+    open_units, done, level = others.withColumn("scale", F.floor(F.log2("words"))), [large], 0
+    most = open_units.groupBy("source", "scale").count().agg(F.max("count")).first()[0] or 0
     while most:
         blocks = -(-most // BLOCK)
         block = F.pmod(F.xxhash64(F.lit(seed + level), F.col("id")), F.lit(blocks))
-        dealt = open_units.groupBy("source", block.alias("block")).agg(F.sort_array(F.collect_list(F.struct("id", "words", "share"))).alias("units"))
-        first = F.struct(F.col("units")[0].alias("open"), F.slice("units", 1, 0).alias("done"))
-        folded = F.aggregate(F.slice("units", 2, BLOCK * 1000), first, lambda state, unit: _pair(state, unit, seed + level))
-        step = write_and_read(dealt.select("source", folded.alias("state")), f"{folder}/{level}")
+        dealt = open_units.groupBy("source", "scale", block.alias("block")).agg(F.sort_array(F.collect_list(F.struct("id", "words", "share"))).alias("units"))
+        step = write_and_read(dealt.select("source", "scale", _fold(F.col("units"), seed + level).alias("state")), f"{folder}/{level}")
         done.append(step.select("source", F.explode("state.done").alias("unit")))
-        open_units = step.select("source", "state.open.*")
+        open_units = step.select("source", "scale", "state.open.*")
         most, level = (0 if blocks == 1 else blocks), level + 1
-    last = open_units.select("source", F.struct("id", "words", F.round("share").alias("share")).alias("unit"))
+    # At most one unit for each power of 2 is left of a source.
+    last = open_units.groupBy("source").agg(F.collect_list(F.struct("id", "words", "share")).alias("units"))
+    last = last.select("source", F.explode(_settle(F.col("units"))).alias("unit"))
     for step in done:
         last = last.unionByName(step)
     return last.select("source", "unit.id", F.col("unit.share").cast("int").alias("extra"))
 
 
-def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most: float = MOST, seed: int = 0) -> DataFrame:
-    """``docs`` (``doc_id``, ``text``, ``source``) with the ``copies`` that the mix takes of each.
-
-    Adds ``size`` (words), ``source_size``, ``target`` and ``copies``, replacing columns
-    of these names. Rows of one id, source and size share one decision. Documents
-    without words are not taken; in an empty table nothing is.
-    """
-    spark = docs.sparkSession
-    folder = work_dir(spark, "mixing")
-    rows = docs.withColumn("size", word_count())
-    units = write_and_read(rows.groupBy("source", "doc_id", "size").agg(F.count(F.lit(1)).alias("n")), f"{folder}/units")
+def _decided(docs: DataFrame, weights: tuple[int, ...], most: float, seed: int) -> DataFrame:
+    """``docs`` with ``_mix``: ``size``, ``source_size``, ``target`` and ``copies``."""
+    folder = work_dir(docs.sparkSession, "mixing")
+    rows = docs.withColumn("_size", word_count())
+    units = write_and_read(rows.groupBy("source", "doc_id", F.col("_size").alias("size")).agg(F.count(F.lit(1)).alias("n")), f"{folder}/units")
     sizes = units.groupBy("source").agg(F.sum(F.col("size") * F.col("n")).alias("source_size"))
     targets = write_and_read(source_targets(sizes, weights, most), f"{folder}/targets")
     ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
@@ -125,8 +183,19 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most: flo
     open_units = wanted.where("size > 0 and share > 0").select("source", "id", (F.col("size") * F.col("n")).cast("double").alias("words"), "share")
     extra = round_shares(open_units, seed)
     copies = F.when(F.col("size") > 0, F.col("whole") + F.coalesce("extra", F.lit(0))).otherwise(0).cast("int")
-    decided = _join(wanted, extra, ["source", "id"]).select("source", "doc_id", "size", "source_size", "target", copies.alias("copies"))
-    return _join(rows.drop("source_size", "target", "copies"), decided, ["source", "doc_id", "size"])
+    decided = _join(wanted, extra, ["source", "id"])
+    decided = decided.select("source", "doc_id", F.col("size").alias("_size"), F.struct("size", "source_size", "target", copies.alias("copies")).alias("_mix"))
+    return _join(rows, decided, ["source", "doc_id", "_size"]).drop("_size")
+
+
+def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most: float = MOST, seed: int = 0) -> DataFrame:
+    """``docs`` (``doc_id``, ``text``, ``source``) with the ``copies`` that the mix takes of each.
+
+    Adds ``size`` (words), ``source_size``, ``target`` and ``copies``, replacing columns
+    of these names. Rows of one id, source and size share one decision. Documents
+    without words are not taken; in an empty table nothing is.
+    """
+    return _decided(docs, weights, most, seed).withColumns({x: F.col(f"_mix.{x}") for x in ("size", "source_size", "target", "copies")}).drop("_mix")
 
 
 def _join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
@@ -136,9 +205,10 @@ def _join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     return left.join(renamed, on, "left").drop(*(f"_{x}" for x in keys))
 
 
-def take_copies(mixed: DataFrame, columns: list[str]) -> DataFrame:
-    """Each document as often as the mix takes it, with only its own ``columns``."""
-    return mixed.where("copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*columns)
+def take_copies(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most: float = MOST, seed: int = 0) -> DataFrame:
+    """Each document as often as the mix takes it, with its own columns; those without words go."""
+    mixed = _decided(docs, weights, most, seed).where("_mix.copies > 0")
+    return mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_mix.copies"))).select(*docs.columns)
 
 
 def mixed_documents(spark: SparkSession, source_dir: str) -> DataFrame:

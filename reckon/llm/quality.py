@@ -129,11 +129,11 @@ def measure(text: str | None, rules: Rules, compress) -> dict:
     }
 
 
-def judge_quality(docs: DataFrame, rules: Rules = Rules(), text: str = "text") -> DataFrame:
-    """``docs`` with a struct column ``quality`` of :data:`MEASURES`.
+def judge_quality(docs: DataFrame, rules: Rules = Rules(), text: str = "text", name: str = "quality") -> DataFrame:
+    """``docs`` with a struct column ``name`` of :data:`MEASURES`.
 
     A NULL or empty text has no words and is rejected. Rows are judged one by one, so
-    repeated rows get equal results; an existing column ``quality`` is replaced.
+    repeated rows get equal results; an existing column of that name is replaced.
     """
 
     @F.arrow_udf(MEASURES)
@@ -141,7 +141,7 @@ def judge_quality(docs: DataFrame, rules: Rules = Rules(), text: str = "text") -
         compress = zstandard.ZstdCompressor(level=rules.level).compress
         return pa.array([measure(x.as_py(), rules, compress) for x in texts], _ARROW)
 
-    return docs.withColumn("quality", judged(F.col(text)))
+    return docs.withColumn(name, judged(F.col(text)))
 
 
 def compression_bands(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -150,5 +150,5 @@ def compression_bands(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
-    """The documents that the quality rules keep, with their own columns."""
-    return judge_quality(docs, rules).where("quality.kept").select(*docs.columns)
+    """The documents that the quality rules keep, with their own columns; NULL and empty texts go."""
+    return judge_quality(docs, rules, name="_quality").where("_quality.kept").select(*docs.columns)

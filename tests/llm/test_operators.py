@@ -184,10 +184,37 @@ def test_mix_keeps_to_the_targets_and_reruns_agree(spark):
         own = [x for x in mixed if x.source == source]
         assert sum(x.size * x.copies for x in own) == pytest.approx(own[0].target, abs=90)
     assert sum({x.source: x.target for x in mixed}.values()) == pytest.approx(sum(x.size for x in mixed))
+    assert all(x.copies <= 3 for x in mixed)
     again = mixing.mix_sources(docs.repartition(7)).collect()
     assert {x.doc_id: x.copies for x in again} == {x.doc_id: x.copies for x in mixed}
 
 
+def test_small_documents_settle_what_is_left_of_a_source(spark):
+    # Each source has one document with a third of its words, and many of unlike sizes.
+    made = [(i, "w " * (4000 if i < 6 else 3 + i * i % 170), f"s{i % 6}") for i in range(600)]
+    mixed = mixing.mix_sources(spark.createDataFrame(made, "doc_id long, text string, source string")).collect()
+    for source in {x.source for x in mixed}:
+        own = [x for x in mixed if x.source == source]
+        assert abs(sum(x.size * x.copies for x in own) - own[0].target) <= 0.01 * own[0].target
+
+
+def test_stages_keep_a_corpus_own_columns(spark):
+    # Rows that share an id, and columns named like working values of the operators.
+    names = ["quality", "n_lines", "n_removed", "size", "source_size", "target", "copies", "root", "key"]
+    made = [(i // 2, f"shared notice\n{prose(60 + i, 60)}", f"s{i}", *(f"{x}{i}" for x in names)) for i in range(12)]
+    docs = spark.createDataFrame([*made, (3, None, None, *names), (4, "", "s1", *names)], ["doc_id", "text", "source", *names])
+    own = {f"s{i}": x[3:] for i, x in enumerate(made)}
+    for stage in (quality.keep_good, lines.drop_boilerplate, near_duplicates.keep_one, mixing.take_copies):
+        docs = stage(docs)
+        found = docs.collect()
+        assert docs.columns == ["doc_id", "text", "source", *names]
+        assert found and all(tuple(x[n] for n in names) == own[x.source] for x in found if x.source in own and x.text)
+        docs = spark.createDataFrame(found, docs.schema)
+        if stage is lines.drop_boilerplate:
+            assert Counter("shared notice" in x.text for x in found) == {False: 11, True: 1}
+            assert all(len(x.text.split()) >= 50 for x in found)
+
+
 def test_targets_stop_at_three_times_a_source(spark):
     sizes = spark.createDataFrame([("a", 600), ("b", 10), (None, 90)], "source string, source_size long")
     assert {x.source: round(x.target, 6) for x in mixing.source_targets(sizes).collect()} == {"a": 400, "b": 30, None: 270}
@@ -207,8 +234,27 @@ def test_languages_of_held_out_texts(spark, data_dir):
     labels = documents(spark, f"{data_dir}/sf0.01").where("lang is not null").select("doc_id", "lang")
     right = found.join(labels, "doc_id").agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0]
     assert right > 0.95
-    odd = spark.createDataFrame([(1, None), (2, "12 !"), (3, "")], "doc_id long, text string")
-    assert {(x.lang_pred, x.score) for x in language.predict_language(odd, {"en": np.ones(language.DIMENSIONS)}).collect()} == {("und", 0.0)}
+
+
+def test_a_language_doesnt_depend_on_the_neighbours(spark):
+    # Short made-up texts in Latin, Greek and Cyrillic letters between texts without letters.
+    texts = ["the cat", None, "abc", "12 !", "", "x", "αβγ δε", "\n", "где это", None]
+    made = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string").coalesce(1)
+    profiles = {x: language.bundle([x], [0], 1)[0] for x in ("the cat", "αβγ δε", "где это")}
+    profiles = {x: v / np.linalg.norm(v) for x, v in profiles.items()}
+    found = {x.doc_id: (x.lang_pred, x.score) for x in language.predict_language(made, profiles).collect()}
+    assert {i for i, x in found.items() if x == ("und", 0.0)} == {1, 3, 4, 7, 9}
+    assert all(found[i] == (texts[i], pytest.approx(1, abs=1e-5)) for i in (0, 6, 8))
+    alone = {i: language.predict_language(made.where(F.col("doc_id") == i), profiles).first() for i in (2, 5)}
+    assert all(found[i] == (x.lang_pred, pytest.approx(x.score)) for i, x in alone.items())
+
+
+def test_letter_sequences_add_up_as_defined():
+    text = "The é2 cat"
+    lowered = [ord(c) if c.isalpha() else 0 for c in f" {text.lower()} "]
+    vector = {c: language.letter_vectors(np.array([c]))[0].astype(int) for c in {*lowered}}
+    want = sum(np.roll(vector[a], 2) * np.roll(vector[b], 1) * vector[c] for a, b, c in zip(lowered, lowered[1:], lowered[2:]) if a or b or c)
+    assert (language.bundle(["other", text], [0, 1], 2)[1] == want).all()
 
 
 def test_quality_counts():
