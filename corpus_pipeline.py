@@ -2,7 +2,9 @@
 duplicates, mix the sources and encode the result.
 
 ``STAGES`` names the steps in order. Each takes ``(spark, docs, source_dir)`` and
-returns a DataFrame; all but the last keep the columns of ``documents``.
+returns a DataFrame; all but the last keep the columns of their input, whatever their
+names. NULL and empty texts go with the first stage; repeated rows are kept until one of
+each group of near duplicates is chosen, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -31,7 +33,7 @@ def near_duplicate_join(spark: SparkSession, docs: DataFrame, source_dir: str) -
 
 def source_mix(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents as often as the target weights of their sources ask for."""
-    return mixing.take_copies(mixing.mix_sources(docs), docs.columns)
+    return mixing.take_copies(docs)
 
 
 def tokens(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
