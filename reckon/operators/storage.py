@@ -370,3 +370,31 @@ def recomputed_adjunct_sizes(image_storage: DataFrame, adjuncts: DataFrame) -> D
     sizes = hosted_adjuncts(adjuncts).groupBy(F.col("asset_id").alias("id")).agg(F.sum("size").alias("_sum"), F.lit(True).alias("_hosted"))
     new = F.when(F.col("id").isNull(), F.col("adjunct_size")).when(F.col("_hosted"), F.col("_sum")).otherwise(F.lit(0))
     return image_storage.join(sizes, "id", "left").select(*image_storage.columns, new.alias("recomputed"))
+
+
+def rebuilt_storage(customer_storage: DataFrame, actual: DataFrame, as_of) -> DataFrame:
+    """The summary rebuilt from actual storage: one row for each space and each customer.
+
+    Spaces without image storage rows are all 0. Every customer of either table has one
+    total row, the sums of its space rows. Of several stored rows, the policy of the
+    latest stays, ties going to the first by code point.
+    """
+    latest = F.struct(F.coalesce(-F.unix_micros("last_calculated"), F.lit((1 << 63) - 1)), "storage_policy")
+    stored = customer_storage.groupBy(*_keys()).agg(F.min_by("storage_policy", latest).alias("stored_policy"))
+    live = actual.withColumn("live", F.lit(True))
+    paired = live.join(space_rows(stored), _keys(), "full")
+    policy = F.when(F.col("live"), F.lit(DEFAULT_POLICY)).otherwise(F.col("stored_policy"))
+    measures = [F.when(F.col("live"), F.col(m)).otherwise(F.lit(0).cast("long")).alias(m) for m in MEASURES]
+    spaces = paired.select(*_keys(), policy.alias("storage_policy"), *measures)
+    sums = storage_rollup(spaces).withColumn("live", F.lit(True))
+    totals = sums.join(total_rows(stored).select("customer", "stored_policy"), "customer", "full")
+    policy = F.coalesce("stored_policy", F.lit(DEFAULT_POLICY)).alias("storage_policy")
+    totals = totals.select("customer", F.lit(None).cast("int").alias("space"), policy, *measures)
+    return _summary(spaces.unionByName(totals).withColumn("last_calculated", _ts(as_of)))
+
+
+def repeated_summary_rows(customer_storage: DataFrame) -> DataFrame:
+    """The stored rows that share their customer and space, or are totals of one customer."""
+    several = customer_storage.groupBy(*_keys()).count().where("count > 1").select(*(F.col(x).alias(f"_{x}") for x in _keys()))
+    same = [F.col(x).eqNullSafe(F.col(f"_{x}")) for x in _keys()]
+    return _summary(customer_storage.join(several, same, "left_semi"))

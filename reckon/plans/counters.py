@@ -15,6 +15,7 @@ from reckon.operators import counters as ct
 from reckon.operators.metrics import METRIC_COLUMNS, MetricsSettings, counter_drift_metrics as fold_counter_drift, counter_metrics_table as counter_metrics
 from reckon.plans import jobs
 from reckon.plans.storage import DATABASE, NAMESPACE
+from reckon.schemas import TABLES
 from reckon.sources import read_inputs
 from reckon.sources.sinks import append_table, work_dir
 from reckon.sources.tables import Inputs
@@ -207,6 +208,14 @@ def rebuild_counters(spark: SparkSession, source_dir: str, dry_run: bool = False
     return run.deleted if dry_run else run.table
 
 
+def raise_next_space_ids(spark: SparkSession, source_dir: str, dry_run: bool = False) -> DataFrame:
+    """All counters, with no id in use to be handed out again; on a dry run, those that would be raised."""
+    outputs = jobs.JobOutputs.under(work_dir(spark, "space-ids"), "space_ids")
+    paths = [f"{source_dir}/{name}.parquet" for name in TABLES]
+    run = jobs.run_space_id_job(spark, _tables(spark, source_dir), outputs, dry_run=dry_run, input_paths=paths)
+    return run.report if dry_run else run.table
+
+
 def customer_counter_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per customer: drifted space counters by direction, orphans and absolute drift."""
     return audit.customer_counter_drift(_report(_tables(spark, source_dir)))

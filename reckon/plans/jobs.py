@@ -34,9 +34,11 @@ from reckon.operators import counters as ct
 from reckon.operators import prune as pr
 from reckon.operators import storage as st
 from reckon.operators.metrics import MetricsSettings, counter_metrics_table, storage_metrics_table, with_time
+from reckon.operators.space_ids import highest_space_ids, next_space_ids
 from reckon.operators.validation import ValidationError
 from reckon.schemas import COUNTER_KEYS, CUSTOMER_IMAGES, MEASURES, SPACE_IMAGES, SPACE_KEYS
 from reckon.sources.sinks import append_table, check_target, publish_and_read, write_and_read
+from reckon.sources.tables import Inputs
 
 log = logging.getLogger(__name__)
 
@@ -359,6 +361,47 @@ def run_adjunct_size_job(
     return JobRun(report=report, table=table, metrics=None, snapshot=snapshot)
 
 
+def run_storage_rebuild_job(
+    spark: SparkSession,
+    image_storage: DataFrame,
+    adjuncts: DataFrame,
+    customer_storage: DataFrame,
+    outputs: JobOutputs,
+    *,
+    as_of=DEFAULT_AS_OF,
+    dry_run: bool = False,
+    input_paths=(),
+) -> JobRun:
+    """Rebuild the storage summary completely, mending what the repair refuses or never fixes.
+
+    Publishes the stored rows that are merged into one (``outputs.report``) and, unless
+    ``dry_run``, the rebuilt summary (``outputs.table``). NULL detail keys stop the job.
+    """
+    _check_outputs(outputs, input_paths)
+    actual = write_and_read(st.actual_storage(image_storage, adjuncts), f"{outputs.work}/snapshot")
+    unnamed = F.count_if(F.col("customer").isNull() | F.col("space").isNull()).alias("violations")
+    fail_on(spark, actual.agg(unnamed).select(F.lit("NULL customer or space in image_storage").alias("check"), "violations"))
+    merged = publish_and_read(st.repeated_summary_rows(customer_storage), outputs.report, input_paths)
+    table = None if dry_run else publish_and_read(st.rebuilt_storage(customer_storage, actual, as_of), outputs.table, input_paths)
+    return JobRun(report=merged, table=table, metrics=None, snapshot=actual)
+
+
+def run_space_id_job(spark: SparkSession, inputs: Inputs, outputs: JobOutputs, *, dry_run: bool = False, input_paths=()) -> JobRun:
+    """Raise the counters that hand out space ids over every id in use.
+
+    Publishes the raised counters with their old and corrected values (``outputs.report``)
+    and, unless ``dry_run``, all counters (``outputs.table``).
+    """
+    _check_outputs(outputs, input_paths)
+    highest = highest_space_ids(inputs.images, inputs.image_storage, inputs.adjuncts, inputs.customer_storage, inputs.entity_counters)
+    snapshot = write_and_read(next_space_ids(inputs.entity_counters, highest), f"{outputs.work}/snapshot")
+    report = publish_and_read(snapshot.where("corrected > next_value"), outputs.report, input_paths)
+    table = None
+    if not dry_run:
+        table = publish_and_read(snapshot.withColumn("next_value", F.col("corrected")).drop("corrected"), outputs.table, input_paths)
+    return JobRun(report=report, table=table, metrics=None, snapshot=snapshot)
+
+
 # --- both jobs on one snapshot of the inputs ---------------------------------------
 
 

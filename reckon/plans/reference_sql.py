@@ -468,3 +468,39 @@ FROM image_storage s LEFT JOIN a ON s.id = a.asset_id"""
 def reference_sql(name: str) -> str | None:
     """The reference SQL of query ``name``, or None if it has none."""
     return SQL.get(name)
+SQL["rebuild_customer_storage"] = "WITH " + ACTUAL_STORAGE_CTE + f""",
+kept AS (
+  SELECT customer, space, storage_policy FROM customer_storage
+  QUALIFY row_number() OVER (PARTITION BY customer, space ORDER BY last_calculated DESC, storage_policy) = 1),
+spaces AS (
+  SELECT customer, space, 'default' AS storage_policy, {", ".join(MEASURES)} FROM actual
+  UNION ALL
+  SELECT customer, space, storage_policy, 0, 0, 0, 0, 0 FROM kept k
+  WHERE space IS NOT NULL AND NOT EXISTS (SELECT 1 FROM actual a WHERE a.customer = k.customer AND a.space = k.space)),
+customers AS (SELECT customer FROM spaces UNION SELECT customer FROM customer_storage)
+SELECT *, {AS_OF} AS last_calculated FROM spaces
+UNION ALL
+SELECT c.customer, NULL, coalesce((SELECT storage_policy FROM kept k WHERE k.customer = c.customer AND k.space IS NULL), 'default'),
+       {", ".join(f"CASE WHEN count(s.customer) > 0 THEN CAST(sum({m}) AS BIGINT) ELSE 0 END" for m in MEASURES)}, {AS_OF}
+FROM customers c LEFT JOIN spaces s ON s.customer = c.customer GROUP BY c.customer"""
+
+
+def _plain(expr: str) -> str:
+    """The int that a text of plain digits denotes, NULL otherwise."""
+    return f"(CASE WHEN regexp_full_match({expr}, '[0-9]+') THEN TRY_CAST({expr} AS INTEGER) END)"
+
+
+SQL["raise_next_space_ids"] = f"""
+WITH used AS (
+  SELECT customer, space FROM images UNION ALL SELECT customer, space FROM image_storage
+  UNION ALL SELECT customer, space FROM customer_storage
+  UNION ALL SELECT {_plain("split_part(asset_id, '/', 1)")}, {_plain("split_part(asset_id, '/', 2)")} FROM adjuncts
+  UNION ALL SELECT customer, {_plain("scope")} FROM entity_counters WHERE counter_type = 'space-images'),
+top AS (SELECT customer AS owner, CAST(max(space) AS BIGINT) AS space FROM used WHERE space IS NOT NULL GROUP BY customer)
+SELECT counter_type, scope, e.customer, CASE WHEN top.space >= next_value THEN top.space + 1 ELSE next_value END AS next_value
+FROM entity_counters e LEFT JOIN top ON counter_type = 'space' AND owner = {_int("scope")}"""
+SQL["streaming_storage_replica"] = """
+WITH newest AS (SELECT * FROM image_writes QUALIFY row_number() OVER (PARTITION BY id ORDER BY write_no DESC) = 1)
+SELECT id, customer, space, size, thumbnail_size, adjunct_size FROM image_storage s
+WHERE NOT EXISTS (SELECT 1 FROM newest n WHERE n.id = s.id)
+UNION ALL SELECT id, customer, space, size, thumbnail_size, adjunct_size FROM newest WHERE NOT deleted"""

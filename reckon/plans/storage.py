@@ -230,3 +230,13 @@ def reconcile_adjunct_sizes(spark: SparkSession, source_dir: str, dry_run: bool
     outputs = jobs.JobOutputs.under(work_dir(spark, "adjunct-sizes"), "adjunct_sizes")
     run = jobs.run_adjunct_size_job(spark, t.image_storage, t.adjuncts, outputs, dry_run=dry_run, input_paths=_input_paths(source_dir))
     return run.report if dry_run else run.table
+
+
+def rebuild_customer_storage(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, dry_run: bool = False) -> DataFrame:
+    """The rebuilt storage summary; on a dry run, the stored rows that would be merged."""
+    t = _tables(spark, source_dir)
+    outputs = jobs.JobOutputs.under(work_dir(spark, "storage-rebuild"), "rebuild")
+    run = jobs.run_storage_rebuild_job(
+        spark, t.image_storage, t.adjuncts, t.customer_storage, outputs, as_of=as_of, dry_run=dry_run, input_paths=_input_paths(source_dir)
+    )
+    return run.report if dry_run else run.table

@@ -82,6 +82,21 @@ ENTITY_COUNTERS = StructType(
     ]
 )
 
+# What the application commits to image_storage, in the order of write_no.
+IMAGE_WRITES = StructType(
+    [
+        StructField("write_no", LongType()),
+        StructField("committed_at", TimestampType()),
+        StructField("deleted", BooleanType()),
+        StructField("id", StringType()),
+        StructField("customer", IntegerType()),
+        StructField("space", IntegerType()),
+        StructField("size", LongType()),
+        StructField("thumbnail_size", LongType()),
+        StructField("adjunct_size", LongType()),
+    ]
+)
+
 TABLES: dict[str, StructType] = {
     "images": IMAGES,
     "image_storage": IMAGE_STORAGE,

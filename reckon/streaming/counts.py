@@ -1,24 +1,14 @@
 """Per-space image counts and storage totals kept current as detail files arrive.
 
-The detail table is read as a Structured Streaming file source with its explicit
-schema. Each micro-batch is aggregated per (customer, space) on the executors and
-the partial result is published as ``{table}/parts/after=B/batch_id=N``. Every
-``compact_every`` batches the partials so far are folded into a new base,
-``{table}/base/upto=N``; later partials go to ``after=N``. The current totals are the
-newest base plus the partials after it, summed per space. Only these folders are
-opened, so reading stays cheap however long the stream runs.
-
-Exactly once: the checkpoint records which files make up each batch. A restart
-replays an unfinished batch with the same id and the same files; a partial or base
-that was already published is left as it is (its content is determined by the
-batch), and one that was not is written again. Each is published all at once, so
-a reader never sees half a batch, and staging folders that a stop left behind are
-never read. No streaming state store is needed, and late
-rows count like any other: nothing is dropped for its time.
+The detail table is read as a Structured Streaming file source with its explicit schema
+and each micro-batch is aggregated per (customer, space); :mod:`reckon.streaming.batches`
+publishes and adds up these parts.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -27,90 +17,45 @@ from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 from reckon import schemas
 from reckon.operators.counters import space_image_counts
 from reckon.operators.storage import space_storage_totals
-from reckon.sources.sinks import exists, folder_names, publish, work_dir
+from reckon.sources.sinks import work_dir
+from reckon.streaming import batches
 
-IMAGE_COUNT_COLUMNS = ("image_count",)
 STORAGE_COLUMNS = ("customer", "space", "id", "size", "thumbnail_size", "adjunct_size")
-STORAGE_TOTAL_COLUMNS = ("image_count", "image_bytes", "thumbnail_bytes", "adjunct_bytes")
-
-
-def _totals_schema(columns: tuple[str, ...]) -> StructType:
-    return StructType([StructField(c, IntegerType()) for c in schemas.SPACE_KEYS] + [StructField(c, LongType()) for c in columns])
-
-
-def newest_base(spark: SparkSession, table: str, before: int | None = None) -> int:
-    """The last batch in the newest base of ``table``, or -1 if there is none.
-
-    With ``before``, only bases of earlier batches count.
-    """
-    found = [int(name.partition("=")[2]) for name in folder_names(spark, f"{table}/base") if name.startswith("upto=")]
-    return max((x for x in found if before is None or x < before), default=-1)
-
-
-def current_totals(spark: SparkSession, table: str, columns: tuple[str, ...], upto: int | None = None) -> DataFrame:
-    """Per-space sums of ``columns`` over every batch published under ``table``.
 
-    With ``upto``, only batches with an id up to and including it are counted.
-    A measure stays NULL while all its inputs are NULL.
-    """
-    last = newest_base(spark, table, upto)
-    parts = f"{table}/parts/after={last}"
-    batches = [name for name in folder_names(spark, parts) if name.startswith("batch_id=")]
-    folders = [f"{parts}/{name}" for name in batches if upto is None or int(name.partition("=")[2]) <= upto]
-    if last >= 0:
-        folders.append(f"{table}/base/upto={last}")
-    schema = _totals_schema(columns)
-    pieces = spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
-    return pieces.groupBy(*schemas.SPACE_KEYS).agg(*[F.sum(c).cast("long").alias(c) for c in columns])
 
+def _sums(aggregate: Callable[[DataFrame], DataFrame], columns: tuple[str, ...]) -> batches.Reduction:
+    """Per-space sums of ``columns``; a measure stays NULL while all its inputs are NULL."""
+    fields = [StructField(c, IntegerType()) for c in schemas.SPACE_KEYS] + [StructField(c, LongType()) for c in columns]
+    added = [F.sum(c).cast("long").alias(c) for c in columns]
+    return batches.Reduction(StructType(fields), aggregate, lambda parts: parts.groupBy(*schemas.SPACE_KEYS).agg(*added))
 
-def _start(spark, source, schema, used, aggregate, columns, table, checkpoint, max_files_per_trigger, once, compact_every) -> StreamingQuery:
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    # A batch that is handed over can't narrow its scan any more.
-    stream = reader.parquet(source).select(*used)
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        part = f"{table}/parts/after={newest_base(spark, table, batch_id)}/batch_id={batch_id}"
-        if not exists(spark, part):
-            publish(aggregate(batch), part)
-        if compact_every and (batch_id + 1) % compact_every == 0:
-            base = f"{table}/base/upto={batch_id}"
-            if not exists(spark, base):
-                publish(current_totals(spark, table, columns, upto=batch_id), base)
+def image_counts() -> batches.Reduction:
+    return _sums(space_image_counts, ("image_count",))
 
-    writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")
-    return writer.start()
 
+def storage_totals() -> batches.Reduction:
+    return _sums(space_storage_totals, ("image_count", "image_bytes", "thumbnail_bytes", "adjunct_bytes"))
 
-def start_space_image_counts(
-    spark: SparkSession, source: str, table: str, checkpoint: str, max_files_per_trigger: int | None = None, once: bool = True, compact_every: int = 20
-) -> StreamingQuery:
-    """Start counting images per space from the files under ``source``.
 
-    With ``once`` the query processes every file present and stops; otherwise it
-    keeps running and picks up new files each minute.
-    """
-    return _start(spark, source, schemas.IMAGES, schemas.SPACE_KEYS, space_image_counts, IMAGE_COUNT_COLUMNS, table, checkpoint, max_files_per_trigger, once, compact_every)
+def start_space_image_counts(spark: SparkSession, source: str, table: str, checkpoint: str, **options) -> StreamingQuery:
+    """Start counting images per space; ``options`` as for :func:`reckon.streaming.batches.start`."""
+    return batches.start(spark, source, schemas.IMAGES, schemas.SPACE_KEYS, image_counts(), table, checkpoint, **options)
 
 
-def start_space_storage_totals(
-    spark: SparkSession, source: str, table: str, checkpoint: str, max_files_per_trigger: int | None = None, once: bool = True, compact_every: int = 20
-) -> StreamingQuery:
-    """Start summing image storage per space from the files under ``source``."""
-    return _start(spark, source, schemas.IMAGE_STORAGE, STORAGE_COLUMNS, space_storage_totals, STORAGE_TOTAL_COLUMNS, table, checkpoint, max_files_per_trigger, once, compact_every)
+def start_space_storage_totals(spark: SparkSession, source: str, table: str, checkpoint: str, **options) -> StreamingQuery:
+    """Start summing image storage per space; ``options`` as for :func:`reckon.streaming.batches.start`."""
+    return batches.start(spark, source, schemas.IMAGE_STORAGE, STORAGE_COLUMNS, storage_totals(), table, checkpoint, **options)
 
 
 def current_space_image_counts(spark: SparkSession, table: str) -> DataFrame:
     """Current per-space image counts."""
-    return current_totals(spark, table, IMAGE_COUNT_COLUMNS)
+    return batches.current(spark, table, image_counts())
 
 
 def current_space_storage_totals(spark: SparkSession, table: str) -> DataFrame:
     """Current per-space storage totals; ``adjunct_bytes`` stays NULL while all sizes are NULL."""
-    return current_totals(spark, table, STORAGE_TOTAL_COLUMNS)
+    return batches.current(spark, table, storage_totals())
 
 
 def streaming_space_image_counts(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+import os
 from collections import Counter
 
 import duckdb
@@ -39,6 +40,8 @@ def duck_connection(source_dir: str | None = None, tables: dict[str, pa.Table] |
             con.register(name, tables[name])
         else:
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{source_dir}/{name}.parquet')")
+    if source_dir and os.path.exists(f"{source_dir}/image_writes.parquet"):
+        con.execute(f"CREATE VIEW image_writes AS SELECT * FROM read_parquet('{source_dir}/image_writes.parquet')")
     return con
 
 

@@ -8,10 +8,10 @@ import pytest
 from reckon.operators.validation import COUNTER_CHECKS, STORAGE_CHECKS, ValidationError
 from reckon.plans import checks, counters, prune, storage
 from reckon.plans.reference_sql import SQL
-from reckon.streaming import counts as streaming
+from reckon.streaming import counts as streaming, replica
 from tests.helpers import duck_connection, duck_rows, spark_rows
 
-MODULES = (storage, counters, prune, checks, streaming)
+MODULES = (storage, counters, prune, checks, streaming, replica)
 
 # Queries that write a repaired table refuse inputs that fail the checks guarding it.
 GUARDS = {

@@ -7,8 +7,9 @@ import os
 from reckon.operators.counters import space_image_counts
 from reckon.operators.storage import space_storage_totals
 from reckon.sources import read_inputs
-from reckon.streaming import counts
-from tests.helpers import as_set
+from reckon import schemas
+from reckon.streaming import counts, replica
+from tests.helpers import as_set, rows as rows_of
 
 
 def _split(spark, df, folder, parts):
@@ -82,3 +83,20 @@ def test_only_the_newest_base_and_later_parts_are_read(spark, scratch, data_dir)
     counts.start_space_image_counts(spark, source, table, f"{scratch}/checkpoint", max_files_per_trigger=1, compact_every=2).awaitTermination()
     read = {x.split("/table/")[1].rpartition("/")[0] for x in counts.current_space_image_counts(spark, table).inputFiles()}
     assert read == {"base/upto=3", "parts/after=3/batch_id=4"}
+
+
+def test_the_replica_does_not_depend_on_batches_or_order(spark, scratch):
+    # Made-up writes: an old one that arrives after a deletion, a copy, and a NULL size.
+    base = spark.createDataFrame(
+        [("a", 1, 1, 5, 1, 0), ("a", 1, 1, 5, 1, 0), ("b", 1, 1, 6, 1, 0), (None, 1, 2, 7, 1, None), (None, 1, 2, 7, 1, None), ("B", 1, 1, 8, 1, 0)],
+        "id string, customer int, space int, size long, thumbnail_size long, adjunct_size long",
+    )
+    writes = [(3, True, "a"), (1, False, "a"), (2, False, "b"), (4, False, "c"), (4, False, "c"), (6, True, "d"), (5, False, "d")]
+    rows = [(n, None, deleted, i, 2, 9, n * 10, n, None) for n, deleted, i in writes]
+    want = rows_of(("B", 1, 1, 8, 1, 0), (None, 1, 2, 7, 1, None), (None, 1, 2, 7, 1, None), ("b", 2, 9, 20, 2, None), ("c", 2, 9, 40, 4, None))
+    for name, order in (("one", rows), ("other", rows[::-1])):
+        source, table, checkpoint = (f"{scratch}/{name}-{x}" for x in ("in", "table", "checkpoint"))
+        for part in (order[:4], order[4:]):
+            spark.createDataFrame(part, schemas.IMAGE_WRITES).repartition(2).write.mode("append").parquet(source)
+            replica.start_image_writes(spark, source, table, checkpoint, max_files_per_trigger=1, compact_every=3).awaitTermination()
+        assert as_set(replica.current_image_storage(spark, base, table)) == want
