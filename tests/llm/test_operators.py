@@ -304,6 +304,66 @@ def test_model_probabilities_add_up_and_counts_are_exact(docs, rows):
     each = sum(n.values()) + len(n) + 1
     want = sorted(round(sum(math.log10((n[w] + 1) / each) for w in x), 6) for x in texts)
     assert sorted(round(x.base_score, 6) for x in scored) == want
-    lexicon = language_model.Lexicon(np.arange(5, dtype=np.uint64), np.array([9, 4, 3, 2, 1]), 19, 5, language_model.Settings())
+    endings = np.zeros((2, language_model.ENDINGS), np.int64)
+    endings[:, :5] = [9, 4, 3, 2, 1], [1] * 5
+    lexicon = language_model.Lexicon(np.arange(5, dtype=np.uint64), np.array([9, 4, 3, 2, 1]), endings, language_model.Settings(vocabulary=2))
     far, near, log_sum = language_model.Model(lexicon, language_model.Settings()).normalised()
     assert np.exp(far[2] + near[3] - log_sum[2, 3]).sum() == pytest.approx(1, abs=1e-5)
+    # Two words are classes of their own; the others' classes also leave room for an unknown word.
+    assert lexicon.divided[:6].tolist() == [1, 1, 5, 4, 3, 1]
+
+
+def test_a_training_step_follows_the_gradient():
+    r = np.random.default_rng(2)
+    endings = np.zeros((2, language_model.ENDINGS), np.int64)
+    endings[:, :6] = [[5], [1]]
+    settings = language_model.Settings(vocabulary=6, dimensions=3, noise=4)
+    lexicon = language_model.Lexicon(np.arange(6, dtype=np.uint64), np.full(6, 5), endings, settings)
+    model = language_model.Model(lexicon, settings)
+    first = language_model.ENDINGS
+    two, one, words, noise = (r.integers(first, first + 6, n) for n in (8, 8, 8, 4))
+    log_noise = np.log(settings.noise * lexicon.share)
+
+    def likelihood():
+        predicted = model.context[two] * model.place[0] + model.context[one] * model.place[1]
+        real = (predicted * model.word[words]).sum(1) + model.bias[words, 0] - log_noise[words]
+        drawn = predicted @ model.word[noise].T + model.bias[noise, 0] - log_noise[noise]
+        return -np.logaddexp(0, -real.astype(float)).sum() - np.logaddexp(0, drawn.astype(float)).sum()
+
+    slopes = []
+    for part in model.parts()[:4]:
+        slope = np.zeros_like(part)
+        for i in np.ndindex(part.shape):
+            if part.shape[0] > 2 and i[0] < first:
+                continue
+            kept = part[i]
+            part[i] = kept + 0.01
+            up = likelihood()
+            part[i] = kept - 0.01
+            slope[i], part[i] = (up - likelihood()) / 0.02, kept
+        slopes.append(slope)
+    before = [x.copy() for x in model.parts()[:4]]
+    model.train(two, one, words, noise, log_noise.astype(np.float32), 0.01)
+    for slope, old, new in zip(slopes, before, model.parts()):
+        clear = np.abs(slope) > 0.02
+        assert clear.any() and (np.sign(new - old)[clear] == np.sign(slope)[clear]).all()
+
+
+def test_the_model_learns_alike_from_few_and_many_partitions(spark):
+    # Made-up texts in which most words follow from the word before.
+    r = random.Random(12)
+    names = ["".join(r.choice("aeioukstrn") for _ in range(5)) for _ in range(60)]
+    after = {x: r.sample(names, 3) for x in names}
+    texts = []
+    for _ in range(1500):
+        text = [r.choice(names)]
+        while len(text) < 40:
+            text.append(r.choice(after[text[-1]]) if r.random() < 0.9 else f"rare{r.randint(0, 5000)}")
+            after.setdefault(text[-1], names)
+        texts.append(" ".join(text))
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    gains = []
+    for n in (1, 40):
+        scored = language_model.score_texts(docs.repartition(n), F.col("doc_id") % 5 != 0).where("doc_id % 5 = 0")
+        gains.append(scored.agg(F.sum(F.col("score") - F.col("base_score")) / F.sum("n_tokens")).first()[0])
+    assert min(gains) > 0.2 and max(gains) < 1.2 * min(gains)
