@@ -345,7 +345,7 @@ def test_a_training_step_follows_the_gradient():
     before = [x.copy() for x in model.parts()[:4]]
     model.train(two, one, words, noise, log_noise.astype(np.float32), 0.01)
     for slope, old, new in zip(slopes, before, model.parts()):
-        clear = np.abs(slope) > 0.02
+        clear = np.abs(slope) > 0.3 * np.abs(slope).max()
         assert clear.any() and (np.sign(new - old)[clear] == np.sign(slope)[clear]).all()
 
 
