@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -13,6 +15,8 @@ from reckon.sources.sinks import work_dir, write_and_read
 FILTER_BITS = 1 << 23
 #: The most values of a key whose rows are joined by a broadcast.
 HUBS = 1 << 16
+#: Links that are joined up within one task.
+TOGETHER = 1 << 20
 
 
 def look_up(rows: DataFrame, found: DataFrame, key: str, total: int) -> DataFrame:
@@ -31,15 +35,19 @@ def look_up(rows: DataFrame, found: DataFrame, key: str, total: int) -> DataFram
 def components(links: DataFrame) -> DataFrame:
     """The component of each node: ``node`` and ``root``, the least node of its component.
 
-    ``links`` has two columns of one orderable type, without NULLs. Every round links the
-    neighbours of each node to the least of them, first the greater ones and then the
-    others, until only stars are left; that takes few rounds even for long chains. Each
-    round is written to the shared work folder. Nodes without links are left out.
+    ``links`` has two columns of integers without NULLs. Tasks first join up a bounded
+    number of links each. If there are several, every round then links the neighbours of
+    each node to the least of them, first the greater ones and then the others, until only
+    stars are left; that takes few rounds even for long chains. Each round is written to
+    the shared work folder. Nodes without links are left out.
     """
     folder = work_dir(links.sparkSession, "components")
     a, b = links.columns
-    stars = links.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("root")).where("node <> root").distinct()
-    stars, before, level = write_and_read(stars, f"{folder}/0"), None, 0
+    links = write_and_read(links.select(F.col(a).alias("node"), F.col(b).alias("root")).where("node <> root").distinct(), f"{folder}/links")
+    tasks = max(1, -(-links.count() // TOGETHER))
+    stars, before, level = write_and_read(links.repartition(tasks).mapInArrow(_joined, "node long, root long"), f"{folder}/0"), None, 0
+    if tasks == 1:
+        return stars
     held = F.count(F.lit(1)).alias("held")
     while (now := _content(stars)) != before:
         before, level = now, level + 1
@@ -54,6 +62,24 @@ def components(links: DataFrame) -> DataFrame:
     return stars
 
 
+def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The nodes of all links in a task, each with the least node that it is joined to there."""
+    found = [np.stack([x.to_numpy() for x in batch.columns]) for batch in batches if len(batch)]
+    if not found:
+        return
+    nodes, places = np.unique(np.concatenate(found, axis=1), return_inverse=True)
+    one, other = places.reshape(2, -1)
+    root, before = np.arange(len(nodes)), None
+    # The greater root of each link is put below the lesser one, until no link has two.
+    while before is None or (root != before).any():
+        before = root.copy()
+        np.minimum.at(root, np.maximum(root[one], root[other]), np.minimum(before[one], before[other]))
+        while (root != root[root]).any():
+            root = root[root]
+    below = root != np.arange(len(nodes))
+    yield pa.record_batch([pa.array(nodes[below]), pa.array(nodes[root[below]])], names=["node", "root"])
+
+
 def _content(links: DataFrame) -> tuple:
     """A count and a checksum by which two sets of links can be compared."""
     return tuple(links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("node", "root").cast("decimal(38,0)"))).first())

@@ -13,7 +13,7 @@ import zstandard
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from reckon.llm import bpe, fingerprints, language, language_model, lines, mixing, near_duplicates, quality, repeats, token_counts
+from reckon.llm import bpe, fingerprints, graph, language, language_model, lines, mixing, near_duplicates, quality, repeats, token_counts
 from reckon.llm.text import documents, folded_words, shingles
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size string, key string, n string, copies string, node string"
@@ -109,6 +109,17 @@ def test_groups_match_all_pairs_with_and_without_meeting_first(spark, monkeypatc
     assert {x.doc_id: x.component_id for x in found} == dict(enumerate(least))
 
 
+@pytest.mark.parametrize("together", [1 << 20, 40])
+def test_components_of_chains_stars_and_pairs(spark, monkeypatch, together):
+    monkeypatch.setattr(graph, "TOGETHER", together)
+    r = random.Random(together)
+    links = [(i, i + 1) for i in range(60)] + [(1000, i) for i in range(600, 1000)] + [(2000 + 2 * i, 2001 + 2 * i) for i in range(30)] + [(5, 5)]
+    links = [x[:: r.choice([1, -1])] for x in r.sample(links, len(links))]
+    found = graph.components(spark.createDataFrame(links, "a long, b long")).collect()
+    want = {i: 0 for i in range(1, 61)} | {i: 600 for i in range(601, 1001)} | {2001 + 2 * i: 2000 + 2 * i for i in range(30)}
+    assert {x.node: x.root for x in found} == want and len(found) == len(want)
+
+
 def test_rows_with_one_id_or_none_are_compared_by_their_own_texts(spark):
     def changed(text, place):
         return " ".join("changed" if i == place else w for i, w in enumerate(text.split(" ")))
