@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reckon.sources.sinks import work_dir, write_and_read
 
+#: Whether Spark removes a query's shuffle files when it ends.
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 class Scratch:
     """Tables in a new folder of their own under the session's shared work folder.
@@ -20,8 +23,17 @@ class Scratch:
         self._written: set[str] = set()
 
     def write(self, df: DataFrame, name: str) -> DataFrame:
-        """Write a table and return it read back; ``name`` must be new."""
-        out = write_and_read(df, f"{self._folder}/{name}")
+        """Write a table and return it read back; ``name`` must be new.
+
+        Nothing reads the shuffle files behind it afterwards, so they go at once.
+        """
+        conf = self._spark.conf
+        before = conf.get(_CLEANUP, None)
+        conf.set(_CLEANUP, "true")
+        try:
+            out = write_and_read(df, f"{self._folder}/{name}")
+        finally:
+            conf.unset(_CLEANUP) if before is None else conf.set(_CLEANUP, before)
         self._written.add(name)
         return out
 

@@ -13,7 +13,7 @@ import zstandard
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from reckon.llm import bpe, fingerprints, graph, language, language_model, lines, mixing, near_duplicates, quality, repeats, token_counts
+from reckon.llm import bpe, fingerprints, graph, language, language_model, lines, mixing, near_duplicates, quality, repeats, scratch, token_counts
 from reckon.llm.text import documents, folded_words, shingles
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size string, key string, n string, copies string, node string"
@@ -90,6 +90,34 @@ def test_near_duplicates_match_all_pairs(docs, rows):
     assert {x.doc_id: (x.n_shingles, x.component_id) for x in found} == {i: (len(known[i]), least[i]) for i in known}
 
 
+def test_sketches_rule_out_no_similar_pair_and_most_others():
+    r = np.random.default_rng(5)
+    sets = []
+    for size in (1, 2, 5, 30, 500, 520, 20_000):
+        base = r.integers(0, 1 << 63, size, dtype=np.uint64)
+        for share in (0, 0.02, 0.1, 0.11, 0.12, 0.2, 0.5):
+            new = r.integers(0, 1 << 63, int(share * size), dtype=np.uint64)
+            sets.append(np.unique(np.concatenate([base[len(new) :], new])))
+            sets.append(np.unique(np.concatenate([base, new])))
+    texts = [(i, len(x), near_duplicates.parity_sketch(x)) for i, x in enumerate(sets)]
+    found = {*near_duplicates.may_be_similar(texts, texts)}
+    pairs = [(i, j) for i in range(len(sets)) for j in range(len(sets)) if i != j]
+    similar = {(i, j) for i, j in pairs if near_duplicates.jaccard_reaches(sets[i], sets[j], 80)}
+    assert similar <= found and len(found) < len(similar) + len(pairs) // 10
+    assert not [*near_duplicates.may_be_similar([(0, *x[1:]) for x in texts], [(0, *x[1:]) for x in texts])]
+
+
+def test_scratch_drops_only_its_own_tables(spark):
+    made = scratch.Scratch(spark, "tables")
+    before = spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled", None)
+    first = made.write(spark.range(9).groupBy("id").count(), "first")
+    second = made.write(first.select("count").distinct(), "second")
+    made.drop("first")
+    assert second.count() == 1 and spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled", None) == before
+    with pytest.raises(KeyError):
+        made.drop("first")
+
+
 @pytest.mark.parametrize("few", [0, 1 << 40])
 def test_groups_match_all_pairs_with_and_without_meeting_first(spark, monkeypatch, few):
     monkeypatch.setattr(near_duplicates, "BLOCK", 8)
