@@ -9,7 +9,9 @@ occur once, which are most, are left out before any text is shuffled.
 A passage that very many documents share would bring all their segments to one task. The
 segments of such an anchor are split into their 200-byte strings, each with a hash of its
 own; those that occur once are left out, and a task sends no string more than twice,
-since further copies of it are known to be repeats.
+since further copies of it are known to be repeats. Such anchors are known by filters of
+a fixed size. An anchor that these take for a common one by mistake is split as well, in
+every task alike, which costs time but changes no result.
 
 For the segments of a task an enhanced suffix array is built: the sorted suffixes and
 the length each has in common with the one before. A scan with a stack visits its
@@ -43,8 +45,10 @@ _REMEMBERED = 1 << 18
 #: Bytes of suffixes that are copied to be compared; where they take more, as in long
 #: periodic runs, suffixes are sorted by their places.
 _COPIED = 1 << 26
-#: Bits of the filter of repeated anchors, 8 MB.
+#: Bits of each filter of anchors or strings, 8 MB.
 _FILTER_BITS = 1 << 26
+#: The first bit of an anchor's hash that each of the two filters of common anchors looks at.
+_LOOKED_AT = (0, 26)
 _ODD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
 
 
@@ -215,7 +219,18 @@ def _sent_twice(sent: dict[bytes, int], data: bytes) -> bool:
     return before == 2
 
 
-def _common_strings(docs: DataFrame, common, length: int) -> DataFrame:
+def _common_anchors(anchors: DataFrame) -> list:
+    """Broadcast filters of the anchors in ``anchors``, for :func:`_is_common`."""
+    return [set_filter(anchors.select(F.shiftright("anchor", first).alias("bits")), _FILTER_BITS) for first in _LOOKED_AT]
+
+
+def _is_common(common: list, anchors: np.ndarray) -> np.ndarray:
+    """Which anchors all filters hold; always true for those that were put in."""
+    values = anchors.view(np.int64)
+    return np.logical_and.reduce([in_filter(held.value, values >> first) for held, first in zip(common, _LOOKED_AT)])
+
+
+def _common_strings(docs: DataFrame, common: list, length: int) -> DataFrame:
     """``string``: hashes of the strings that occur twice or more in segments of ``common`` anchors."""
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -224,7 +239,7 @@ def _common_strings(docs: DataFrame, common, length: int) -> DataFrame:
             for text in batch["text"]:
                 text = (text.as_py() or "").encode()
                 anchors, starts, counts, _ = segments(np.frombuffer(text, np.uint8), length)
-                held, found = np.flatnonzero(np.isin(anchors, common.value)), []
+                held, found = np.flatnonzero(_is_common(common, anchors)), []
                 for start, n in zip(starts[held].tolist(), counts[held].tolist()):
                     data = text[start : start + n + length - 1]
                     if not _sent_twice(sent, data):
@@ -251,9 +266,8 @@ def pieces(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     anchors = docs.select(F.explode(F.arrow_udf(listed, "array<long>")("text")).alias("anchor")).groupBy("anchor").count().where("count > 1")
     anchors = write_and_read(anchors, f"{work_dir(docs.sparkSession, 'repeats')}/anchors")
     several = set_filter(anchors.select("anchor"), _FILTER_BITS)
-    many = anchors.where(F.col("count") > _MEETING).select("anchor").toArrow()["anchor"].to_numpy().view(np.uint64)
-    common = docs.sparkSession.sparkContext.broadcast(many)
-    strings = set_filter(_common_strings(docs, common, length), _FILTER_BITS) if len(many) else None
+    common = _common_anchors(anchors.where(F.col("count") > _MEETING))
+    strings = set_filter(_common_strings(docs, common, length), _FILTER_BITS) if common[0].value.any() else None
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         whole: dict[bytes, int] = {}
@@ -264,7 +278,7 @@ def pieces(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                 text = (text.as_py() or "").encode()
                 anchors, starts, counts, _ = segments(np.frombuffer(text, np.uint8), length)
                 held = np.flatnonzero(in_filter(several.value, anchors))
-                split = np.isin(anchors[held], common.value).tolist()
+                split = _is_common(common, anchors[held]).tolist()
                 for anchor, start, n, apart in zip(anchors[held].view(np.int64).tolist(), starts[held].tolist(), counts[held].tolist(), split):
                     stop = start + n + length - 1
                     data = text[start:stop]

@@ -78,6 +78,33 @@ def test_parts_add_up_to_the_tokens_of_the_whole(docs):
             assert sum(x.part_tokens) == pytest.approx(whole[x.doc_id, x.text])
 
 
+def test_tokens_that_cross_a_boundary_go_where_the_rule_says(spark):
+    texts = ["An example of unbelievable words\nin two lines", "日本語 🙂 text", "x" * 40, ""]
+    made = [([text[:cut], None, text[cut : cut + 3], text[cut + 3 :]],) for text in texts for cut in (1, 5, 12)]
+    docs = spark.createDataFrame(made, "parts array<string>").coalesce(1)
+    codec, crossed = Tokenizer.from_file(bpe.vocabulary_file()), 0
+    own = bpe.Codec(open(bpe.vocabulary_file(), encoding="utf-8").read())
+    want = {rule: [] for rule in token_counts.RULES}
+    for (parts,) in made:
+        # The part of each byte, and the bytes of each token one after the other.
+        owner = [i for i, x in enumerate(parts) for _ in (x or "").encode()]
+        counts, at = {rule: [0.0] * len(parts) for rule in want}, 0
+        for token in codec.encode("".join(x or "" for x in parts), add_special_tokens=False).ids:
+            held = owner[at : at + len(own.tokens[token])]
+            at += len(held)
+            crossed += held[0] != held[-1]
+            counts["first"][held[0]] += 1
+            counts["last"][held[-1]] += 1
+            for i in held:
+                counts["share"][i] += 1 / len(held)
+        for rule, x in counts.items():
+            want[rule].append(x)
+    assert crossed > 5 and want["first"] != want["last"]
+    for rule, counts in want.items():
+        found = [x.part_tokens for x in token_counts.count_tokens(docs, F.col("parts"), rule).collect()]
+        assert [pytest.approx(x) for x in counts] == found
+
+
 def test_near_duplicates_match_all_pairs(docs, rows):
     known = {x[0]: set(shingles(x[1]).tolist()) for x in rows if x[0] is not None}
     least = {i: i for i in known}
@@ -190,6 +217,19 @@ def test_a_passage_of_very_many_documents_is_dealt_to_many_tasks(spark, docs, ro
     assert_repeats_match(docs, rows)
 
 
+def test_anchors_taken_for_common_ones_by_mistake_change_no_result(spark, docs, rows, monkeypatch):
+    # 20,000 other anchors fill nearly half of each filter.
+    others = spark.range(20_000).select(F.xxhash64("id").alias("anchor"))
+    filters = repeats._common_anchors
+    monkeypatch.setattr(repeats, "_FILTER_BITS", 1 << 15)
+    monkeypatch.setattr(repeats, "_common_anchors", lambda own: filters(own.select("anchor").unionByName(others)))
+    hashes = np.random.default_rng(3).integers(0, 1 << 64, 2000, dtype=np.uint64)
+    own = spark.createDataFrame([(x,) for x in hashes[:200].view(np.int64).tolist()], "anchor long")
+    found = repeats._is_common(repeats._common_anchors(own), hashes)
+    assert found[:200].all() and 100 < found[200:].sum() < 900
+    assert_repeats_match(docs, rows)
+
+
 def test_repeats_of_a_suffix_array():
     # suffixes of two texts: the longer repeat comes first; one with equal left bytes isn't maximal
     assert [*repeats.maximal_repeats([0, 5, 3, 0, 4], [1, 2, 1, 7, 7], 3)] == [(5, 0, 1), (3, 0, 2)]
@@ -303,6 +343,26 @@ def test_quality_counts():
     assert found["base_failed"] and not found["kept"]
 
 
+def test_incompressible_texts_are_rejected():
+    # Made-up noise: random letters and digits in words, alone or within prose.
+    r, compress = random.Random(9), zstandard.ZstdCompressor(level=3).compress
+    noise = " ".join("".join(r.choice("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789") for _ in range(30)) for _ in range(600))
+    for text in (noise[:1500], noise, prose(70, 600) + noise):
+        found = quality.measure(text, quality.Rules(), compress)
+        assert not found["base_failed"] and not found["kept"]
+
+
+def test_repeated_words_match_a_count_of_all_windows():
+    r = random.Random(10)
+    for n in (0, 2, 3, 40, 200):
+        found = [r.choice([b"a", b"b", b"c"]) for _ in range(n)]
+        for width in (3, 5):
+            windows = [tuple(found[i : i + width]) for i in range(n - width + 1)]
+            times = Counter(windows)
+            held = {j for i, x in enumerate(windows) if times[x] > 1 for j in range(i, i + width)}
+            assert quality.repeated_words(found, width) == len(held)
+
+
 def test_long_clean_texts_are_kept():
     # Made-up prose whose ratios are those of legal texts and of books of several MB.
     r = random.Random(8)
