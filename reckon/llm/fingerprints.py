@@ -8,16 +8,15 @@ A text with fewer than k shingles is kept whole, and all of these are then exact
 
 from __future__ import annotations
 
-import base64
-import hashlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reckon.llm.text import documents, shingles
+from reckon.llm.text import shingles
 
 K = 256
 #: Bytes that are kept of each hash.
@@ -92,65 +91,24 @@ def merge_fingerprints(parts: DataFrame, by: str, name: str = "fingerprint", k:
     return parts.select(by, name).mapInArrow(merged, schema).repartition(by).mapInArrow(merged, schema)
 
 
-def with_next(docs: DataFrame, ranges: int | None = None) -> DataFrame:
-    """``docs`` (``doc_id``, ``text``) sorted within ranges of ids, so that each row's successor follows it.
+def compare_texts(docs: DataFrame, text: str, others: list[str], name: str = "compared", k: int = K) -> DataFrame:
+    """``docs`` with the fingerprint of string column ``text`` compared with those of columns ``others``.
 
-    Returns ``range``, ``ahead``, ``doc_id`` and ``text``, each range sorted in one task.
-    The first row of the next range is repeated at the end of a range, marked ``ahead``;
-    after the last range comes the first document. NULL ids come first and equal ids
-    are sorted by text.
+    Adds a struct column ``name``: ``fingerprint``, ``n_shingles`` (estimated number of
+    distinct ones), and for each of ``others`` in order its fingerprint in array
+    ``others`` and the estimated resemblance in array ``resemblances``. A NULL text is empty.
     """
-    spark = docs.sparkSession
-    ranges = ranges or 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    key = F.coalesce("doc_id", F.lit(-(1 << 63)))
-    ids = docs.select(key.alias("key"))
-    bounds = np.array(ids.approxQuantile("key", np.linspace(0, 1, ranges + 1)[1:-1].tolist(), 0.25 / ranges), float)
-    place = F.arrow_udf(lambda x: pa.array(np.searchsorted(bounds, x.to_numpy(zero_copy_only=False).astype(float), "right"), pa.int64()), "long")
-    # One row for each range.
-    firsts = [tuple(x) for x in ids.groupBy(place("key").alias("range")).agg(F.min("key").alias("key")).orderBy("range").collect()]
-    before = [(first, firsts[i - 1][0]) for i, (_, first) in enumerate(firsts)]
-    starts = spark.createDataFrame(before, "_first long, _before long")
-    placed = docs.select("doc_id", "text", key.alias("_key"), place(key).alias("_range")).join(F.broadcast(starts), F.col("_key") == F.col("_first"), "left")
-    own = F.struct(F.col("_range").alias("range"), F.lit(False).alias("ahead"))
-    extra = F.struct(F.col("_before").alias("range"), F.lit(True).alias("ahead"))
-    rows = placed.select(F.explode(F.when(F.col("_before").isNull(), F.array(own)).otherwise(F.array(own, extra))).alias("at"), "_key", "doc_id", "text")
-    rows = rows.select("at.range", "at.ahead", "_key", "doc_id", "text")
-    return rows.repartitionById(ranges, F.col("range").cast("int")).sortWithinPartitions("range", "ahead", "_key", "text").drop("_key")
-
-
-_RESULT = pa.schema(
-    [("doc_id", pa.int64()), ("n_chars", pa.int64()), ("edited_sha256", pa.string()), ("fingerprint", pa.string())]
-    + [("edited_fingerprint", pa.string()), ("near_edited", pa.float64()), ("near_next", pa.float64()), ("n_shingles", pa.float64())]
-)
-
-
-def compare_edited(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare each document with its edited text and its successor; rows as from :func:`with_next`."""
-    held = None
-    for batch in batches:
+
+    @F.arrow_udf("fingerprint binary, n_shingles double, others array<binary>, resemblances array<double>")
+    def compared(*columns: pa.Array) -> pa.Array:
+        # Versions of a text tend to stand near each other, so the last few are remembered.
+        known = lru_cache(2 * len(columns))(lambda value: sketch(value, k))
         out = []
-        for place, ahead, doc_id, text in zip(*(x.to_pylist() for x in batch.columns)):
-            text = text or ""
-            now = place, ahead, doc_id, text, sketch(text)
-            if held and held[0] == place and not held[1]:
-                _, _, before_id, before, own = held
-                cut = len(before) // 4
-                edited = before[: len(before) - cut] + text[:cut]
-                other = sketch(edited)
-                shown = (base64.b64encode(x).decode() for x in (own, other))
-                out.append((before_id, len(before), hashlib.sha256(edited.encode()).hexdigest(), *shown, resemblance(own, other), resemblance(own, now[4]), distinct_shingles(own)))
-            held = now
-        if out:
-            yield pa.record_batch([pa.array(x, kind) for x, kind in zip(zip(*out), _RESULT.types)], schema=_RESULT)
-
-
-def edit_resemblance(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every document's fingerprint, beside that of its text with the last quarter replaced.
-
-    The last quarter of the characters gives way to the beginning of the next document
-    by id; ``near_edited`` and ``near_next`` estimate how much the document resembles
-    the edited text and the next document.
-    """
-    kinds = {pa.int64(): "long", pa.string(): "string", pa.float64(): "double"}
-    schema = ", ".join(f"{x.name} {kinds[x.type]}" for x in _RESULT)
-    return with_next(documents(spark, source_dir).select("doc_id", "text")).mapInArrow(compare_edited, schema)
+        for own, *rest in zip(*columns):
+            first, *found = (known(x.as_py() or "") for x in (own, *rest))
+            out.append((first, distinct_shingles(first, k), found, [resemblance(first, x, k) for x in found]))
+        kinds = [pa.binary(), pa.float64(), pa.list_(pa.binary()), pa.list_(pa.float64())]
+        columns = [pa.array(x, kind) for x, kind in zip([*zip(*out)] or [()] * 4, kinds)]
+        return pa.StructArray.from_arrays(columns, ["fingerprint", "n_shingles", "others", "resemblances"])
+
+    return docs.withColumn(name, compared(*map(F.col, (text, *others))))

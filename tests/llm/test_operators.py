@@ -389,11 +389,18 @@ def test_fingerprints_of_parts_give_that_of_the_whole(spark):
     assert {r.part: bytes(r.fingerprint) for r in fingerprints.merge_fingerprints(parts, "part").collect()} == {"k": both, None: x}
 
 
-def test_successors_over_ranges(spark):
-    docs = spark.createDataFrame([(3 * i, f"text {i} " * 9) for i in range(100)], "doc_id long, text string").repartition(5)
-    found = fingerprints.with_next(docs, 7).collect()
-    after = {a.doc_id: b.doc_id for a, b in zip(found, found[1:]) if a.range == b.range and not a.ahead}
-    assert after == {3 * i: 3 * (i + 1) % 300 for i in range(100)}
+def test_texts_are_compared_by_their_shingles(docs, rows):
+    # Every other column of the table is compared too; all but the text are short.
+    found = fingerprints.compare_texts(docs.withColumn("upper", F.upper("text")), "text", ["upper", "source"]).collect()
+    assert len(found) == len(rows)
+    for x in found:
+        own, source = ({*shingles(value).tolist()} for value in (x.text, x.source))
+        each = x.compared
+        assert each.fingerprint == fingerprints.sketch(x.text)
+        assert [*each.others] == [fingerprints.sketch((x.text or "").upper()), fingerprints.sketch(x.source)]
+        if len(own) < fingerprints.K:
+            assert each.n_shingles == len(own)
+            assert each.resemblances[1] == (len(own & source) / len(own | source) if own | source else 1)
 
 
 def test_model_probabilities_add_up_and_counts_are_exact(docs, rows):
