@@ -54,7 +54,7 @@ def docs(spark, rows):
         lambda d: language_model.score_texts(d, F.lit(True)),
         fingerprints.fingerprint,
         lambda d: token_counts.count_tokens(d, F.array("text", "lang")),
-        lambda d: fingerprints.with_next(d).where("not ahead"),
+        lambda d: fingerprints.compare_texts(d, "text", ["source", "lang"]),
     ],
 )
 def test_every_row_has_one_result_and_an_empty_table_none(docs, rows, operator):
