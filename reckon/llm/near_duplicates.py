@@ -15,6 +15,7 @@ both prefixes is either within a group already or compared.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import groupby
@@ -22,7 +23,7 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reckon.llm.graph import components, look_up, may_hold, set_filter
@@ -40,33 +41,64 @@ MEETING = 2048
 SKETCH_BITS = 1 << 15
 #: The most prefix shingles that two texts may be asked to share.
 MOST_SHARED = 32
-#: One document in so many is used to estimate how frequent shingles are. The estimate
-#: orders the shingles and so the cost; the result is the same with any order.
-SAMPLED = 16
+#: Shingles are counted by part of their hash, in so many cells.
 _CELLS = 1 << 21
+#: Cells whose counts are added up together.
+_ADDED = 1 << 11
 
 
-def frequencies(docs: DataFrame, scratch: Scratch):
-    """A broadcast table of the estimated frequency of shingles, by part of their hash.
+def read_shingles(docs: DataFrame, scratch: Scratch):
+    """The ``doc_id``, ``row``, number ``n`` of shingles and ``key`` of their set for each
+    document, and a broadcast table of how frequent the shingles of all texts are.
 
-    It holds base-2 logarithms, and 0 for shingles that count as rare. Its size is fixed,
-    so in a larger corpus a shingle must be more frequent to be in it.
+    The table holds base-2 logarithms by part of a shingle's hash, and 0 for shingles that
+    count as rare. Its size is fixed: in a larger corpus more rare shingles fall on each cell,
+    so what most cells hold is taken off, and a shingle must be more frequent to stand out.
     """
-    listed = F.arrow_udf(lambda x: pa.array([shingles(t.as_py()).view(np.int64) for t in x], pa.list_(pa.int64())), "array<long>")
-    some = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLED)) == 0).select(F.explode(listed("text")).alias("shingle"))
-    often = some.groupBy("shingle").count().where("count > 1")
-    level = F.floor(F.log2(F.col("count") * SAMPLED)).cast("int")
-    often = scratch.write(often.select(F.pmod("shingle", F.lit(_CELLS)).alias("cell"), level.alias("level")), "frequencies")
-    recorded, least = 0, 64
-    for found, n in sorted(often.groupBy("level").count().collect(), reverse=True):
-        recorded += n
-        if recorded > _CELLS // 4:
-            break
-        least = found
-    cells = often.where(F.col("level") >= least).groupBy("cell").agg(F.max("level").alias("level")).toArrow()
-    table = np.zeros(_CELLS, np.uint8)
-    table[cells["cell"].to_numpy()] = cells["level"].to_numpy()
-    return docs.sparkSession.sparkContext.broadcast(table)
+    ids = docs.select("doc_id").schema["doc_id"].dataType.simpleString()
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(_CELLS, np.uint32)
+        for batch in batches:
+            sizes, keys = [], []
+            for text in batch["text"]:
+                own = shingles(text.as_py())
+                np.add.at(counts, own % np.uint64(_CELLS), np.uint32(1))
+                sizes.append(len(own))
+                keys.append(set_key(own))
+            none = [pa.nulls(len(batch), x) for x in (pa.int32(), pa.binary())]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["row"], pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), *none], names)
+            id_type = batch["doc_id"].type
+        if counts.any():
+            parts = [x.tobytes() for x in counts.reshape(-1, _ADDED)]
+            none = [pa.nulls(len(parts), x) for x in (id_type, *[pa.int64()] * 3)]
+            yield pa.RecordBatch.from_arrays([*none, pa.array(range(len(parts)), pa.int32()), pa.array(parts)], names)
+
+    def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = defaultdict(lambda: np.zeros(_ADDED, np.int64))
+        for batch in batches:
+            for part, counts in zip(*batch.columns):
+                sums[part.as_py()] += np.frombuffer(counts.as_buffer(), np.uint32)
+        if sums:
+            yield pa.record_batch([pa.array(sums, pa.int32()), pa.array([x.tobytes() for x in sums.values()])], names=["part", "counts"])
+
+    names = ["doc_id", "row", "n", "key", "part", "counts"]
+    read = docs.select("doc_id", _row().alias("row"), "text").mapInArrow(counted, f"doc_id {ids}, row long, n long, key long, part int, counts binary")
+    read = scratch.write(read, "read")
+    signs = scratch.write(read.where("part is null").drop("part", "counts"), "signs")
+    sums = np.zeros((_CELLS // _ADDED, _ADDED), np.int64)
+    for part, counts in read.where("part is not null").select("part", "counts").repartition("part").mapInArrow(added, "part int, counts binary").collect():
+        sums[part] = np.frombuffer(counts, np.int64)
+    scratch.drop("read")
+    usual = np.median(sums)
+    # Rare shingles alone seldom fill a cell by more than this.
+    often = np.where(sums > usual + 4 * np.sqrt(usual), sums - usual, 1)
+    return signs, docs.sparkSession.sparkContext.broadcast(np.log2(often).astype(np.uint8).ravel())
+
+
+def set_key(own: np.ndarray) -> int | None:
+    """A hash of a sorted shingle set; none if it is empty."""
+    return xxhash.xxh64_intdigest(own.tobytes()) - (1 << 63) if len(own) else None
 
 
 def prefix(own: np.ndarray, table: np.ndarray, percent: int = PERCENT) -> tuple[np.ndarray, int]:
@@ -74,7 +106,7 @@ def prefix(own: np.ndarray, table: np.ndarray, percent: int = PERCENT) -> tuple[
     n = len(own)
     if not n:
         return own, 1
-    often = table[own.view(np.int64) % _CELLS]
+    often = table[own % np.uint64(_CELLS)]
     order = np.lexsort((own, often))
     least = -(-percent * n // 100)  # shingles that any similar set has in common with it
     shared = np.arange(1, min(MOST_SHARED, least) + 1)
@@ -192,12 +224,18 @@ def _texts(docs: DataFrame, signs: DataFrame, held: DataFrame) -> DataFrame:
     return wanted.dropDuplicates(["row"]).join(rows, "row").select("key", "text", sketch("text").alias("sketch"))
 
 
-def _with_partners(held: DataFrame) -> DataFrame:
-    """The shingles that several texts hold, of texts that hold enough of them for a link."""
-    each = held.groupBy("shingle").agg(F.count(F.lit(1)).alias("held"), F.min("need").alias("least")).where("held > 1")
-    shared = look_up(held, each, "shingle", held.count())
-    enough = shared.groupBy("key").agg(F.count(F.lit(1)).alias("shared"), F.min(F.least("need", "least")).alias("least")).where("shared >= least")
-    return shared.drop("least").join(enough.select("key"), "key", "left_semi")
+def _with_partners(prefixes: DataFrame) -> DataFrame:
+    """The prefix shingles that several texts hold, of texts that hold enough of them for a link.
+
+    One shuffle brings the holders of a shingle together, however many shingles there are.
+    """
+    held = prefixes.select(F.explode("prefix").alias("shingle"), "key", "need", "n")
+    same, own = Window.partitionBy("shingle"), Window.partitionBy("key")
+    held = held.withColumns({"first": F.min("key").over(same), "last": F.max("key").over(same), "least": F.min("need").over(same)})
+    # Copies have one key.
+    held = held.where("first <> last").drop("first", "last").distinct()
+    held = held.withColumns({"shared": F.count(F.lit(1)).over(own), "least": F.min(F.least("need", "least")).over(own)})
+    return held.where("shared >= least").select("shingle", "key", "need", "n")
 
 
 def _pairs_left(held: DataFrame) -> int:
@@ -213,8 +251,8 @@ def _meet(held: DataFrame, texts: DataFrame, turn: int, total: int, percent: int
     every text goes to the one that most of its shingles name, if that is in another group.
     """
     order = F.struct(F.xxhash64(F.lit(turn), F.col("key")), F.col("key").alias("centre"), F.col("root").alias("other"))
-    first = held.groupBy("shingle").agg(F.min(order).alias("first"), F.count(F.lit(1)).alias("held")).select("shingle", "first.centre", "first.other", "held")
-    offers = look_up(held, first, "shingle", total).where("root <> other").groupBy("key", "centre").count()
+    first = F.min(order).over(Window.partitionBy("shingle"))
+    offers = held.select("key", "root", first.alias("first")).select("key", "root", "first.centre", "first.other").where("root <> other").groupBy("key", "centre").count()
     chosen = offers.groupBy("key").agg(F.max_by("centre", F.struct("count", "centre")).alias("centre"))
     around = chosen.groupBy("centre").agg(F.count(F.lit(1)).alias("held")).withColumn("blocks", F.ceil(F.col("held") / BLOCK).cast("int"))
     met = look_up(chosen, around, "centre", total).select("centre", F.pmod(F.xxhash64("key"), "blocks").alias("block"), "key")
@@ -240,10 +278,10 @@ def _compare_groups(held: DataFrame, texts: DataFrame, total: int, percent: int,
     that they differ too much are left out. Texts around one centre are split into blocks,
     those of its largest group apart from the others, as they needn't meet each other.
     """
-    many = F.count(F.lit(1)).alias("held")
-    first = F.min(F.struct(F.xxhash64("key"), "key"))["key"].alias("centre")
-    named = held.groupBy("shingle").agg(first, F.min("root").alias("least"), F.max("root").alias("most"), many).where("least <> most").drop("least", "most")
-    own = look_up(held, named, "shingle", total).groupBy("centre", "key")
+    same = Window.partitionBy("shingle")
+    first = F.min(F.struct(F.xxhash64("key"), "key")).over(same)["key"]
+    named = held.withColumns({"centre": first, "least": F.min("root").over(same), "most": F.max("root").over(same)}).where("least <> most")
+    own = named.groupBy("centre", "key")
     own = scratch.write(own.agg(F.first("root").alias("root"), F.first("need").alias("need"), F.first("n").alias("n"), F.collect_list("shingle").alias("shingles")), "around")
 
     around = own.groupBy("centre", "root").count().groupBy("centre").agg(F.max_by("root", F.struct("count", "root")).alias("largest"), F.max("count").alias("most"), F.sum("count").alias("held"))
@@ -287,7 +325,7 @@ def _compare_groups(held: DataFrame, texts: DataFrame, total: int, percent: int,
 def _grouped_rows(docs: DataFrame, percent: int) -> DataFrame:
     """:func:`near_duplicate_groups` with the ``row`` of each document."""
     scratch = Scratch(docs.sparkSession, "near-duplicates")
-    table = frequencies(docs, scratch)
+    signs, table = read_shingles(docs, scratch)
 
     @F.arrow_udf("n long, key long, need long, prefix array<long>")
     def signed(texts: pa.Array) -> pa.Array:
@@ -295,24 +333,14 @@ def _grouped_rows(docs: DataFrame, percent: int) -> DataFrame:
         for text in texts:
             own = shingles(text.as_py())
             sizes.append(len(own))
-            keys.append(xxhash.xxh64_intdigest(own.tobytes()) - (1 << 63) if len(own) else None)
+            keys.append(set_key(own))
             start, need = prefix(own, table.value, percent)
             needs.append(need)
             prefixes.append(start.view(np.int64))
         columns = [pa.array(x, pa.int64()) for x in (sizes, keys, needs)] + [pa.array(prefixes, pa.list_(pa.int64()))]
         return pa.StructArray.from_arrays(columns, ["n", "key", "need", "prefix"])
 
-    prefixes = scratch.write(docs.select("doc_id", _row().alias("row"), signed("text").alias("x")).select("doc_id", "row", "x.*"), "prefixes")
-    signs = scratch.write(prefixes.drop("need", "prefix"), "signs")
-    held = prefixes.where("key is not null").select(F.explode("prefix").alias("shingle"), "key", "need", "n")
-    # Copies count here too, so that only shingles are shuffled; the next step tells them apart.
-    several = scratch.write(held.groupBy("shingle").count().where("count > 1").select("shingle"), "several")
-    held = held.where(may_hold(set_filter(several), F.col("shingle"))).distinct().join(several, "shingle", "left_semi")
-    held = scratch.write(held, "held")
-    scratch.drop("prefixes")
-    scratch.drop("several")
-    held = scratch.write(_with_partners(held), "partners")
-    scratch.drop("held")
+    held = scratch.write(_with_partners(docs.select(signed("text").alias("x")).select("x.*")), "partners")
     signed_rows = signs.where("key is not null")
     texts = scratch.write(_texts(docs, signed_rows, held), "texts")
 

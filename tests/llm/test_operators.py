@@ -117,6 +117,19 @@ def test_near_duplicates_match_all_pairs(docs, rows):
     assert {x.doc_id: (x.n_shingles, x.component_id) for x in found} == {i: (len(known[i]), least[i]) for i in known}
 
 
+def test_shingles_of_every_text_are_counted(spark):
+    texts = [f"{prose(60, 30)} {prose(70 + i // 2, 30)} {prose(90 + i, 30)}" for i in range(12)] + ["", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    signs, table = near_duplicates.read_shingles(docs, scratch.Scratch(spark, "counts"))
+    counts = Counter(x for text in texts for x in shingles(text).tolist())
+    cells = Counter()
+    for x, n in counts.items():
+        cells[x % len(table.value)] += n
+    assert {*counts.values()} >= {1, 2, 12}
+    assert {i: int(table.value[i]) for i in cells} == {i: int(math.log2(n)) for i, n in cells.items()}
+    assert sorted((x.doc_id, x.n) for x in signs.collect()) == [(i, len(shingles(x))) for i, x in enumerate(texts)]
+
+
 def test_sketches_rule_out_no_similar_pair_and_most_others():
     r = np.random.default_rng(5)
     sets = []
