@@ -229,7 +229,8 @@ def _with_partners(prefixes: DataFrame) -> DataFrame:
 
     One shuffle brings the holders of a shingle together, however many shingles there are.
     """
-    held = prefixes.select(F.explode("prefix").alias("shingle"), "key", "need", "n")
+    # A plain explode would first filter by the length of the prefix, and so compute it twice.
+    held = prefixes.select(F.explode_outer("prefix").alias("shingle"), "key", "need", "n")
     same, own = Window.partitionBy("shingle"), Window.partitionBy("key")
     held = held.withColumns({"first": F.min("key").over(same), "last": F.max("key").over(same), "least": F.min("need").over(same)})
     # Copies have one key.

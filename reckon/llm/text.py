@@ -76,6 +76,7 @@ def groups(sizes: Iterable[int], rows: int = 256, characters: int = 1 << 20) ->
 def runs(batches: Iterable[pa.RecordBatch], keys: int) -> Iterator[tuple[tuple, list[tuple]]]:
     """Consecutive rows with equal values in the first ``keys`` columns: these values, and
     the other columns of each row. Runs may reach over batches."""
-    rows = (row for batch in batches for row in zip(*(x.to_pylist() for x in batch.columns)))
+    parts = (batch.slice(i, 64) for batch in batches for i in range(0, len(batch), 64))
+    rows = (row for part in parts for row in zip(*(x.to_pylist() for x in part.columns)))
     for key, same in groupby(rows, lambda row: row[:keys]):
         yield key, [row[keys:] for row in same]

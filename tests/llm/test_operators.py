@@ -8,13 +8,14 @@ import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import zstandard
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from reckon.llm import bpe, fingerprints, graph, language, language_model, lines, mixing, near_duplicates, quality, repeats, scratch, token_counts
-from reckon.llm.text import documents, folded_words, shingles
+from reckon.llm.text import documents, folded_words, runs, shingles
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size string, key string, n string, copies string, node string"
 
@@ -130,6 +131,16 @@ def test_shingles_of_every_text_are_counted(spark):
     assert sorted((x.doc_id, x.n) for x in signs.collect()) == [(i, len(shingles(x))) for i, x in enumerate(texts)]
 
 
+def test_long_batches_are_read_a_few_rows_at_a_time():
+    batch = pa.record_batch([pa.array(np.arange(4000) // 2), pa.array([f"{i:05}" * 600 for i in range(4000)])], names=["key", "text"])
+    tracemalloc.start()
+    found = [(key, [x[:5] for (x,) in rows]) for (key,), rows in runs([batch], 1)]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == [(i, [f"{2 * i:05}", f"{2 * i + 1:05}"]) for i in range(2000)]
+    assert peak < 3 << 20
+
+
 def test_sketches_rule_out_no_similar_pair_and_most_others():
     r = np.random.default_rng(5)
     sets = []
