@@ -6,9 +6,9 @@ that is one shingle longer must share one more. Texts whose shingles are frequen
 longer prefixes, as far as that lowers the estimated number of candidates; two texts
 are compared in full if they share as many prefix shingles as the shorter rule asks.
 
-Texts with equal shingle sets count as one. Before pairs are formed, each text meets others
-that share prefix shingles with it around one of them, in blocks of bounded size, and
-similar ones are put into one group. Pairs are then only formed between unlike groups, so
+Texts with equal shingle sets count as one, and so do prefix shingles that the same texts
+hold. Before pairs are formed, each text that shares prefix shingles with many others meets
+them around one of them, in blocks of bounded size, and similar ones are put into one group. Pairs are then only formed between unlike groups, so
 a group of many thousand copies never becomes pairs. Every pair that shares enough of
 both prefixes is either within a group already or compared.
 """
@@ -33,12 +33,14 @@ from reckon.llm.text import documents, runs, shingles
 PERCENT = 80
 #: Texts in a block.
 BLOCK = 256
-#: Pairs are formed once there are at most so many for each prefix shingle held.
-FEW_PAIRS = 4
+#: Pairs are formed at once among the holders of a shingle that have at most so many partners each.
+FEW_PAIRS = 32
 #: Texts in a block whose sketches are compared with those of another.
 MEETING = 2048
 #: The most bits in the sketch of a text.
 SKETCH_BITS = 1 << 15
+#: About how many values of all sets in a block are compared at once.
+_AT_ONCE = 1 << 18
 #: The most prefix shingles that two texts may be asked to share.
 MOST_SHARED = 32
 #: Shingles are counted by part of their hash, in so many cells.
@@ -144,18 +146,21 @@ def jaccard_reaches(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
 
 
 def _common(sets: list[np.ndarray]) -> np.ndarray:
-    """How many values each two of the sets share."""
-    values, owners = np.concatenate(sets), np.repeat(np.arange(len(sets)), [*map(len, sets)])
-    _, places, counts = np.unique(values, return_inverse=True, return_counts=True)
-    several = counts > 1
-    number, keep = np.cumsum(several) - 1, several[places]
-    columns, owners = number[places[keep]], owners[keep]
+    """How many values each two of the sorted sets share, counted range by range."""
     out = np.zeros((len(sets), len(sets)), np.float32)
-    for start in range(0, int(several.sum()), 8192):
-        here = (columns >= start) & (columns < start + 8192)
-        held = np.zeros((len(sets), 8192), np.float32)
-        held[owners[here], columns[here] - start] = 1
-        out += held @ held.T
+    parts = -(-sum(map(len, sets)) // _AT_ONCE)
+    edges = np.array([(i << 64) // parts for i in range(1, parts)], np.uint64)
+    for some in zip(*(np.split(x, np.searchsorted(x, edges)) for x in sets)):
+        values, owners = np.concatenate(some), np.repeat(np.arange(len(some)), [*map(len, some)])
+        _, places, counts = np.unique(values, return_inverse=True, return_counts=True)
+        several = counts > 1
+        number, keep = np.cumsum(several) - 1, several[places]
+        columns, owners = number[places[keep]], owners[keep]
+        for start in range(0, int(several.sum()), 8192):
+            here = (columns >= start) & (columns < start + 8192)
+            held = np.zeros((len(sets), 8192), np.float32)
+            held[owners[here], columns[here] - start] = 1
+            out += held @ held.T
     return out.astype(np.int64)
 
 
@@ -225,9 +230,11 @@ def _texts(docs: DataFrame, signs: DataFrame, held: DataFrame) -> DataFrame:
 
 
 def _with_partners(prefixes: DataFrame) -> DataFrame:
-    """The prefix shingles that several texts hold, of texts that hold enough of them for a link.
+    """How many prefix shingles each text shares with the same other texts, if enough for a link.
 
-    One shuffle brings the holders of a shingle together, however many shingles there are.
+    ``holders`` stands for a set of texts and ``shingles`` is how many shingles just these
+    hold; near copies have hundreds of them. One shuffle brings the holders of a shingle
+    together, however many shingles there are.
     """
     # A plain explode would first filter by the length of the prefix, and so compute it twice.
     held = prefixes.select(F.explode_outer("prefix").alias("shingle"), "key", "need", "n")
@@ -235,29 +242,35 @@ def _with_partners(prefixes: DataFrame) -> DataFrame:
     held = held.withColumns({"first": F.min("key").over(same), "last": F.max("key").over(same), "least": F.min("need").over(same)})
     # Copies have one key.
     held = held.where("first <> last").drop("first", "last").distinct()
+    held = held.withColumn("holders", F.bit_xor(F.xxhash64("key")).over(same))
     held = held.withColumns({"shared": F.count(F.lit(1)).over(own), "least": F.min(F.least("need", "least")).over(own)})
-    return held.where("shared >= least").select("shingle", "key", "need", "n")
+    return held.where("shared >= least").groupBy("holders", "key", "need", "n").agg(F.count(F.lit(1)).alias("shingles"))
 
 
-def _pairs_left(held: DataFrame) -> int:
-    """About how many pairs of unlike groups (``root``) share a shingle, each shingle counted."""
-    each = held.groupBy("shingle", "root").count().groupBy("shingle").agg(F.sum("count").alias("n"), F.max("count").alias("most"))
-    return int(each.agg(F.sum(F.col("n").cast("double") * (F.col("n") - F.col("most")))).first()[0] or 0)
+def _crowded(held: DataFrame) -> DataFrame:
+    """What is held by texts that would form many pairs, with the number of ``others``: the
+    holders of the same shingles that are in other groups (``root``)."""
+    same, many = Window.partitionBy("holders"), F.count(F.lit(1))
+    others = many.over(same) - many.over(Window.partitionBy("holders", "root"))
+    return held.withColumn("others", others).withColumn("usual", F.avg("others").over(same)).where(F.col("usual") > FEW_PAIRS).drop("usual")
 
 
-def _meet(held: DataFrame, texts: DataFrame, turn: int, total: int, percent: int) -> DataFrame:
+def _meet(held: DataFrame, texts: DataFrame, turn: int, percent: int, scratch: Scratch) -> DataFrame:
     """Links between similar texts that share prefix shingles with one text.
 
     Each shingle names the text that comes first in an order drawn for this ``turn``;
     every text goes to the one that most of its shingles name, if that is in another group.
     """
     order = F.struct(F.xxhash64(F.lit(turn), F.col("key")), F.col("key").alias("centre"), F.col("root").alias("other"))
-    first = F.min(order).over(Window.partitionBy("shingle"))
-    offers = held.select("key", "root", first.alias("first")).select("key", "root", "first.centre", "first.other").where("root <> other").groupBy("key", "centre").count()
-    chosen = offers.groupBy("key").agg(F.max_by("centre", F.struct("count", "centre")).alias("centre"))
+    first = F.min(order).over(Window.partitionBy("holders"))
+    offers = held.select("key", "root", "shingles", first.alias("first")).select("key", "root", "shingles", "first.centre", "first.other")
+    offers = offers.where("root <> other").groupBy("key", "centre").agg(F.sum("shingles").alias("count"))
+    chosen = scratch.write(offers.groupBy("key").agg(F.max_by("centre", F.struct("count", "centre")).alias("centre")), f"chosen-{turn}")
     around = chosen.groupBy("centre").agg(F.count(F.lit(1)).alias("held")).withColumn("blocks", F.ceil(F.col("held") / BLOCK).cast("int"))
-    met = look_up(chosen, around, "centre", total).select("centre", F.pmod(F.xxhash64("key"), "blocks").alias("block"), "key")
+    met = look_up(chosen, around, "centre", chosen.count()).select("centre", F.pmod(F.xxhash64("key"), "blocks").alias("block"), "key")
     met = met.unionByName(met.select("centre", "block", F.col("centre").alias("key")).distinct())
+    # Most texts have few partners and don't take part.
+    present = set_filter(chosen.select("key").unionByName(chosen.select(F.col("centre").alias("key"))))
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, rows in runs(batches, 2):
@@ -267,7 +280,8 @@ def _meet(held: DataFrame, texts: DataFrame, turn: int, total: int, percent: int
                 yield pa.record_batch([pa.array(x, pa.int64()) for x in zip(*links)], names=["a", "b"])
 
     by = ["centre", "block"]
-    return met.join(texts.drop("sketch"), "key").select(*by, "key", "text").repartition(*by).sortWithinPartitions(*by).mapInArrow(compared, "a long, b long")
+    met = met.join(texts.select("key", "text").where(may_hold(present, F.col("key"))), "key")
+    return met.select(*by, "key", "text").repartition(*by).sortWithinPartitions(*by).mapInArrow(compared, "a long, b long")
 
 
 def _compare_groups(held: DataFrame, texts: DataFrame, total: int, percent: int, scratch: Scratch) -> DataFrame:
@@ -279,11 +293,11 @@ def _compare_groups(held: DataFrame, texts: DataFrame, total: int, percent: int,
     that they differ too much are left out. Texts around one centre are split into blocks,
     those of its largest group apart from the others, as they needn't meet each other.
     """
-    same = Window.partitionBy("shingle")
+    same = Window.partitionBy("holders")
     first = F.min(F.struct(F.xxhash64("key"), "key")).over(same)["key"]
     named = held.withColumns({"centre": first, "least": F.min("root").over(same), "most": F.max("root").over(same)}).where("least <> most")
     own = named.groupBy("centre", "key")
-    own = scratch.write(own.agg(F.first("root").alias("root"), F.first("need").alias("need"), F.first("n").alias("n"), F.collect_list("shingle").alias("shingles")), "around")
+    own = scratch.write(own.agg(F.first("root").alias("root"), F.first("need").alias("need"), F.first("n").alias("n"), F.collect_list(F.struct("holders", "shingles")).alias("shingles")), "around")
 
     around = own.groupBy("centre", "root").count().groupBy("centre").agg(F.max_by("root", F.struct("count", "root")).alias("largest"), F.max("count").alias("most"), F.sum("count").alias("held"))
     around = around.where("held > most").select("centre", "held", "largest", F.ceil(F.col("most") / MEETING).alias("inner"), F.ceil((F.col("held") - F.col("most")) / MEETING).alias("outer"))
@@ -296,15 +310,16 @@ def _compare_groups(held: DataFrame, texts: DataFrame, total: int, percent: int,
     met = met.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).select(*place, "block", "key", "need", "root", "n", "sketch", "shingles")
 
     def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*(x.to_pylist() for x in batch.columns[:-1]), (x.values.to_numpy() for x in batch.columns[-1])))
+        parts = (batch.slice(i, 64) for batch in batches for i in range(0, len(batch), 64))
+        rows = (row for part in parts for row in zip(*(x.to_pylist() for x in part.columns[:-1]), ([y.to_numpy() for y in x.values.flatten()] for x in part.columns[-1])))
         for (_, low, high), here in groupby(rows, lambda row: row[:3]):
             here = [row[3:] for row in here]
             some, others = ([row[1:] for row in here if row[0] == x] for x in (low, high))
             out = []
             for i, j in may_be_similar([x[2:5] for x in some], [x[2:5] for x in others], percent) if some and others else ():
                 if low < high or i < j:
-                    (a, need, *_, mine), (b, least, *_, theirs) = some[i], others[j]
-                    out.append((min(a, b), max(a, b), len(np.intersect1d(mine, theirs, assume_unique=True)), min(need, least)))
+                    (a, need, *_, (mine, many)), (b, least, *_, (theirs, _)) = some[i], others[j]
+                    out.append((min(a, b), max(a, b), int(many[np.isin(mine, theirs, assume_unique=True)].sum()), min(need, least)))
             if out:
                 yield pa.record_batch([pa.array(x, pa.int64()) for x in zip(*out)], names=["a", "b", "shared", "need"])
 
@@ -347,13 +362,15 @@ def _grouped_rows(docs: DataFrame, percent: int) -> DataFrame:
 
     total, turn, before = held.count(), 0, float("inf")
     grouped = held.withColumn("root", F.col("key"))
+    crowded = scratch.write(_crowded(grouped), "crowded-0")
     links = None
     # Go on as long as a turn leaves less than half of the pairs.
-    while FEW_PAIRS * total < (pairs := _pairs_left(grouped)) < before / 2:
-        met = scratch.write(_meet(grouped, texts, turn, total, percent), f"met-{turn}")
+    while 0 < (pairs := crowded.agg(F.sum("others")).first()[0] or 0) < before / 2:
+        met = scratch.write(_meet(crowded, texts, turn, percent, scratch), f"met-{turn}")
         links, before, turn = met if links is None else links.unionByName(met), pairs, turn + 1
         roots = components(links).withColumnRenamed("node", "key")
         grouped = scratch.write(held.join(roots, "key", "left").withColumn("root", F.coalesce("root", "key")), f"grouped-{turn}")
+        crowded = scratch.write(_crowded(grouped), f"crowded-{turn}")
         if turn > 1:
             scratch.drop(f"grouped-{turn - 1}")
     last = _compare_groups(grouped, texts, total, percent, scratch)

@@ -72,6 +72,15 @@ def test_tokens_equal_those_of_the_tokenizers_library(rows):
         assert own.decode(ids.tolist()) == text
 
 
+def test_letters_beyond_latin_are_found_with_little_memory():
+    tracemalloc.start()
+    split = bpe._wide_split.__wrapped__()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert split("日本語 text") == ["日本語", " text"]
+    assert peak < 16 << 20
+
+
 def test_parts_add_up_to_the_tokens_of_the_whole(docs):
     whole = {(x.doc_id, x.text): len(x.token_ids) for x in bpe.encode_texts(docs).collect()}
     for rule in token_counts.RULES:
@@ -158,6 +167,24 @@ def test_sketches_rule_out_no_similar_pair_and_most_others():
     assert not [*near_duplicates.may_be_similar([(0, *x[1:]) for x in texts], [(0, *x[1:]) for x in texts])]
 
 
+def test_shingles_that_the_same_texts_hold_are_one_row(spark):
+    made = [(200, key, 3, [*range(100), 1000 + key]) for key in (0, 0, 1, 2)] + [(30, 9, 3, [*range(6), 2000]), (30, 10, 3, [0, 1, 3000])]
+    found = near_duplicates._with_partners(spark.createDataFrame(made, "n long, key long, need long, prefix array<long>")).collect()
+    # 0 and 1 are held by all, 2 to 5 by all but text 10, which shares too few to be linked.
+    assert Counter((x.key, x.shingles) for x in found) == Counter([(key, n) for key in (0, 1, 2) for n in (2, 4, 94)] + [(9, 2), (9, 4)])
+    assert len({x.holders for x in found}) == 3
+
+
+def test_shared_values_are_counted_range_by_range(monkeypatch):
+    monkeypatch.setattr(near_duplicates, "_AT_ONCE", 50)
+    r = np.random.default_rng(8)
+    every = r.integers(0, 1 << 64, 400, dtype=np.uint64)
+    sets = [np.unique(r.choice(every, size)) for size in (1, 30, 200, 300)]
+    found = near_duplicates._common(sets)
+    for i, j in ((i, j) for i in range(4) for j in range(i)):
+        assert found[i, j] == found[j, i] == len(np.intersect1d(sets[i], sets[j]))
+
+
 def test_scratch_drops_only_its_own_tables(spark):
     made = scratch.Scratch(spark, "tables")
     before = spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled", None)
