@@ -37,7 +37,7 @@ VOCABULARY = "byte_bpe_50k.json"
 #: Bytes of a short word.
 _SHORT = 32
 #: Pieces whose ids a worker remembers.
-_REMEMBERED = 1 << 19
+_REMEMBERED = 1 << 17
 #: The rank of a pair that doesn't merge.
 _NEVER = (1 << 31) - 1
 #: Stands after a word's last part.
@@ -64,8 +64,8 @@ def _wide_split():
     ``regex`` knows letters that Python's older Unicode tables don't. Vocabularies were
     made with older tables, to which these aren't letters.
     """
-    every = map(chr, (*range(0x530, 0xD800), *range(0xE000, 0x110000)))
-    late = "".join(regex.findall(r"\p{L}", "".join(x for x in every if unicodedata.category(x) == "Cn")))
+    blocks = [map(chr, range(i, i + 0x800)) for i in range(0, 0x110000, 0x800) if i != 0xD800]
+    late = "".join(y for block in blocks for y in regex.findall(r"\p{L}", "".join(x for x in block if unicodedata.category(x) == "Cn")))
     letters = rf"[\p{{L}}--[{late}]]" if late else r"\p{L}"
     return regex.compile("(?V1)" + PATTERN.replace(r"?\p{L}", f"?{letters}").replace(r"\p{L}\p{N}]", rf"\p{{N}}{letters}]")).findall
 
@@ -215,6 +215,12 @@ def shared_vocabulary(spark: SparkSession, path: str | None = None):
         return spark.sparkContext.broadcast(f.read())
 
 
+def _encoded(own: Codec, texts: pa.Array) -> list[np.ndarray]:
+    """The ids of each text; only a few texts at a time are turned into Python strings."""
+    parts = groups(pc.utf8_length(texts).fill_null(0).to_pylist())
+    return [ids for part in parts for ids in own.encode([x or "" for x in texts[part].to_pylist()])]
+
+
 def _lists(ids: list[np.ndarray]) -> pa.Array:
     """An Arrow array of lists."""
     ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
@@ -230,9 +236,7 @@ def encode_texts(docs: DataFrame, vocabulary: str | None = None, text: str = "te
 
     @F.arrow_udf("array<int>")
     def encoded(texts: pa.Array) -> pa.Array:
-        own, values = codec(content.value), [x or "" for x in texts.to_pylist()]
-        found = [ids for part in groups(map(len, values)) for ids in own.encode(values[part])]
-        return _lists(found)
+        return _lists(_encoded(codec(content.value), texts))
 
     return docs.withColumn(ids, encoded(F.col(text)))
 
@@ -259,8 +263,8 @@ def encode_and_decode(docs: DataFrame, vocabulary: str | None = None, text: str
 
     @F.arrow_udf("ids array<int>, text string")
     def both(texts: pa.Array) -> pa.Array:
-        own, values = codec(content.value), [x or "" for x in texts.to_pylist()]
-        found = [ids for part in groups(map(len, values)) for ids in own.encode(values[part])]
+        own = codec(content.value)
+        found = _encoded(own, texts)
         back = pa.array([own.decode(x.tolist()) for x in found], pa.string())
         return pa.StructArray.from_arrays([_lists(found), back], ["ids", "text"])
 
